@@ -75,11 +75,12 @@ class RawTables:
     """
 
     def __init__(self, spark: SparkSession, root: str, client_id: int | None = None,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", as_of=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.client_id = client_id
         self.fmt = fmt
+        self.as_of = as_of
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.{self.fmt}"
@@ -89,13 +90,26 @@ class RawTables:
         return self.spark.read.format(self.fmt).load(self.path(table))
 
     def read(self, table: str, columns: list[str] | None = None) -> DataFrame:
-        df = conform(self.stored(table), table, columns)
+        stored = self.stored(table)
+        if self.as_of is not None and "_extracted_at" in LANDED[table].fieldNames():
+            conform(stored, table, ["_extracted_at"])
+            landed = next(c for c in stored.columns if c.lower() == "_extracted_at")
+            stored = stored.where(F.col(f"`{landed}`") <= F.lit(self.as_of).cast("timestamp"))
+        df = conform(stored, table, columns)
         if self.client_id is not None:
             df = df.where(F.col("client_id") == F.lit(self.client_id).cast("bigint"))
         return df
 
     def for_client(self, client_id: int) -> RawTables:
-        return RawTables(self.spark, self.root, client_id, self.fmt)
+        """The same tables restricted to one client's rows."""
+        return RawTables(self.spark, self.root, client_id, self.fmt, self.as_of)
+
+    def landed_by(self, as_of) -> RawTables:
+        """The tables as they stood at time ``as_of``: fact rows landed later are left out.
+
+        Dimension tables carry no landing time and are read as they are.
+        """
+        return RawTables(self.spark, self.root, self.client_id, self.fmt, as_of)
 
     def __call__(self, table: str, columns: list[str] | None = None) -> DataFrame:
         return self.read(table, columns)
