@@ -23,9 +23,10 @@ def scalar_text(variant: Column, path: str) -> Column:
     A JSON string gives its unescaped text and a number its digits. NULL when the path is absent or
     holds null, an object or an array.
     """
-    kind = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+    at_path = F.try_variant_get(variant, path, "variant")
+    kind = F.schema_of_variant(at_path)
     return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")),
-                  F.try_variant_get(variant, path, "string"))
+                  F.try_variant_get(at_path, "$", "string"))
 
 
 def json_scalar(column, path: str) -> Column:

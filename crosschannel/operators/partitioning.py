@@ -1,0 +1,22 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before costly per-row work.
+
+    A fact table landed as a few large Parquet row groups scans as a few partitions, which would
+    leave per-row JSON work on a few cores. Only then are the rows redistributed round-robin (a
+    shuffle Spark makes deterministic for retries); an input that already has enough partitions,
+    as any large table has, and a streaming input are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
