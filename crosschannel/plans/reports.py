@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crosschannel.functions.metrics import month_start
-from crosschannel.operators import union_all
+from crosschannel.functions.metrics import micros_to_units, month_start
+from crosschannel.operators import distinct_rows, filter_active, union_all
 from crosschannel.plans import combined, facebook, google, linkedin
 from crosschannel.sources.raw import RawTables
 
@@ -122,6 +122,80 @@ def channel_reports_from(raw) -> dict[str, DataFrame]:
             "linkedin_ads": linkedin.linkedin_ads_from(raw)}
 
 
+RECONCILIATION_STAGES = ("raw", "joined", "active", "report")
+
+
+def _stage(df: DataFrame, channel: str, stage: str, spend) -> DataFrame:
+    return (df.groupBy("client_id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(spend).alias("spend"))
+            .select("client_id", F.lit(channel).alias("channel"), F.lit(stage).alias("stage"),
+                    "rows", "spend"))
+
+
+def spend_reconciliation(raw) -> DataFrame:
+    """Raw spend against reported spend per client and channel, stage by stage.
+
+    Stages: ``raw`` (the fact rows a report reads; for Google the ad rows plus the campaign rows of
+    fallback campaigns), ``joined`` (after the dimension joins, so repeated dimension rows show as
+    fan-out; for Google the stacked ad-group and fallback rows), ``active`` (after the activity
+    filter) and ``report`` (the final report; for Google after de-duplication). The differences
+    name what each step changed: ``fanout_spend`` = joined - raw, ``filtered_spend`` = joined -
+    active, ``deduplicated_spend`` = active - report. Google campaign spend of campaigns that also
+    have ad rows is ``excluded_spend``: the report counts those campaigns at ad-group grain.
+    """
+    ins, ads, creatives = (raw(t) for t in facebook.TABLES)
+    fb_joined = facebook.insights_with_creatives(ins, ads, creatives)
+    fb_report = filter_active(fb_joined, facebook.ACTIVITY)
+
+    li_raw = raw("li_ad_creative_analytics")
+    li_report = linkedin.linkedin_ads(li_raw, *(raw(t) for t in linkedin.TABLES[1:]))
+
+    g_ads, g_camps, g_groups = (raw(t) for t in google.TABLES)
+    fallback = google.campaigns_without_ads(g_ads, g_camps)
+    fallback_ids = fallback.select(
+        "client_id", F.col("campaign_id").cast("bigint").alias("campaign_id")).distinct()
+    g_fallback_raw = g_camps.join(fallback_ids, ["client_id", "campaign_id"], "left_semi")
+    g_excluded = g_camps.join(fallback_ids, ["client_id", "campaign_id"], "left_anti")
+    g_joined = google.union_grains(google.ad_group_tags(g_ads, g_groups), fallback)
+    g_active = filter_active(g_joined, google.METRICS)
+    g_report = distinct_rows(g_active)
+    cost = micros_to_units("metrics_cost_micros")
+    g_raw = union_all([g_ads.select("client_id", "metrics_cost_micros"),
+                       g_fallback_raw.select("client_id", "metrics_cost_micros")])
+    spend = F.col("spend")
+    stages = [
+        _stage(ins, "facebook", "raw", spend),
+        _stage(fb_joined, "facebook", "joined", spend),
+        _stage(fb_report, "facebook", "active", spend),
+        _stage(fb_report, "facebook", "report", spend),
+        _stage(g_raw, "google", "raw", cost),
+        _stage(g_excluded, "google", "excluded", cost),
+        _stage(g_joined, "google", "joined", spend),
+        _stage(g_active, "google", "active", spend),
+        _stage(g_report, "google", "report", spend),
+        _stage(li_raw, "linkedin", "raw", F.col("costinusd")),
+        _stage(li_report, "linkedin", "joined", spend),
+        _stage(li_report, "linkedin", "active", spend),
+        _stage(li_report, "linkedin", "report", spend),
+    ]
+    wide = (union_all(stages).groupBy("client_id", "channel")
+            .pivot("stage", [*RECONCILIATION_STAGES, "excluded"])
+            .agg(F.first("rows").alias("rows"), F.first("spend").alias("spend")))
+
+    def zero(c: str):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    return wide.select(
+        "client_id", "channel",
+        *[zero(f"{s}_rows").cast("bigint").alias(f"{s}_rows") for s in RECONCILIATION_STAGES],
+        *[F.col(f"{s}_spend") for s in RECONCILIATION_STAGES],
+        zero("excluded_spend").cast("double").alias("excluded_spend"),
+        # Differences of float sums, rounded to a millionth of a currency unit (one micro).
+        F.round(zero("joined_spend") - zero("raw_spend"), 6).alias("fanout_spend"),
+        F.round(zero("joined_spend") - zero("active_spend"), 6).alias("filtered_spend"),
+        F.round(zero("active_spend") - zero("report_spend"), 6).alias("deduplicated_spend"))
+
+
 # Folder-level entry points: raw tables of every client under ``raw_dir``.
 
 def _labelled(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -160,6 +234,10 @@ def run_approx_spend_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx_spend_quantiles(_labelled(spark, raw_dir))
 
 
+def run_spend_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return spend_reconciliation(RawTables(spark, raw_dir))
+
+
 # Reference SQL over the raw tables, for tests.
 
 _SUMS_SQL = """SUM(spend) AS spend, CAST(SUM(impressions) AS BIGINT) AS impressions,
