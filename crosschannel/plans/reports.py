@@ -122,6 +122,48 @@ def channel_reports_from(raw) -> dict[str, DataFrame]:
             "linkedin_ads": linkedin.linkedin_ads_from(raw)}
 
 
+def _ratio(num, den, scale: float = 1.0):
+    """``num / den * scale``; NULL when either is NULL or the denominator is not positive."""
+    return F.when(F.col(den) > 0, F.col(num) / F.col(den) * F.lit(scale))
+
+
+def campaign_efficiency(all_channels: DataFrame) -> DataFrame:
+    """Per client, campaign and day: totals and the usual efficiency ratios.
+
+    ``ctr`` = clicks / impressions, ``cpc`` = spend / clicks, ``cpm`` = spend per thousand
+    impressions, ``cost_per_conversion`` = spend / conversions; each NULL when its denominator is
+    NULL or not positive. Ratios are taken of the day's sums, never averaged.
+    """
+    daily = (all_channels.groupBy("client_id", "date", "campaign_id", "campaign_name")
+             .agg(*_metric_sums()))
+    return daily.select("client_id", "date", "campaign_id", "campaign_name", "spend",
+                        "impressions", "clicks", "conversions",
+                        _ratio("clicks", "impressions").alias("ctr"),
+                        _ratio("spend", "clicks").alias("cpc"),
+                        _ratio("spend", "impressions", 1000.0).alias("cpm"),
+                        _ratio("spend", "conversions").alias("cost_per_conversion"))
+
+
+def channel_weekly_trend(daily: DataFrame) -> DataFrame:
+    """Weekly spend and clicks per client and channel, with the change from the week before.
+
+    Weeks start on Monday. ``previous_spend`` is the spend of the calendar week just before, NULL
+    when that week had no rows; ``spend_change`` is the difference. The window runs over one
+    client and channel's weeks, a few dozen rows a year, whatever the data size.
+    """
+    weekly = (daily.groupBy("client_id", "channel", F.date_trunc("week", "date").cast("date")
+                            .alias("week"))
+              .agg(F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"),
+                   F.sum("rows").alias("rows")))
+    w = Window.partitionBy("client_id", "channel").orderBy("week")
+    prev_week = F.lag("week").over(w)
+    prev_spend = F.lag("spend").over(w)
+    adjacent = F.date_diff(F.col("week"), prev_week) == 7
+    return weekly.select("client_id", "channel", "week", "spend", "clicks", "rows",
+                         F.when(adjacent, prev_spend).alias("previous_spend"),
+                         F.when(adjacent, F.col("spend") - prev_spend).alias("spend_change"))
+
+
 RECONCILIATION_STAGES = ("raw", "joined", "active", "report")
 
 
@@ -234,6 +276,14 @@ def run_approx_spend_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx_spend_quantiles(_labelled(spark, raw_dir))
 
 
+def run_campaign_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return campaign_efficiency(combined.run_all_channels_combined(spark, raw_dir))
+
+
+def run_channel_weekly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return channel_weekly_trend(run_channel_daily_totals(spark, raw_dir))
+
+
 def run_spend_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spend_reconciliation(RawTables(spark, raw_dir))
 
@@ -300,3 +350,30 @@ UTM_PERFORMANCE_SQL = f"""
 SELECT client_id, utm_source, utm_medium, utm_campaign, {_SUMS_SQL}, COUNT(*) AS rows
 FROM ({combined.ALL_CHANNELS_COMBINED_SQL}) c
 GROUP BY client_id, utm_source, utm_medium, utm_campaign"""
+
+CAMPAIGN_EFFICIENCY_SQL = f"""
+SELECT client_id, date, campaign_id, campaign_name, spend, impressions, clicks, conversions,
+       CASE WHEN impressions > 0 THEN clicks / impressions END AS ctr,
+       CASE WHEN clicks > 0 THEN spend / clicks END AS cpc,
+       CASE WHEN impressions > 0 THEN spend / impressions * 1000.0 END AS cpm,
+       CASE WHEN conversions > 0 THEN spend / conversions END AS cost_per_conversion
+FROM (SELECT client_id, date, campaign_id, campaign_name, {_SUMS_SQL}
+      FROM ({combined.ALL_CHANNELS_COMBINED_SQL}) c
+      GROUP BY client_id, date, campaign_id, campaign_name) d"""
+
+CHANNEL_WEEKLY_TREND_SQL = f"""
+WITH w AS (
+    SELECT client_id, channel, CAST(date_trunc('week', date) AS DATE) AS week,
+           SUM(spend) AS spend, CAST(SUM(clicks) AS BIGINT) AS clicks,
+           CAST(SUM(rows) AS BIGINT) AS rows
+    FROM ({CHANNEL_DAILY_TOTALS_SQL}) d
+    GROUP BY ALL
+), l AS (
+    SELECT *, lag(week) OVER (PARTITION BY client_id, channel ORDER BY week) AS prev_week,
+           lag(spend) OVER (PARTITION BY client_id, channel ORDER BY week) AS prev_spend
+    FROM w
+)
+SELECT client_id, channel, week, spend, clicks, rows,
+       CASE WHEN week - prev_week = 7 THEN prev_spend END AS previous_spend,
+       CASE WHEN week - prev_week = 7 THEN spend - prev_spend END AS spend_change
+FROM l"""

@@ -171,3 +171,15 @@ def test_ingest_quarantines_bad_files(spark, sf0001):
     ingest.ingest_stream(spark, "li_ad_creative_analytics", landed, f"{base}/lake",
                          f"{base}/quarantine", f"{base}/ck").awaitTermination()
     assert ingest.read_lake(spark, "li_ad_creative_analytics", f"{base}/lake").count() == good.count()
+
+
+def test_client_catalog_layout_reads_like_the_shared_tables(spark, raw):
+    """Per-client catalog tables named <source>_<client>_<id>_<entity> give the same report."""
+    from crosschannel.sources.raw import ENTITY_TABLES, ClientCatalogTables
+    cid = jobs.busiest_client(raw, "li_ad_creative_analytics")
+    for (source, entity), table in ENTITY_TABLES.items():
+        (raw.stored(table).where(F.col("client_id") == cid).drop("client_id")
+         .createOrReplaceTempView(f"{source}_acme_{cid}_{entity}"))
+    per_client = ClientCatalogTables(spark, "acme", cid)
+    assert_same_bag(spark_rows(linkedin.linkedin_ads_from(per_client)),
+                    spark_rows(linkedin.linkedin_ads_from(raw.for_client(cid))), "catalog layout")

@@ -44,6 +44,8 @@ CASES = [
     (reports.run_campaign_totals, reports.CAMPAIGN_TOTALS_SQL),
     (reports.run_top_campaigns_by_spend, reports.TOP_CAMPAIGNS_BY_SPEND_SQL),
     (reports.run_utm_performance, reports.UTM_PERFORMANCE_SQL),
+    (reports.run_campaign_efficiency, reports.CAMPAIGN_EFFICIENCY_SQL),
+    (reports.run_channel_weekly_trend, reports.CHANNEL_WEEKLY_TREND_SQL),
 ]
 
 
