@@ -8,17 +8,17 @@ never appends and a failed write leaves the previous table readable.
 * :func:`build_source` does the same for a freely spelled source name.
 * :func:`build_client` builds each distinct source of a client once, then combines them.
 * :func:`build_all_clients` builds every client in the source settings. It computes each channel
-  report once for all clients, stages it partitioned by client, and then stores each client's
-  partition, so the raw tables are scanned once per channel, not once per client. A client that
-  cannot be built (an unknown source name, or a conversion value the Facebook report would fail
-  on) is found before anything is written and does not stop or alter any other client.
+  report once for all clients and writes it once, partitioned by client; each client's table then
+  points at its partition. The raw tables are scanned once per channel, not once per client, and
+  per client there is only a catalog change. A client that cannot be built (an unknown source
+  name, or a conversion value the Facebook report would fail on) is found before anything is
+  written and does not stop or alter any other client.
 * :func:`upsert_channel_dates` and :func:`refresh_google_ads` refresh a stored table from rows
   landed since the previous run, replacing it in one atomic change.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,10 @@ from crosschannel.plans import combined, facebook, google, linkedin
 from crosschannel.plans.settings import normalize_client_sources
 from crosschannel.sources.raw import RawTables
 from crosschannel.sources.schemas import CHANNEL_DATE, CHANNEL_SCHEMAS, without_client
-from crosschannel.sources.tables import client_database, read_table, replace_table, table_exists
+from crosschannel.sources.tables import (
+    client_database, publish_client_slice, read_table, replace_table, table_exists,
+    write_shared_version,
+)
 
 CHANNEL_REPORTS = {
     "facebook_ads": facebook.facebook_ads_from,
@@ -142,15 +145,15 @@ def build_client(raw: RawTables, client_id: int, sources: list[str] | None = Non
 
 # --- every client at once --------------------------------------------------------------------
 
-def _staging_database(spark: SparkSession) -> str:
-    db = "crosschannel_staging"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    return db
-
-
 def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> DataFrame:
     """Run the client build for every client in the source settings, isolating failures.
 
+    Each channel report is computed once over every client that lists the channel and written once
+    as a client-partitioned version table; each client's stored table then points at its own
+    partition, a catalog change per client with no data copied. The combined table is built the
+    same way from the channel versions just written. A client that cannot be built is found
+    before anything is written and is left out.
+
     Returns ``client_id, table_name, row_count, failed``: one row per table written, or one row
     with ``failed`` true and NULLs for a client that could not be built. Clients absent from the
     settings are not built even when raw rows carry their id.
@@ -159,7 +162,7 @@ def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> D
     settings = normalize_client_sources(
         connections if connections is not None
         else raw("source_connections", ["client_id", "source_type"]))
-    # The settings table has one row per client and source name: a small configuration list.
+    # One row per client and source name: a small configuration list, not table data.
     plan: dict[int, list[str]] = {}
     unbuildable: set[int] = set()
     for r in settings.collect():
@@ -169,49 +172,56 @@ def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> D
             plan.setdefault(r.client_id, []).append(r.source_name)
     fb_clients = [c for c, s in plan.items() if "facebook_ads" in s]
     if fb_clients:
-        bad = (facebook.conversion_check(raw("fb_ads_insights",
-                                             ["client_id", "date_start", "ad_id", "conversions",
-                                              "_extracted_at"]))
-               .where(F.col("client_id").isin(fb_clients))
+        insights = raw("fb_ads_insights", ["client_id", "date_start", "ad_id", "conversions",
+                                           "_extracted_at"])
+        bad = (facebook.conversion_check(insights.where(F.col("client_id").isin(fb_clients)))
                .select("client_id").distinct().collect())
         for r in bad:
             unbuildable.add(r.client_id)
             plan.pop(r.client_id, None)
 
-    staging_db = _staging_database(spark)
-    run = uuid.uuid4().hex[:12]
     counts: dict[tuple[int, str], int] = {}
-    staged_tables = []
-    try:
-        for channel in KNOWN_SOURCES:
-            clients = sorted(c for c, s in plan.items() if channel in s)
-            if not clients:
-                continue
-            staged = f"{staging_db}.{channel}_{run}"
-            report = CHANNEL_REPORTS[channel](raw).where(F.col("client_id").isin(clients))
-            (report.repartition("client_id").write.format("parquet").partitionBy("client_id")
-             .saveAsTable(staged))
-            staged_tables.append(staged)
-            staged_df = spark.table(staged)
-            for r in staged_df.groupBy("client_id").count().collect():
-                counts[(r.client_id, channel)] = r["count"]
-            cols = [f.name for f in without_client(CHANNEL_SCHEMAS[channel]).fields]
-            for c in clients:
-                replace_table(staged_df.where(F.col("client_id") == F.lit(c).cast("bigint"))
-                              .select(*cols), client_database(c), channel)
-                counts.setdefault((c, channel), 0)
-        for c, sources in plan.items():
-            if len(sources) >= 2:
-                combine_channels(spark, c, [s for s in KNOWN_SOURCES if s in sources])
-                counts[(c, COMBINED)] = sum(counts[(c, s)] for s in sources)
-    finally:
-        for t in staged_tables:
-            spark.sql(f"DROP TABLE IF EXISTS {t}")
+    versions: dict[str, str] = {}
+    for channel in KNOWN_SOURCES:
+        clients = sorted(c for c, s in plan.items() if channel in s)
+        if not clients:
+            continue
+        report = CHANNEL_REPORTS[channel](raw).where(F.col("client_id").isin(clients))
+        versions[channel] = write_shared_version(report, channel, CHANNEL_DATE[channel])
+        _count_clients(spark, versions[channel], channel, clients, counts)
+        cols = [f.name for f in without_client(CHANNEL_SCHEMAS[channel]).fields]
+        for c in clients:
+            publish_client_slice(spark, client_database(c), channel, versions[channel], c, cols)
+
+    combining = {c: [s for s in KNOWN_SOURCES if s in srcs] for c, srcs in plan.items()
+                 if len(srcs) >= 2}
+    if combining:
+        frames = []
+        for channel, version in versions.items():
+            wanted = [c for c, srcs in combining.items() if channel in srcs]
+            if wanted:
+                frames.append(combined.CONFORM[channel](
+                    spark.table(version).where(F.col("client_id").isin(wanted))))
+        shared = write_shared_version(union_all(frames), COMBINED, "date")
+        clients = sorted(combining)
+        _count_clients(spark, shared, COMBINED, clients, counts)
+        cols = [f.name for f in without_client(CHANNEL_SCHEMAS[COMBINED]).fields]
+        for c in clients:
+            publish_client_slice(spark, client_database(c), COMBINED, shared, c, cols)
     rows = [(c, t, n, False) for (c, t), n in sorted(counts.items())]
     rows += [(c, None, None, True) for c in sorted(unbuildable)]
     return spark.createDataFrame(rows, CLIENT_BUILT)
 
 
+def _count_clients(spark: SparkSession, version: str, table: str, clients: list[int],
+                   counts: dict) -> None:
+    """Stored row count per client of a shared version; clients with no rows count 0."""
+    for r in spark.table(version).groupBy("client_id").count().collect():
+        counts[(r.client_id, table)] = r["count"]
+    for c in clients:
+        counts.setdefault((c, table), 0)
+
+
 # --- incremental refresh ---------------------------------------------------------------------
 
 def _touched_dates(raw: RawTables, table: str, date_col: str, since) -> DataFrame:

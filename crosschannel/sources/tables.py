@@ -69,6 +69,41 @@ def replace_table(df: DataFrame, database: str, name: str, fmt: str = "parquet")
     return spark.table(f"{database}.{name}")
 
 
+SHARED_DATABASE = "crosschannel_builds"
+
+
+def write_shared_version(df: DataFrame, name: str, spread_by: str | None = None,
+                         fmt: str = "parquet") -> str:
+    """Write every client's rows of report ``name`` once, as a new version partitioned by client.
+
+    Rows are spread over tasks by client and ``spread_by`` (a date column), so a client holding a
+    large share of the rows is written by many tasks, not one. Returns the version table's name.
+    """
+    spark = df.sparkSession
+    check_identifier(name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {SHARED_DATABASE}")
+    stamp = f"{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
+    version = f"{SHARED_DATABASE}.{name}{VERSION_MARK}{stamp}"
+    keys = ["client_id"] + ([spread_by] if spread_by else [])
+    (df.repartition(*keys).write.format(fmt).partitionBy("client_id").saveAsTable(version))
+    return version
+
+
+def publish_client_slice(spark: SparkSession, database: str, name: str, shared_version: str,
+                         client_id: int, columns: list[str]) -> DataFrame:
+    """Point a client's table ``database.name`` at its partition of a shared version table.
+
+    One catalog change and no data copied; reads prune to the client's partition.
+    """
+    check_identifier(database)
+    check_identifier(name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    cols = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {cols} FROM {shared_version} "
+              f"WHERE client_id = {int(client_id)}")
+    return spark.table(f"{database}.{name}")
+
+
 def current_version(spark: SparkSession, database: str, name: str) -> str | None:
     """The version table the view ``database.name`` reads, or None if there is no such view."""
     if not table_exists(spark, database, name):

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from crosschannel.plans import facebook, google, jobs, linkedin
+from crosschannel.plans import combined, facebook, google, jobs, linkedin
 from crosschannel.sources import ingest
 from crosschannel.sources.raw import RawSchemaError, RawTables
 from crosschannel.sources.tables import client_database, read_table, replace_table
@@ -98,6 +98,18 @@ def test_build_all_clients_isolates_unbuildable_clients(spark, raw):
         if not r.failed:
             stored = read_table(spark, client_database(r.client_id), r.table_name)
             assert stored.count() == r.row_count
+    built = {(r.client_id, r.table_name) for r in out if not r.failed}
+    for channel in ("facebook_ads", "google_ads", "linkedin_ads"):
+        cid = jobs.busiest_client(raw, jobs.FACT_OF[channel])
+        if (cid, channel) in built:
+            assert_same_bag(spark_rows(read_table(spark, client_database(cid), channel)),
+                            spark_rows(jobs.channel_report(raw.for_client(cid), channel)), channel)
+    for cid in sorted({c for c, t in built if t == "all_channels_combined"})[:2]:
+        srcs = [t for c, t in built if c == cid and t != "all_channels_combined"]
+        expect = combined.all_channels_combined(
+            {t: jobs.channel_report(raw.for_client(cid), t) for t in srcs})
+        assert_same_bag(spark_rows(read_table(spark, client_database(cid), "all_channels_combined")),
+                        spark_rows(expect), "combined")
 
 
 @pytest.mark.parametrize("channel", ["facebook_ads", "linkedin_ads", "google_ads"])
