@@ -49,13 +49,16 @@ def file_problems(table: str, found: T.StructType) -> list[str]:
 def ingest_stream(spark: SparkSession, table: str, landed_dir: str, lake_dir: str,
                   quarantine_dir: str, checkpoint: str, file_glob: str = "*.parquet",
                   available_now: bool = True,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start ingesting landed Parquet files of ``table`` into ``lake_dir``."""
+                  max_files_per_trigger: int = 1000) -> StreamingQuery:
+    """Start ingesting landed Parquet files of ``table`` into ``lake_dir``.
+
+    ``max_files_per_trigger`` bounds each batch's file listing, which the driver checks footer by
+    footer; a backlog of many files is taken in several batches.
+    """
     declared = LANDED[table]
     reader = (spark.readStream.format("binaryFile").schema(_LISTING)
               .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landed_dir).select("path")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:

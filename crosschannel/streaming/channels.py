@@ -5,10 +5,11 @@
   reported exactly as the batch report does, and appended to a Parquet sink. The file sink's
   commit log and the query checkpoint make every row land once, across restarts.
 * The Google report sums rows and withdraws campaign-level rows once a campaign's first ad row
-  lands, which an append stream cannot express. Both landed streams are merged into one query whose
-  micro-batches are first kept in a landed-rows table, written per batch id so a retried batch
-  replaces its own output, and then the report of every client the batch touched is recomputed from
-  those rows and written over that client's partition of the sink.
+  lands, which an append stream cannot express. Both landed streams are merged into one query.
+  Each micro-batch is summed per report group and kept in a landed-sums table, written per batch
+  id so a retried batch replaces its own output; then the report of every client the batch touched
+  is recomputed from those sums (far fewer rows than landed) and written over that client's
+  partition of the sink.
 * The cross-channel table is a view conforming and stacking the three sinks, so it is current
   whenever they are.
 
@@ -94,7 +95,7 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
         batch = batch.persist()
         try:
             for t in _GOOGLE_FACTS:
-                (batch.where(F.col("__table") == t).select(*REPORT_COLUMNS[t])
+                (partial_sums(batch.where(F.col("__table") == t), t)
                  .write.mode("overwrite").parquet(f"{landed_rows}/{t}/batch_id={batch_id}"))
             touched = batch.select("client_id").distinct()
             kept = {t: spark.read.schema(_with_batch(t)).parquet(f"{landed_rows}/{t}")
@@ -113,6 +114,25 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
     return writer.start()
 
 
+# What the Google report groups each fact table by before summing; landed rows are kept as sums
+# per batch and group, which the report sums again (integer micros stay exact, NULL sums stay NULL).
+_GOOGLE_GROUPS = {
+    "gads_ad_group_ad_legacy": ["client_id", "segments_date", "campaign_name", "campaign_id",
+                                "ad_group_name", "ad_group_id"],
+    "gads_campaign": ["client_id", "segments_date", "campaign_name", "campaign_id",
+                      "campaign_final_url_suffix"],
+}
+_GOOGLE_SUMS = ["metrics_cost_micros", "metrics_impressions", "metrics_interactions",
+                "metrics_clicks", "metrics_conversions"]
+
+
+def partial_sums(rows: DataFrame, table: str) -> DataFrame:
+    """Landed Google rows summed per report group, in the table's own columns."""
+    return (rows.groupBy(*_GOOGLE_GROUPS[table])
+            .agg(*[F.sum(c).alias(c) for c in _GOOGLE_SUMS])
+            .select(*REPORT_COLUMNS[table]))
+
+
 def _with_batch(table: str) -> T.StructType:
     fields = [LANDED[table][c] for c in REPORT_COLUMNS[table]]
     return T.StructType(fields + [T.StructField("batch_id", T.LongType())])
