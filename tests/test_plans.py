@@ -97,3 +97,20 @@ def test_skewed_client_gives_same_answer(spark, sf001):
     got = {r.client_id: r["count"] for r in out.groupBy("client_id").count().collect()}
     assert got[hot] == 3 * per_client[hot]
     assert all(got[c] == n for c, n in per_client.items() if c != hot)
+
+
+def test_sort_merge_joins_give_the_same_answers(spark, odd_dir, duck_odd):
+    """With broadcasting off every dimension join shuffles, as large dimensions would."""
+    from tests.support import assert_matches_sql
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        for run, sql in ((facebook.run_facebook_ads, facebook.FACEBOOK_ADS_SQL),
+                         (google.run_google_ads, google.GOOGLE_ADS_SQL),
+                         (linkedin.run_linkedin_ads, linkedin.LINKEDIN_ADS_SQL)):
+            df = run(spark, odd_dir)
+            assert "SortMergeJoin" in plan_text(df)
+            assert_matches_sql(df, duck_odd, sql, run.__name__)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
