@@ -85,10 +85,14 @@ def ad_group_tags(ad_rows: DataFrame, ad_groups: DataFrame, distinct_tags: bool
     An ad group listed twice doubles its rows. ``distinct_tags`` first drops repeated (ad group,
     tags) pairs, which is safe only when the result is de-duplicated afterwards.
     """
+    return _tag_sums(_ad_group_sums(ad_rows), ad_groups, distinct_tags)
+
+
+def _tag_sums(sums: DataFrame, ad_groups: DataFrame, distinct_tags: bool) -> DataFrame:
     tags = _tags(ad_groups)
     if distinct_tags:
         tags = tags.distinct()
-    joined = left_join_within_client(_ad_group_sums(ad_rows), tags, "ad_group_id")
+    joined = left_join_within_client(sums, tags, "ad_group_id")
     return _ids_as_text(joined).select(*REPORT_COLUMNS)
 
 
@@ -140,9 +144,15 @@ def union_grains(ad_group_rows: DataFrame, campaign_level_rows: DataFrame) -> Da
 
 
 def google_ads(ad_rows: DataFrame, campaign_rows: DataFrame, ad_groups: DataFrame) -> DataFrame:
-    """The Google report: active ad-group days with tags plus fallback campaign days, distinct."""
-    rows = union_grains(ad_group_tags(ad_rows, ad_groups, distinct_tags=True),
-                        campaigns_without_ads(ad_rows, campaign_rows))
+    """The Google report: active ad-group days with tags plus fallback campaign days, distinct.
+
+    The campaigns that have ad rows are read off the ad-group sums (every ad row lands in one), so
+    the ad table is scanned and shuffled once for both uses.
+    """
+    sums = _ad_group_sums(ad_rows)
+    fallback = _pad_campaign_level(not_in_within_client(
+        _campaign_sums(campaign_rows), sums.select("client_id", "campaign_id"), "campaign_id"))
+    rows = union_grains(_tag_sums(sums, ad_groups, distinct_tags=True), fallback)
     return distinct_rows(filter_active(rows, METRICS))
 
 
