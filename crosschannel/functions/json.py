@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crosschannel.functions import as_col
+from crosschannel.functions.metrics import null_to_zero
 
 
 def parse(column) -> Column:
@@ -68,7 +69,7 @@ def value_total(column, field: str = "$.value") -> Column:
     an integer makes the query fail. Runs as one higher-order expression per row, so there is no
     explode and no shuffle.
     """
-    total = F.aggregate(
-        json_array(column), F.lit(0).cast("bigint"),
-        lambda acc, x: acc + F.coalesce(strict_long(scalar_text(x, field)), F.lit(0).cast("bigint")))
-    return F.coalesce(total, F.lit(0).cast("bigint"))
+    zero = F.lit(0).cast("bigint")
+    total = F.aggregate(json_array(column), zero,
+                        lambda acc, x: acc + null_to_zero(strict_long(scalar_text(x, field))))
+    return null_to_zero(total)

@@ -19,7 +19,9 @@ def micros_to_units(column) -> Column:
 
 
 def null_to_zero(column) -> Column:
-    return F.coalesce(as_col(column), F.lit(0))
+    """``column`` with NULL read as 0; the 0 takes the column's type."""
+    c = as_col(column)
+    return F.coalesce(c, F.lit(0).cast("bigint"))
 
 
 def any_positive(metrics) -> Column:

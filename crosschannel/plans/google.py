@@ -18,7 +18,8 @@ from crosschannel.functions.metrics import micros_to_units
 from crosschannel.functions.sqltext import utm_sql
 from crosschannel.functions.text import UTM_TAGS, utm_columns
 from crosschannel.operators import (
-    distinct_rows, filter_active, left_join_within_client, not_in_within_client, union_all,
+    distinct_rows, filter_active, left_join_within_client, not_in_within_client, pad_columns,
+    union_all,
 )
 from crosschannel.sources.raw import RawTables
 
@@ -112,10 +113,9 @@ def _campaign_sums(campaign_rows: DataFrame) -> DataFrame:
 
 
 def _pad_campaign_level(sums: DataFrame) -> DataFrame:
-    return (sums.withColumns({"campaign_id": F.col("campaign_id").cast("string"),
-                              "ad_group_name": F.lit(NO_AD_GROUP),
-                              "ad_group_id": F.lit(NO_AD_GROUP)})
-            .select(*REPORT_COLUMNS))
+    padded = pad_columns(sums.withColumn("campaign_id", F.col("campaign_id").cast("string")),
+                         {"ad_group_name": NO_AD_GROUP, "ad_group_id": NO_AD_GROUP})
+    return padded.select(*REPORT_COLUMNS)
 
 
 def campaign_daily(campaign_rows: DataFrame) -> DataFrame:

@@ -155,6 +155,12 @@ class ClientCatalogTables:
             df = df.withColumn("client_id", F.lit(self.client_id).cast("bigint"))
         return conform(df, table, columns)
 
+    def for_client(self, client_id: int) -> ClientCatalogTables:
+        """This layout holds one client only; asking for another client is an error."""
+        if int(client_id) != int(self.client_id):
+            raise ValueError(f"tables of client {self.client_id} asked for client {client_id}")
+        return self
+
     def __call__(self, table: str, columns: list[str] | None = None) -> DataFrame:
         return self.read(table, columns)
 
