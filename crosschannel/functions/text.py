@@ -57,7 +57,7 @@ def normalised_source(column) -> Column:
 
 
 def normalise_source_name(name: str) -> str:
-    """The driver-side twin of :func:`normalised_source`, for names passed as arguments."""
+    """The plain-Python twin of :func:`normalised_source`, for names passed as arguments."""
     return name.lower().replace("-", "_")
 
 

@@ -21,7 +21,7 @@ QUERY_TEXT = st.lists(st.sampled_from(
      "#", " ", "é", "海", "{{ad.name}}", "utm_source", "1"]), max_size=12).map("".join)
 
 
-def tag_reference(text, tag):
+def tag_in_python(text, tag):
     if text is None:
         return None
     key = tag + "="
@@ -33,11 +33,11 @@ def tag_reference(text, tag):
 
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), QUERY_TEXT), min_size=1, max_size=60))
-def test_tags_match_reference(spark, texts):
+def test_tags_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", *[tag_value("t", tag).alias(tag) for tag in UTM_TAGS]).collect()
     for row in got:
-        assert tuple(row[1:]) == tuple(tag_reference(row.t, tag) for tag in UTM_TAGS), row.t
+        assert tuple(row[1:]) == tuple(tag_in_python(row.t, tag) for tag in UTM_TAGS), row.t
 
 
 URN_TEXT = st.lists(st.sampled_from(
@@ -47,7 +47,7 @@ URN_TEXT = st.lists(st.sampled_from(
 
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), URN_TEXT), min_size=1, max_size=60))
-def test_urn_ids_match_reference(spark, texts):
+def test_urn_ids_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for row in df.select("t", urn_id("t", CAMPAIGN_URN).alias("id")).collect():
         expect = None
@@ -74,7 +74,7 @@ def conversions_text(elements, shape):
     return None
 
 
-def total_reference(text):
+def total_in_python(text):
     try:
         doc = json.loads(text) if text is not None else None
     except ValueError:
@@ -94,11 +94,11 @@ def total_reference(text):
 @given(st.lists(st.tuples(st.lists(ELEMENT, max_size=4),
                           st.sampled_from(["array", "array", "object", "truncated", "null"])),
                 min_size=1, max_size=40))
-def test_conversion_totals_match_reference(spark, cases):
+def test_conversion_totals_match_python(spark, cases):
     texts = [conversions_text(e, s) for e, s in cases]
     df = spark.createDataFrame([(t,) for t in texts], "c string")
     for row in df.select("c", value_total("c").alias("total")).collect():
-        assert row.total == total_reference(row.c), row.c
+        assert row.total == total_in_python(row.c), row.c
 
 
 def test_json_scalar_keeps_long_ids_exact(spark):
