@@ -46,8 +46,9 @@ def json_array(column) -> Column:
 def strict_long(text: Column) -> Column:
     """Text read as a 64-bit integer: optional sign and decimal digits, surrounding space ignored.
 
-    Any other non-NULL text (``'1.5'``, ``'2e3'``, ``'abc'``, an overflow) raises an error; the value
-    is never rounded, dropped or nulled. The check does not depend on the session's ANSI setting.
+    Any other non-NULL text (``'1.5'``, ``'2e3'``, ``'abc'``, an overflow) raises an error; the
+    value is never rounded, dropped or nulled. The check does not depend on the session's ANSI
+    setting.
     """
     value = text.try_cast("bigint")
     return (F.when(text.isNull(), F.lit(None).cast("bigint"))

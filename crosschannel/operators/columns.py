@@ -20,7 +20,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, object]) -> DataFrame:
 
 
 def pad_columns(df: DataFrame, constants: Mapping[str, object]) -> DataFrame:
-    """Add constant text columns for levels a channel does not have (``'n/a'``, ``'N/A'``, ``''``)."""
+    """Add constant text columns for levels a channel lacks (``'n/a'``, ``'N/A'``, ``''``)."""
     return df.withColumns({k: F.lit(v) for k, v in constants.items()})
 
 

@@ -75,7 +75,8 @@ def conversion_check(insights: DataFrame) -> DataFrame:
     """
     values = F.transform(json_array("conversions"), lambda x: scalar_text(x, "$.value"))
     bad = F.filter(values, lambda v: v.isNotNull() & ~is_long_text(v))
-    return (spread_narrow_input(insights).select("client_id", "date_start", "ad_id", "_extracted_at",
+    spread = spread_narrow_input(insights)
+    return (spread.select("client_id", "date_start", "ad_id", "_extracted_at",
                             F.col("conversions").alias("conversions_json"),
                             bad.alias("bad_values"))
             .where(F.size("bad_values") > 0))
@@ -144,7 +145,8 @@ def approx_distinct_ads(report: DataFrame, rsd: float = 0.01) -> DataFrame:
 # Folder-level entry points: raw tables of every client under ``raw_dir``.
 
 def _insights(spark: SparkSession, raw_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return RawTables(spark, raw_dir)("fb_ads_insights", RAW_COLUMNS["fb_ads_insights"] + list(extra))
+    columns = RAW_COLUMNS["fb_ads_insights"] + list(extra)
+    return RawTables(spark, raw_dir)("fb_ads_insights", columns)
 
 
 def run_facebook_ads(spark: SparkSession, raw_dir: str) -> DataFrame:

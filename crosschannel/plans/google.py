@@ -80,7 +80,8 @@ def _tags(ad_groups: DataFrame) -> DataFrame:
     return ad_groups.select("client_id", "ad_group_id", *utm_columns("ad_group_final_url_suffix"))
 
 
-def ad_group_tags(ad_rows: DataFrame, ad_groups: DataFrame, distinct_tags: bool = False) -> DataFrame:
+def ad_group_tags(ad_rows: DataFrame, ad_groups: DataFrame,
+                  distinct_tags: bool = False) -> DataFrame:
     """Ad-group daily sums with each matching ad group's tags; an unmatched group gets NULL tags.
 
     An ad group listed twice doubles its rows. ``distinct_tags`` first drops repeated (ad group,
@@ -169,7 +170,8 @@ def fallback_share(report: DataFrame) -> DataFrame:
                  .alias("ad_group_spend"),
                  F.coalesce(F.sum(F.when(fallback, F.col("spend"))), F.lit(0.0))
                  .alias("campaign_spend"),
-                 F.countDistinct(F.when(fallback, F.col("campaign_id"))).alias("fallback_campaigns")))
+                 F.countDistinct(F.when(fallback, F.col("campaign_id")))
+                 .alias("fallback_campaigns")))
 
 
 # Folder-level entry points: raw tables of every client under ``raw_dir``.

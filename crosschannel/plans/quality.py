@@ -7,8 +7,6 @@ rows, a repeated fact row is counted twice, and a late row changes an old day.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,17 +72,22 @@ def unmatched_dimension_keys(raw: RawTables) -> DataFrame:
     """Per client and link, the fact rows whose key finds no dimension row.
 
     Each link is counted over the fact rows that reach it: a creative link only over insight rows
-    whose ad was found, a campaign link only over analytics rows whose creative was found, and so
-    on. A NULL key counts as unmatched. Dimension keys are de-duplicated first, so a repeated
-    dimension row does not inflate the counts.
+    whose ad was found (once per distinct creative id the ad names), a campaign link only over
+    analytics rows whose creative was found, and so on. A NULL key counts as unmatched. Dimension
+    keys are de-duplicated first, so an exact repeat of a dimension row does not inflate counts.
     """
     ins = raw("fb_ads_insights", ["client_id", "ad_id"])
     ads = raw("fb_ads", ["client_id", "id", "creative"])
     ad_keys = ads.select("client_id", F.col("id").alias("ad_id"),
-                         json_scalar("creative", "$.id").alias("creative_id"))
-    cr = raw("fb_ad_creatives", ["client_id", "id"]).select("client_id", F.col("id").alias("creative_id"))
-    fb = (ins.join(ad_keys.withColumn("__ad", F.lit(True)), ["client_id", "ad_id"], "left")
-          .join(_flag(cr, ["client_id", "creative_id"], "__cr"), ["client_id", "creative_id"], "left"))
+                         json_scalar("creative", "$.id").alias("creative_id")).distinct()
+    cr = raw("fb_ad_creatives", ["client_id", "id"]).select(
+        "client_id", F.col("id").alias("creative_id"))
+    fb_ad = ins.join(_flag(ad_keys, ["client_id", "ad_id"], "__ad"), ["client_id", "ad_id"],
+                     "left")
+    # Insight rows that found their ad, once per distinct creative id the ad names.
+    fb_cr = (ins.join(ad_keys, ["client_id", "ad_id"])
+             .join(_flag(cr, ["client_id", "creative_id"], "__cr"), ["client_id", "creative_id"],
+                   "left"))
 
     gads = raw("gads_ad_group_ad_legacy", ["client_id", "ad_group_id"])
     groups = raw("gads_ad_groups", ["client_id", "ad_group_id"])
@@ -93,29 +96,33 @@ def unmatched_dimension_keys(raw: RawTables) -> DataFrame:
 
     an = raw("li_ad_creative_analytics", ["client_id", "pivotvalue"])
     lcr = raw("li_creatives", ["client_id", "id", "campaign"]).select(
-        "client_id", F.col("id").alias("pivotvalue"), urn_id("campaign", CAMPAIGN_URN).alias("campaign_id"))
+        "client_id", F.col("id").alias("pivotvalue"),
+        urn_id("campaign", CAMPAIGN_URN).alias("campaign_id")).distinct()
     lcp = raw("li_campaigns", ["client_id", "id", "campaignGroup"]).select(
         "client_id", F.col("id").cast("string").alias("campaign_id"),
-        urn_id("campaignGroup", CAMPAIGN_GROUP_URN).alias("campaign_group_id"))
+        urn_id("campaignGroup", CAMPAIGN_GROUP_URN).alias("campaign_group_id")).distinct()
     lgr = raw("li_campaign_groups", ["client_id", "id"]).select(
         "client_id", F.col("id").cast("string").alias("campaign_group_id"))
-    li = (an.join(lcr.withColumn("__lcr", F.lit(True)), ["client_id", "pivotvalue"], "left")
-          .join(lcp.withColumn("__lcp", F.lit(True)), ["client_id", "campaign_id"], "left")
-          .join(_flag(lgr, ["client_id", "campaign_group_id"], "__lgr"),
-                ["client_id", "campaign_group_id"], "left"))
+    li_cr = an.join(_flag(lcr, ["client_id", "pivotvalue"], "__lcr"), ["client_id", "pivotvalue"],
+                    "left")
+    li_cp = (an.join(lcr, ["client_id", "pivotvalue"])
+             .join(_flag(lcp, ["client_id", "campaign_id"], "__lcp"), ["client_id", "campaign_id"],
+                   "left"))
+    li_gr = (an.join(lcr, ["client_id", "pivotvalue"]).join(lcp, ["client_id", "campaign_id"])
+             .join(_flag(lgr, ["client_id", "campaign_group_id"], "__lgr"),
+                   ["client_id", "campaign_group_id"], "left"))
     yes = F.lit(True)
     return union_all([
-        _orphan_counts(fb, "fb_ads_insights.ad_id -> fb_ads.id", "ad_id", yes, "__ad"),
-        _orphan_counts(fb, "fb_ads.creative -> fb_ad_creatives.id", "creative_id",
-                       F.col("__ad").isNotNull(), "__cr"),
+        _orphan_counts(fb_ad, "fb_ads_insights.ad_id -> fb_ads.id", "ad_id", yes, "__ad"),
+        _orphan_counts(fb_cr, "fb_ads.creative -> fb_ad_creatives.id", "creative_id", yes, "__cr"),
         _orphan_counts(g, "gads_ad_group_ad_legacy.ad_group_id -> gads_ad_groups.ad_group_id",
                        "ad_group_id", yes, "__ag"),
-        _orphan_counts(li, "li_ad_creative_analytics.pivotvalue -> li_creatives.id", "pivotvalue",
-                       yes, "__lcr"),
-        _orphan_counts(li, "li_creatives.campaign -> li_campaigns.id", "campaign_id",
-                       F.col("__lcr").isNotNull(), "__lcp"),
-        _orphan_counts(li, "li_campaigns.campaignGroup -> li_campaign_groups.id",
-                       "campaign_group_id", F.col("__lcp").isNotNull(), "__lgr"),
+        _orphan_counts(li_cr, "li_ad_creative_analytics.pivotvalue -> li_creatives.id",
+                       "pivotvalue", yes, "__lcr"),
+        _orphan_counts(li_cp, "li_creatives.campaign -> li_campaigns.id", "campaign_id", yes,
+                       "__lcp"),
+        _orphan_counts(li_gr, "li_campaigns.campaignGroup -> li_campaign_groups.id",
+                       "campaign_group_id", yes, "__lgr"),
     ])
 
 
@@ -169,7 +176,8 @@ def raw_repeat_profile(raw: RawTables) -> DataFrame:
 
 def days_late(date_col: str, landed_col: str = "_extracted_at"):
     """Whole UTC days between a row's date and the day it landed; independent of session zone."""
-    return F.floor(F.unix_seconds(F.col(landed_col)) / 86400).cast("int") - F.unix_date(F.col(date_col))
+    landed_day = F.floor(F.unix_seconds(F.col(landed_col)) / 86400).cast("int")
+    return landed_day - F.unix_date(F.col(date_col))
 
 
 def source_freshness(raw: RawTables, late_after_days: int = 1) -> DataFrame:

@@ -52,8 +52,8 @@ def ingest_stream(spark: SparkSession, table: str, landed_dir: str, lake_dir: st
                   max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Start ingesting landed Parquet files of ``table`` into ``lake_dir``.
 
-    ``max_files_per_trigger`` bounds each batch's file listing, which the Spark driver checks footer by
-    footer; a backlog of many files is taken in several batches.
+    ``max_files_per_trigger`` bounds each batch's file listing, which the Spark driver checks
+    footer by footer; a backlog of many files is taken in several batches.
     """
     declared = LANDED[table]
     reader = (spark.readStream.format("binaryFile").schema(_LISTING)

@@ -114,3 +114,18 @@ def test_sort_merge_joins_give_the_same_answers(spark, odd_dir, duck_odd):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_unmatched_keys_match_a_count_by_hand(spark, odd_dir):
+    """The ad link's orphan rows equal insight rows with no ad row of the same client."""
+    from crosschannel.plans import quality
+    raw = RawTables(spark, odd_dir)
+    got = {r.client_id: (r.fact_rows, r.unmatched_rows)
+           for r in quality.unmatched_dimension_keys(raw).where(
+               F.col("link").startswith("fb_ads_insights")).collect()}
+    ins = raw("fb_ads_insights", ["client_id", "ad_id"])
+    ads = raw("fb_ads", ["client_id", "id"]).withColumnRenamed("id", "ad_id")
+    orphans = {r.client_id: r["count"] for r in ins.join(ads, ["client_id", "ad_id"], "left_anti")
+               .groupBy("client_id").count().collect()}
+    totals = {r.client_id: r["count"] for r in ins.groupBy("client_id").count().collect()}
+    assert got == {c: (n, orphans.get(c, 0)) for c, n in totals.items()}
