@@ -6,11 +6,18 @@ from pyspark.sql import SparkSession
 
 # Settings a cluster session should carry. Adaptive execution re-plans joins from real shuffle
 # sizes (broadcasting a side only when it proves small), coalesces small partitions and splits
-# skewed ones; session time is UTC so dates never shift.
+# skewed ones, so one client or key holding a large share of the rows is split across tasks.
+# Session time is UTC so dates never shift. Shuffle partitions start high and are coalesced to
+# about the advisory size; scans split at 256 MB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
