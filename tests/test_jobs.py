@@ -195,3 +195,18 @@ def test_client_catalog_layout_reads_like_the_shared_tables(spark, raw):
     per_client = ClientCatalogTables(spark, "acme", cid)
     assert_same_bag(spark_rows(linkedin.linkedin_ads_from(per_client)),
                     spark_rows(linkedin.linkedin_ads_from(raw.for_client(cid))), "catalog layout")
+
+
+def test_client_partitioned_layout_prunes_and_gives_the_same_report(spark, raw, sf0001):
+    folder = scratch()
+    for table in linkedin.TABLES:
+        raw.stored(table).write.partitionBy("client_id").parquet(f"{folder}/{table}.parquet")
+    cid = jobs.busiest_client(raw, "li_ad_creative_analytics")
+    parted = RawTables(spark, folder).for_client(cid)
+    report = linkedin.linkedin_ads_from(parted)
+    assert_same_bag(spark_rows(report), spark_rows(linkedin.linkedin_ads_from(raw.for_client(cid))),
+                    "partitioned layout")
+    scan = parted("li_ad_creative_analytics")
+    scan.write.format("noop").mode("overwrite").save()
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "(client_id#" in plan and f"= {cid})" in plan and "PartitionFilters" in plan
