@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from crosschannel.functions.json import json_scalar
 from crosschannel.functions.text import CAMPAIGN_GROUP_URN, CAMPAIGN_URN, is_table_name_part, urn_id
 from crosschannel.operators import union_all
+from crosschannel.plans import facebook, google, linkedin
 from crosschannel.sources.raw import RawTables, readable_as
 from crosschannel.sources.schemas import FACT_TABLES, LANDED, RAW_TABLES, REPORT_COLUMNS
 
@@ -205,6 +206,45 @@ def source_freshness(raw: RawTables, late_after_days: int = 1) -> DataFrame:
     return union_all(frames)
 
 
+def latest_deliveries(facts: DataFrame, grain: list[str],
+                      landed: str = "_extracted_at") -> DataFrame:
+    """One row per grain value: the latest delivery, exact repeats and older restatements dropped.
+
+    The latest row is the maximum of (landing time, other columns), so ties between restatements
+    landed at the same instant resolve the same way on every run. As an aggregate it merges
+    map-side, so a grain value with many deliveries is never gathered into one task whole.
+    """
+    others = [c for c in facts.columns if c not in grain]
+    ordered = [landed] + [c for c in others if c != landed]
+    best = F.max(F.struct(*[F.col(c) for c in ordered])).alias("__latest")
+    return (facts.groupBy(*grain).agg(best)
+            .select(*[F.col(c) if c in grain else F.col(f"__latest.{c}").alias(c)
+                      for c in facts.columns]))
+
+
+class LatestDeliveries:
+    """A raw-table reader whose fact tables hold only the latest delivery of each grain value.
+
+    Dimension tables pass through. Any report built over this reader counts each fact once, as
+    its latest restatement, instead of every delivery.
+    """
+
+    def __init__(self, raw: RawTables):
+        self.raw = raw
+        self.spark = raw.spark
+
+    def for_client(self, client_id: int) -> LatestDeliveries:
+        return LatestDeliveries(self.raw.for_client(client_id))
+
+    def __call__(self, table: str, columns: list[str] | None = None) -> DataFrame:
+        if table not in FACT_TABLES:
+            return self.raw(table, columns)
+        wanted = list(columns or REPORT_COLUMNS[table])
+        grain = ["client_id"] + FACT_TABLES[table]["grain"]
+        read = list(dict.fromkeys(wanted + grain + ["_extracted_at"]))
+        return latest_deliveries(self.raw(table, read), grain).select(*wanted)
+
+
 def client_table_names(connections: DataFrame) -> DataFrame:
     """Whether each client's name and id make valid raw-table names (letters, digits, ``_``)."""
     pairs = connections.select("client_id", "client_name").distinct()
@@ -235,6 +275,18 @@ def run_source_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
     return source_freshness(RawTables(spark, raw_dir))
 
 
+def run_facebook_ads_latest_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return facebook.facebook_ads_from(LatestDeliveries(RawTables(spark, raw_dir)))
+
+
+def run_google_ads_latest_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return google.google_ads_from(LatestDeliveries(RawTables(spark, raw_dir)))
+
+
+def run_linkedin_ads_latest_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return linkedin.linkedin_ads_from(LatestDeliveries(RawTables(spark, raw_dir)))
+
+
 def run_client_table_names(spark: SparkSession, raw_dir: str) -> DataFrame:
     return client_table_names(RawTables(spark, raw_dir)(
         "source_connections", ["client_id", "client_name"]))

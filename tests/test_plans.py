@@ -129,3 +129,34 @@ def test_unmatched_keys_match_a_count_by_hand(spark, odd_dir):
                .groupBy("client_id").count().collect()}
     totals = {r.client_id: r["count"] for r in ins.groupBy("client_id").count().collect()}
     assert got == {c: (n, orphans.get(c, 0)) for c, n in totals.items()}
+
+
+def test_latest_deliveries_match_a_plain_python_version(spark, odd_dir):
+    """Latest delivery per grain, against the same rule written in plain Python."""
+    from crosschannel.plans import quality
+    raw = RawTables(spark, odd_dir)
+    cols = ["client_id", "date_start", "ad_id", "spend", "impressions", "clicks", "_extracted_at"]
+    facts = raw("fb_ads_insights", cols)
+    got = quality.latest_deliveries(facts, ["client_id", "date_start", "ad_id"])
+
+    def order(row):  # NULL sorts lowest, as in Spark's struct ordering
+        return tuple((v is not None, v) for v in (row._extracted_at, row.spend, row.impressions,
+                                                   row.clicks))
+
+    latest = {}
+    for row in facts.collect():
+        key = (row.client_id, row.date_start, row.ad_id)
+        if key not in latest or order(row) > order(latest[key]):
+            latest[key] = row
+    assert_same_bag(spark_rows(got), [tuple(r) for r in latest.values()], "latest deliveries")
+
+
+def test_latest_delivery_report_counts_each_grain_once(spark, sf001):
+    from crosschannel.plans import quality
+    report = quality.run_linkedin_ads_latest_delivery(spark, sf001)
+    raw = RawTables(spark, sf001)
+    grains = raw("li_ad_creative_analytics", ["client_id", "start_date", "pivotvalue"]).distinct()
+    unique = {t: raw(t).dropDuplicates() for t in linkedin.TABLES[1:]}
+    assert report.count() <= linkedin.linkedin_ads(raw("li_ad_creative_analytics"),
+                                                   *unique.values()).count()
+    assert grains.count() <= report.count()
