@@ -93,29 +93,47 @@ def active_insights(insights: DataFrame) -> DataFrame:
     return filter_active(with_conversion_totals(insights), ACTIVITY)
 
 
-def insights_with_creatives(insights: DataFrame, ads: DataFrame,
-                            creatives: DataFrame) -> DataFrame:
-    """Every insight row with its ad's creative fields and UTM tags, before the activity filter.
+def creative_attributes(ads: DataFrame, creatives: DataFrame) -> DataFrame:
+    """Each ad row with its creative's fields and UTM tags (NULLs when no creative matches).
 
-    Insight values win over the ad's own name and ids; a missing ad or creative leaves NULLs, and
-    the creative id read from the ad stays even when no creative matches.
+    Both sides are dimensions, so this join is small; the fact table then needs one join, on the
+    ad id, instead of two, and is shuffled once. Repeated ad or creative rows fan out here exactly
+    as they would after the fact join.
     """
-    facts = with_conversion_totals(insights)
     ad = ad_creative_ids(ads)
     cr = creatives.select("client_id", F.col("id").alias("creative_id"), "thumbnail_data_url",
                           "body", "title", "thumbnail_url", F.col("name").alias("creative_name"),
                           *utm_columns("url_tags"))
-    joined = left_join_within_client(facts, ad, "ad_id")
-    joined = left_join_within_client(joined, cr, "creative_id", nullable=True)
+    return left_join_within_client(ad, cr, "creative_id", nullable=True)
+
+
+def with_creative_attributes(insights: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Insight rows with conversion totals, left-joined to :func:`creative_attributes`."""
+    joined = left_join_within_client(with_conversion_totals(insights), attributes, "ad_id")
     return joined.select(*REPORT_COLUMNS)
 
 
+def insights_with_creatives(insights: DataFrame, ads: DataFrame,
+                            creatives: DataFrame) -> DataFrame:
+    """Every insight row with its ad's creative fields and UTM tags, before the activity filter.
+
+    Insight values win over the ad's own name and ids; a missing ad or creative leaves NULLs, and
+    the creative id read from the ad stays even when no creative matches.
+    """
+    return with_creative_attributes(insights, creative_attributes(ads, creatives))
+
+
+def report_from_attributes(insights: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The Facebook report over insight rows and precomputed :func:`creative_attributes`."""
+    return filter_active(with_creative_attributes(insights, attributes), ACTIVITY)
+
+
 def facebook_ads(insights: DataFrame, ads: DataFrame, creatives: DataFrame) -> DataFrame:
     """The Facebook report: active insight rows with conversion total, creative and UTM tags.
 
-    The activity test only reads insight columns, so Spark applies it before the joins.
+    The activity test only reads insight columns, so Spark applies it before the join.
     """
-    return filter_active(insights_with_creatives(insights, ads, creatives), ACTIVITY)
+    return report_from_attributes(insights, creative_attributes(ads, creatives))
 
 
 def facebook_ads_from(raw) -> DataFrame:

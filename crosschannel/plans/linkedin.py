@@ -39,39 +39,49 @@ def group_keys(groups: DataFrame) -> DataFrame:
                          F.col("name").alias("campaign_group_name"))
 
 
-def creative_hierarchy(analytics: DataFrame, creatives: DataFrame, campaigns: DataFrame,
-                       groups: DataFrame) -> DataFrame:
-    """Every analytics row with its creative, campaign and campaign-group levels attached.
+def creative_levels(creatives: DataFrame, campaigns: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each creative row with its campaign and campaign-group levels.
 
-    ``pivotvalue`` is compared with the creative id as exact text, so a URN-shaped value never
-    matches a bare id.
+    The three dimensions are joined to each other first, so the analytics table needs one join,
+    on the creative id, and is shuffled once. Each level's key comes only from the level below, so
+    this gives the same rows and fan-out as joining the levels to the facts one by one.
     """
+    cr = creative_campaign_ids(creatives).select("client_id", "creative_id", "campaign_id")
+    cp = campaign_keys(campaigns).select("client_id", "campaign_id", "campaign_name",
+                                         "campaign_group_id")
+    levels = left_join_within_client(cr, cp, "campaign_id", nullable=True)
+    return left_join_within_client(levels, group_keys(groups), "campaign_group_id", nullable=True)
+
+
+def hierarchy_from_levels(analytics: DataFrame, levels: DataFrame) -> DataFrame:
+    """Analytics rows left-joined to precomputed :func:`creative_levels`."""
     facts = rename_columns(analytics, {
         "client_id": "client_id", "date": "start_date", "creative_id": "pivotvalue",
         "spend": "costinusd", "impressions": "impressions", "clicks": "clicks",
         "conversions": "externalWebsiteConversions",
     })
-    cr = creative_campaign_ids(creatives).select("client_id", "creative_id", "campaign_id")
-    cp = campaign_keys(campaigns).select("client_id", "campaign_id", "campaign_name",
-                                         "campaign_group_id")
-    gr = group_keys(groups)
-    joined = left_join_within_client(facts, cr, "creative_id")
-    joined = left_join_within_client(joined, cp, "campaign_id", nullable=True)
-    joined = left_join_within_client(joined, gr, "campaign_group_id", nullable=True)
+    joined = left_join_within_client(facts, levels, "creative_id")
     return joined.select("client_id", "date", "creative_id", "campaign_id", "campaign_name",
                          "campaign_group_id", "campaign_group_name", "spend", "impressions",
                          "clicks", "conversions")
 
 
-def linkedin_ads(analytics: DataFrame, creatives: DataFrame, campaigns: DataFrame,
-                 groups: DataFrame) -> DataFrame:
-    """The LinkedIn daily report.
+def creative_hierarchy(analytics: DataFrame, creatives: DataFrame, campaigns: DataFrame,
+                       groups: DataFrame) -> DataFrame:
+    """Every analytics row with its creative, campaign and campaign-group levels attached.
 
-    Names shift one level to fit the cross-channel shape: the group's name becomes
-    ``campaign_name`` and the campaign's name ``adset_name``. The creative id is not output, so
-    equal rows can repeat.
+    ``pivotvalue`` is compared with the creative id as exact text, so a URN-shaped value never
+    matches a bare id.
     """
-    h = creative_hierarchy(analytics, creatives, campaigns, groups)
+    return hierarchy_from_levels(analytics, creative_levels(creatives, campaigns, groups))
+
+
+def report_from_levels(analytics: DataFrame, levels: DataFrame) -> DataFrame:
+    """The LinkedIn report over analytics rows and precomputed :func:`creative_levels`."""
+    return _renamed(hierarchy_from_levels(analytics, levels))
+
+
+def _renamed(h: DataFrame) -> DataFrame:
     return rename_columns(h, {
         "client_id": "client_id", "date": "date", "campaign_name": "campaign_group_name",
         "adset_name": "campaign_name", "campaign_group_id": "campaign_group_id",
@@ -80,6 +90,17 @@ def linkedin_ads(analytics: DataFrame, creatives: DataFrame, campaigns: DataFram
     })
 
 
+def linkedin_ads(analytics: DataFrame, creatives: DataFrame, campaigns: DataFrame,
+                 groups: DataFrame) -> DataFrame:
+    """The LinkedIn daily report.
+
+    Names shift one level to fit the cross-channel shape: the group's name becomes
+    ``campaign_name`` and the campaign's name ``adset_name``. The creative id is not output, so
+    equal rows can repeat.
+    """
+    return report_from_levels(analytics, creative_levels(creatives, campaigns, groups))
+
+
 def linkedin_ads_from(raw) -> DataFrame:
     """:func:`linkedin_ads` over a raw-table reader (``raw(table) -> DataFrame``)."""
     return linkedin_ads(*(raw(t) for t in TABLES))

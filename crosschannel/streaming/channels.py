@@ -57,7 +57,9 @@ def facebook_ads_stream(raw: RawTables, landed_dir: str, sink: str, checkpoint:
     """Append the Facebook report of every landing insight row to ``sink``."""
     insights = landed_stream(raw.spark, landed_dir, "fb_ads_insights", file_glob,
                              max_files_per_trigger)
-    report = facebook.facebook_ads(insights, raw("fb_ads"), raw("fb_ad_creatives"))
+    # The static side is computed once and kept, not re-read and re-parsed every micro-batch.
+    attributes = facebook.creative_attributes(raw("fb_ads"), raw("fb_ad_creatives")).persist()
+    report = facebook.report_from_attributes(insights, attributes)
     return _append(report, sink, checkpoint, available_now)
 
 
@@ -67,8 +69,10 @@ def linkedin_ads_stream(raw: RawTables, landed_dir: str, sink: str, checkpoint:
     """Append the LinkedIn report of every landing analytics row to ``sink``."""
     analytics = landed_stream(raw.spark, landed_dir, "li_ad_creative_analytics", file_glob,
                               max_files_per_trigger)
-    report = linkedin.linkedin_ads(analytics, raw("li_creatives"), raw("li_campaigns"),
-                                   raw("li_campaign_groups"))
+    # The static side is computed once and kept, not re-read every micro-batch.
+    levels = linkedin.creative_levels(raw("li_creatives"), raw("li_campaigns"),
+                                      raw("li_campaign_groups")).persist()
+    report = linkedin.report_from_levels(analytics, levels)
     return _append(report, sink, checkpoint, available_now)
 
 
