@@ -145,7 +145,7 @@ def repeated_dimension_keys(raw: RawTables) -> DataFrame:
         cols = [F.col(f"`{c}`") for c in stored.columns]
         per_key = (stored.groupBy("client_id", F.col(key).cast("string").alias("key"))
                    .agg(F.count(F.lit(1)).alias("listings"),
-                        F.count_distinct(F.xxhash64(*cols), F.hash(*cols)).alias("versions"))
+                        F.count_distinct(F.struct(*cols)).alias("versions"))
                    .where(F.col("listings") > 1))
         frames.append(per_key.select(F.lit(table).alias("table_name"), "client_id", "key",
                                      "listings", "versions"))

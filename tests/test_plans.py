@@ -160,3 +160,16 @@ def test_latest_delivery_report_counts_each_grain_once(spark, sf001):
     assert report.count() <= linkedin.linkedin_ads(raw("li_ad_creative_analytics"),
                                                    *unique.values()).count()
     assert grains.count() <= report.count()
+
+
+def test_repeated_keys_count_exact_versions(spark, odd_dir):
+    from crosschannel.plans import quality
+    raw = RawTables(spark, odd_dir)
+    got = {(r.client_id, r.key): (r.listings, r.versions) for r in
+           quality.repeated_dimension_keys(raw).where("table_name = 'gads_ad_groups'").collect()}
+    rows = raw.stored("gads_ad_groups").collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r.client_id, str(r.ad_group_id)), []).append(tuple(r))
+    expect = {k: (len(v), len(set(v))) for k, v in by_key.items() if len(v) > 1}
+    assert got == expect
