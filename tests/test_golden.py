@@ -232,3 +232,15 @@ def test_urn_rules(spark):
         "urn:li:sponsoredCampaignGroup:5 ", None]], "c string")
     got = [r[0] for r in df.select(urn_id("c", CAMPAIGN_GROUP_URN)).collect()]
     assert got == ["5", None, None, "5 ", None]
+
+
+def test_dimension_listed_twice_doubles_its_fact_rows(spark, fb_inputs, linkedin_inputs):
+    ins, ads, creatives = fb_inputs
+    once = facebook.facebook_ads(ins, ads, creatives).where("ad_id = 'a1'").count()
+    twice = facebook.facebook_ads(ins, ads.unionByName(ads.where("id = 'a1'")), creatives)
+    assert twice.where("ad_id = 'a1'").count() == 2 * once
+    analytics, li_creatives, campaigns, groups = linkedin_inputs
+    base = linkedin.linkedin_ads(analytics, li_creatives, campaigns, groups)
+    doubled = linkedin.linkedin_ads(analytics, li_creatives.unionByName(
+        li_creatives.where("id = '700'")), campaigns, groups)
+    assert doubled.count() == base.count() + analytics.where("pivotvalue = '700'").count()
