@@ -47,8 +47,9 @@ def creative_utm(creatives: DataFrame) -> DataFrame:
 
 def conversion_elements(insights: DataFrame) -> DataFrame:
     """One row per element of each insight row's ``conversions`` array, with its position."""
-    exploded = spread_narrow_input(insights).select("client_id", "date_start", "ad_id",
-                               F.posexplode(json_array("conversions")).alias("position", "element"))
+    exploded = spread_narrow_input(insights).select(
+        "client_id", "date_start", "ad_id",
+        F.posexplode(json_array("conversions")).alias("position", "element"))
     return exploded.select("client_id", "date_start", "ad_id", "position",
                            scalar_text(F.col("element"), "$.action_type").alias("action_type"),
                            scalar_text(F.col("element"), "$.value").alias("value"))
@@ -77,8 +78,7 @@ def conversion_check(insights: DataFrame) -> DataFrame:
     bad = F.filter(values, lambda v: v.isNotNull() & ~is_long_text(v))
     spread = spread_narrow_input(insights)
     return (spread.select("client_id", "date_start", "ad_id", "_extracted_at",
-                            F.col("conversions").alias("conversions_json"),
-                            bad.alias("bad_values"))
+                          F.col("conversions").alias("conversions_json"), bad.alias("bad_values"))
             .where(F.size("bad_values") > 0))
 
 

@@ -6,7 +6,7 @@ repoints the view, so a write that fails half way leaves the previous rows reada
 appends, and the schema is whatever the new rows have. Repointing a view is one catalog change.
 
 Superseded versions are dropped only when this process wrote them; versions left by earlier runs
-stay until :func:`drop_superseded_versions` is called for the table.
+stay in place, and :func:`superseded_versions` lists them for an operator to drop.
 """
 
 from __future__ import annotations
@@ -115,15 +115,15 @@ def current_version(spark: SparkSession, database: str, name: str) -> str | None
     return None
 
 
-def drop_superseded_versions(spark: SparkSession, database: str, name: str) -> list[str]:
-    """Drop every version table of ``name`` that its view no longer reads; returns their names."""
+def superseded_versions(spark: SparkSession, database: str, name: str) -> list[str]:
+    """Version tables of ``name`` that its view no longer reads, for an operator to drop.
+
+    The library itself only drops versions written by the same process; older ones are listed
+    here and left in place.
+    """
     keep = current_version(spark, database, name)
-    dropped = []
-    for old in _versions(spark, database, name):
-        if keep is None or old.lower() != keep.lower():
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{old}")
-            dropped.append(old)
-    return dropped
+    return [f"{database}.{v}" for v in _versions(spark, database, name)
+            if keep is None or v.lower() != keep.lower()]
 
 
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:

@@ -210,3 +210,13 @@ def test_client_partitioned_layout_prunes_and_gives_the_same_report(spark, raw,
     scan.write.format("noop").mode("overwrite").save()
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "(client_id#" in plan and f"= {cid})" in plan and "PartitionFilters" in plan
+
+
+def test_superseded_versions_are_listed_not_dropped(spark, raw):
+    from crosschannel.sources import tables
+    cid = jobs.busiest_client(raw, "li_ad_creative_analytics")
+    db = client_database(cid)
+    jobs.build_channel(raw, cid, "linkedin_ads")
+    current = tables.current_version(spark, db, "linkedin_ads")
+    assert current is not None
+    assert f"{db}.{current}" not in tables.superseded_versions(spark, db, "linkedin_ads")
