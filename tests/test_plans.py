@@ -173,3 +173,41 @@ def test_repeated_keys_count_exact_versions(spark, odd_dir):
         by_key.setdefault((r.client_id, str(r.ad_group_id)), []).append(tuple(r))
     expect = {k: (len(v), len(set(v))) for k, v in by_key.items() if len(v) > 1}
     assert got == expect
+
+
+def test_approx_distinct_ads_within_five_percent(spark, sf001):
+    import math
+    from crosschannel.functions.metrics import month_start
+    report = facebook.run_facebook_ads(spark, sf001)
+    approx = {(r.client_id, r.month): (r.ads_estimate, r.rows)
+              for r in facebook.approx_distinct_ads(report).collect()}
+    exact = {(r.client_id, r.month): (r.ads, r.rows) for r in report.groupBy(
+        "client_id", month_start("date_start").alias("month")).agg(
+        F.countDistinct("ad_id").alias("ads"), F.count(F.lit(1)).alias("rows")).collect()}
+    assert approx.keys() == exact.keys()
+    within = sum(abs(approx[k][0] - exact[k][0]) <= math.ceil(0.05 * exact[k][0]) for k in exact)
+    assert within >= 0.95 * len(exact)
+    assert all(approx[k][1] == exact[k][1] for k in exact)
+
+
+def test_approx_spend_quantiles_rank_error(spark, sf001):
+    import math
+    from crosschannel.plans import reports
+    labelled = reports._labelled(spark, sf001)
+    got = {(r.client_id, r.channel): r for r in reports.approx_spend_quantiles(labelled).collect()}
+    daily = (labelled.groupBy("client_id", "channel", "campaign_id", "date")
+             .agg(F.sum("spend").alias("spend")).where("spend IS NOT NULL").collect())
+    values = {}
+    for r in daily:
+        values.setdefault((r.client_id, r.channel), []).append(r.spend)
+    assert got.keys() == values.keys()
+    for key, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[key].days == n
+        slack = max(1, math.ceil(0.01 * n))
+        for q, v in ((0.5, got[key].p50), (0.95, got[key].p95)):
+            # The two computations may add a day's spends in a different order.
+            ranks = [i for i, x in enumerate(vals) if math.isclose(x, v, rel_tol=1e-9,
+                                                                    abs_tol=1e-9)]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= slack + 1, (key, q)
