@@ -309,3 +309,11 @@ SELECT client_id, client_name, client_name || '_' || CAST(client_id AS VARCHAR)
        COALESCE(regexp_full_match(client_name || '_' || CAST(client_id AS VARCHAR),
                                   '[A-Za-z0-9_]+'), false) AS valid
 FROM (SELECT DISTINCT client_id, client_name FROM source_connections) c"""
+
+REPEATED_DIMENSION_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, client_id, CAST({k} AS VARCHAR) AS key, COUNT(*) AS listings,
+       COUNT(DISTINCT ({', '.join(LANDED[t].fieldNames())})) AS versions
+FROM {t}
+GROUP BY client_id, CAST({k} AS VARCHAR)
+HAVING COUNT(*) > 1"""
+    for t, k in DIMENSION_KEYS.items())

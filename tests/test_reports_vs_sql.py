@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crosschannel.plans import combined, facebook, google, linkedin, reports
+from crosschannel.plans import combined, facebook, google, linkedin, quality, reports, settings
 from tests.support import assert_matches_sql
 
 CASES = [
@@ -46,6 +46,10 @@ CASES = [
     (reports.run_utm_performance, reports.UTM_PERFORMANCE_SQL),
     (reports.run_campaign_efficiency, reports.CAMPAIGN_EFFICIENCY_SQL),
     (reports.run_channel_weekly_trend, reports.CHANNEL_WEEKLY_TREND_SQL),
+    (quality.run_repeated_dimension_keys, quality.REPEATED_DIMENSION_KEYS_SQL),
+    (quality.run_raw_repeat_profile, quality.RAW_REPEAT_PROFILE_SQL),
+    (quality.run_client_table_names, quality.CLIENT_TABLE_NAMES_SQL),
+    (settings.run_normalize_client_sources, settings.NORMALIZE_CLIENT_SOURCES_SQL),
 ]
 
 
