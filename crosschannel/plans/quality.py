@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosschannel.functions.json import json_scalar
+from crosschannel.functions.sqltext import after_sql, json_scalar_sql, valid_json_sql
 from crosschannel.functions.text import CAMPAIGN_GROUP_URN, CAMPAIGN_URN, is_table_name_part, urn_id
 from crosschannel.operators import union_all
 from crosschannel.plans import facebook, google, linkedin
@@ -317,3 +318,57 @@ FROM {t}
 GROUP BY client_id, CAST({k} AS VARCHAR)
 HAVING COUNT(*) > 1"""
     for t, k in DIMENSION_KEYS.items())
+
+_CREATIVE_ID_SQL = json_scalar_sql(valid_json_sql("creative"), "$.id")
+
+UNMATCHED_DIMENSION_KEYS_SQL = f"""
+WITH ad_keys AS (
+    SELECT DISTINCT client_id, id AS ad_id, {_CREATIVE_ID_SQL} AS creative_id FROM fb_ads
+), lcr AS (
+    SELECT DISTINCT client_id, id AS pivotvalue,
+           {after_sql('campaign', CAMPAIGN_URN)} AS campaign_id
+    FROM li_creatives
+), lcp AS (
+    SELECT DISTINCT client_id, CAST(id AS VARCHAR) AS campaign_id,
+           {after_sql('campaignGroup', CAMPAIGN_GROUP_URN)} AS campaign_group_id
+    FROM li_campaigns
+), links AS (
+    SELECT i.client_id, 'fb_ads_insights.ad_id -> fb_ads.id' AS link, i.ad_id AS key,
+           EXISTS (SELECT 1 FROM ad_keys a WHERE a.client_id = i.client_id
+                   AND a.ad_id = i.ad_id) AS found
+    FROM fb_ads_insights i
+    UNION ALL
+    SELECT i.client_id, 'fb_ads.creative -> fb_ad_creatives.id', a.creative_id,
+           EXISTS (SELECT 1 FROM fb_ad_creatives c WHERE c.client_id = i.client_id
+                   AND c.id = a.creative_id)
+    FROM fb_ads_insights i JOIN ad_keys a ON a.client_id = i.client_id AND a.ad_id = i.ad_id
+    UNION ALL
+    SELECT g.client_id, 'gads_ad_group_ad_legacy.ad_group_id -> gads_ad_groups.ad_group_id',
+           CAST(g.ad_group_id AS VARCHAR),
+           EXISTS (SELECT 1 FROM gads_ad_groups d WHERE d.client_id = g.client_id
+                   AND d.ad_group_id = g.ad_group_id)
+    FROM gads_ad_group_ad_legacy g
+    UNION ALL
+    SELECT a.client_id, 'li_ad_creative_analytics.pivotvalue -> li_creatives.id', a.pivotvalue,
+           EXISTS (SELECT 1 FROM lcr c WHERE c.client_id = a.client_id
+                   AND c.pivotvalue = a.pivotvalue)
+    FROM li_ad_creative_analytics a
+    UNION ALL
+    SELECT a.client_id, 'li_creatives.campaign -> li_campaigns.id', c.campaign_id,
+           EXISTS (SELECT 1 FROM lcp p WHERE p.client_id = a.client_id
+                   AND p.campaign_id = c.campaign_id)
+    FROM li_ad_creative_analytics a
+    JOIN lcr c ON c.client_id = a.client_id AND c.pivotvalue = a.pivotvalue
+    UNION ALL
+    SELECT a.client_id, 'li_campaigns.campaignGroup -> li_campaign_groups.id',
+           p.campaign_group_id,
+           EXISTS (SELECT 1 FROM li_campaign_groups g WHERE g.client_id = a.client_id
+                   AND CAST(g.id AS VARCHAR) = p.campaign_group_id)
+    FROM li_ad_creative_analytics a
+    JOIN lcr c ON c.client_id = a.client_id AND c.pivotvalue = a.pivotvalue
+    JOIN lcp p ON p.client_id = a.client_id AND p.campaign_id = c.campaign_id
+)
+SELECT client_id, link, COUNT(*) AS fact_rows, COUNT(*) FILTER (WHERE NOT found) AS unmatched_rows,
+       COUNT(DISTINCT key) FILTER (WHERE NOT found) AS unmatched_keys
+FROM links
+GROUP BY client_id, link"""
