@@ -113,3 +113,29 @@ WITH s AS (
 SELECT client_id, source_name, known, connections,
        bool_and(known) OVER (PARTITION BY client_id) AS buildable
 FROM k"""
+
+UPSERT_CLIENT_SOURCES_SQL = """
+WITH landed AS (
+    SELECT client_id, 'facebook_ads' AS source_type FROM fb_ads_insights
+    UNION SELECT client_id, 'google_ads' FROM gads_ad_group_ad_legacy
+    UNION SELECT client_id, 'google_ads' FROM gads_campaign
+    UNION SELECT client_id, 'linkedin_ads' FROM li_ad_creative_analytics
+), merged AS (
+    SELECT client_id, client_name, company_name,
+           replace(lower(source_type), '-', '_') AS source_type, connection_id, true AS stored
+    FROM source_connections
+    UNION ALL
+    SELECT client_id, NULL, NULL, source_type, NULL, false FROM landed
+), clients AS (
+    SELECT client_id, bool_or(stored) AS client_stored,
+           COALESCE(max(client_name) FILTER (WHERE stored), max(client_name)) AS client_name,
+           COALESCE(max(company_name) FILTER (WHERE stored), max(company_name)) AS company_name
+    FROM merged GROUP BY client_id
+), sources AS (
+    SELECT client_id, source_type, bool_or(stored) AS source_stored,
+           list_sort(list_distinct(list(connection_id))) AS connection_ids
+    FROM merged GROUP BY client_id, source_type
+)
+SELECT s.client_id, c.client_name, c.company_name, s.source_type, s.connection_ids,
+       NOT c.client_stored AS new_client, NOT s.source_stored AS new_source
+FROM sources s JOIN clients c ON c.client_id = s.client_id"""

@@ -51,6 +51,7 @@ CASES = [
     (quality.run_raw_repeat_profile, quality.RAW_REPEAT_PROFILE_SQL),
     (quality.run_client_table_names, quality.CLIENT_TABLE_NAMES_SQL),
     (settings.run_normalize_client_sources, settings.NORMALIZE_CLIENT_SOURCES_SQL),
+    (settings.run_upsert_client_sources, settings.UPSERT_CLIENT_SOURCES_SQL),
 ]
 
 
