@@ -28,7 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from crosschannel.plans import combined, facebook, google, linkedin
 from crosschannel.session import checkpoint_root
 from crosschannel.sources.raw import RawTables, conform
-from crosschannel.sources.schemas import CHANNEL_SCHEMAS, LANDED, REPORT_COLUMNS
+from crosschannel.sources.schemas import (
+    CHANNEL_SCHEMAS, LANDED, REPORT_COLUMNS, without_client,
+)
 
 
 def landed_stream(spark: SparkSession, landed_dir: str, table: str, file_glob: str | None = None,
@@ -109,6 +111,13 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
                                        ad_groups.join(touched, "client_id", "left_semi"))
             (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("client_id").parquet(sink))
+            # A touched client whose report is now empty gets an empty partition, so none of its
+            # withdrawn rows stay behind; these are the few clients of one batch.
+            emptied = touched.join(report.select("client_id").distinct(), "client_id", "left_anti")
+            columns = without_client(CHANNEL_SCHEMAS["google_ads"])
+            for row in emptied.collect():
+                (spark.createDataFrame([], columns).write.mode("overwrite")
+                 .parquet(f"{sink}/client_id={int(row.client_id)}"))
         finally:
             batch.unpersist()
 

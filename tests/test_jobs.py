@@ -220,3 +220,37 @@ def test_superseded_versions_are_listed_not_dropped(spark, raw):
     current = tables.current_version(spark, db, "linkedin_ads")
     assert current is not None
     assert f"{db}.{current}" not in tables.superseded_versions(spark, db, "linkedin_ads")
+
+
+def test_google_stream_empties_a_client_whose_rows_are_all_withdrawn(spark, raw):
+    """Made-up landed files: a fallback campaign day, then an all-zero ad row for that campaign."""
+    import datetime as dt
+    from crosschannel.sources.schemas import LANDED
+    base, ads_dir, camps_dir = scratch(), scratch(), scratch()
+    cid, day, at = 777_000_001, dt.date(2026, 1, 5), dt.datetime(2026, 1, 6, 6, 0)
+    camp = {"segments_date": day, "campaign_name": "Max", "campaign_id": 9,
+            "campaign_final_url_suffix": "utm_source=g", "metrics_cost_micros": 5_000_000,
+            "metrics_impressions": 10, "metrics_interactions": 1, "metrics_clicks": 1,
+            "metrics_conversions": 0.0, "campaign_advertising_channel_type": "PERFORMANCE_MAX",
+            "segments_ad_network_type": "SEARCH", "customer_id": 1, "client_id": cid,
+            "_extracted_at": at}
+    ad = {"segments_date": day, "campaign_name": "Max", "campaign_id": 9, "ad_group_name": "G",
+          "ad_group_id": 90, "metrics_cost_micros": 0, "metrics_impressions": 0,
+          "metrics_interactions": 0, "metrics_clicks": 0, "metrics_conversions": 0.0,
+          "ad_group_ad_ad_id": 900, "segments_ad_network_type": "SEARCH", "customer_id": 1,
+          "client_id": cid, "_extracted_at": at}
+
+    def land(folder, table, row, name):
+        spark.createDataFrame([row], LANDED[table]).coalesce(1).write.parquet(f"{folder}/{name}")
+
+    def run():
+        landed = {"gads_ad_group_ad_legacy": ads_dir, "gads_campaign": camps_dir}
+        streams.google_ads_stream(raw, {t: f"{d}/*" for t, d in landed.items()}, f"{base}/sink",
+                                  f"{base}/ck", f"{base}/landed").awaitTermination()
+        return streams.read_sink(spark, f"{base}/sink", "google_ads").where(
+            F.col("client_id") == cid).count()
+
+    land(camps_dir, "gads_campaign", camp, "c1")
+    assert run() == 1
+    land(ads_dir, "gads_ad_group_ad_legacy", ad, "a1")
+    assert run() == 0
