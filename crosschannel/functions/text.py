@@ -63,4 +63,5 @@ def normalise_source_name(name: str) -> str:
 
 def is_table_name_part(column) -> Column:
     """True when the text holds only ASCII letters, digits and underscores."""
-    return as_col(column).rlike("^[A-Za-z0-9_]+$")
+    # \z, not $: in Java regex $ also matches before a final line break.
+    return as_col(column).rlike(r"^[A-Za-z0-9_]+\z")

@@ -244,3 +244,11 @@ def test_dimension_listed_twice_doubles_its_fact_rows(spark, fb_inputs, linkedin
     doubled = linkedin.linkedin_ads(analytics, li_creatives.unionByName(
         li_creatives.where("id = '700'")), campaigns, groups)
     assert doubled.count() == base.count() + analytics.where("pivotvalue = '700'").count()
+
+
+def test_table_name_parts(spark):
+    from crosschannel.functions.text import is_table_name_part
+    names = ["acme_42", "Acme_42", "a b_1", "a-b_1", "acme_42\n", "ünï_1", ""]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    assert [r[0] for r in df.select(is_table_name_part("n")).collect()] == [
+        True, True, False, False, False, False, False]
