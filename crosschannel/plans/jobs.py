@@ -182,6 +182,17 @@ def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> D
 
     counts: dict[tuple[int, str], int] = {}
     versions: dict[str, str] = {}
+    failed: set[int] = set()
+
+    def publish(client: int, table: str, version: str, cols: list[str]) -> None:
+        """Point one client's table at its slice; a failure marks only that client failed."""
+        if client in failed:
+            return
+        try:
+            publish_client_slice(spark, client_database(client), table, version, client, cols)
+        except Exception:
+            failed.add(client)
+
     for channel in KNOWN_SOURCES:
         clients = sorted(c for c, s in plan.items() if channel in s)
         if not clients:
@@ -191,10 +202,10 @@ def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> D
         _count_clients(spark, versions[channel], channel, clients, counts)
         cols = [f.name for f in without_client(CHANNEL_SCHEMAS[channel]).fields]
         for c in clients:
-            publish_client_slice(spark, client_database(c), channel, versions[channel], c, cols)
+            publish(c, channel, versions[channel], cols)
 
     combining = {c: [s for s in KNOWN_SOURCES if s in srcs] for c, srcs in plan.items()
-                 if len(srcs) >= 2}
+                 if len(srcs) >= 2 and c not in failed}
     if combining:
         frames = []
         for channel, version in versions.items():
@@ -207,9 +218,9 @@ def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> D
         _count_clients(spark, shared, COMBINED, clients, counts)
         cols = [f.name for f in without_client(CHANNEL_SCHEMAS[COMBINED]).fields]
         for c in clients:
-            publish_client_slice(spark, client_database(c), COMBINED, shared, c, cols)
-    rows = [(c, t, n, False) for (c, t), n in sorted(counts.items())]
-    rows += [(c, None, None, True) for c in sorted(unbuildable)]
+            publish(c, COMBINED, shared, cols)
+    rows = [(c, t, n, False) for (c, t), n in sorted(counts.items()) if c not in failed]
+    rows += [(c, None, None, True) for c in sorted(unbuildable | failed)]
     return spark.createDataFrame(rows, CLIENT_BUILT)
 
 
