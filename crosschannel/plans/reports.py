@@ -195,9 +195,13 @@ def spend_reconciliation(raw) -> DataFrame:
     g_ads, g_camps, g_groups = (raw(t) for t in google.TABLES)
     fallback = google.campaigns_without_ads(g_ads, g_camps)
     fallback_ids = fallback.select(
-        "client_id", F.col("campaign_id").cast("bigint").alias("campaign_id")).distinct()
-    g_fallback_raw = g_camps.join(fallback_ids, ["client_id", "campaign_id"], "left_semi")
-    g_excluded = g_camps.join(fallback_ids, ["client_id", "campaign_id"], "left_anti")
+        F.col("client_id").alias("__client"),
+        F.col("campaign_id").cast("bigint").alias("__campaign")).distinct()
+    # NULL-safe: a client without ad rows keeps its NULL-id campaign rows as fallback rows.
+    same = ((g_camps["client_id"] == fallback_ids["__client"])
+            & g_camps["campaign_id"].eqNullSafe(fallback_ids["__campaign"]))
+    g_fallback_raw = g_camps.join(fallback_ids, same, "left_semi")
+    g_excluded = g_camps.join(fallback_ids, same, "left_anti")
     g_joined = google.union_grains(google.ad_group_tags(g_ads, g_groups), fallback)
     g_active = filter_active(g_joined, google.METRICS)
     g_report = distinct_rows(g_active)
@@ -377,3 +381,63 @@ SELECT client_id, channel, week, spend, clicks, rows,
        CASE WHEN week - prev_week = 7 THEN prev_spend END AS previous_spend,
        CASE WHEN week - prev_week = 7 THEN spend - prev_spend END AS spend_change
 FROM l"""
+
+_RECONCILIATION_STAGES_SQL = f"""
+WITH fb AS ({facebook.FACEBOOK_INSIGHTS_WITH_CREATIVES_SQL}),
+g AS ({google.GOOGLE_UNION_GRAINS_SQL}),
+g_fallback AS ({google.GOOGLE_CAMPAIGNS_WITHOUT_ADS_SQL}),
+li AS ({linkedin.LINKEDIN_ADS_SQL}),
+fallback_ids AS (SELECT DISTINCT client_id, CAST(campaign_id AS BIGINT) AS campaign_id
+                 FROM g_fallback),
+g_camp_raw AS (
+    SELECT c.*, EXISTS (SELECT 1 FROM fallback_ids f WHERE f.client_id = c.client_id
+                        AND f.campaign_id IS NOT DISTINCT FROM c.campaign_id) AS is_fallback
+    FROM gads_campaign c
+),
+stages AS (
+    SELECT client_id, 'facebook' AS channel, 'raw' AS stage, COUNT(*) AS rows,
+           SUM(spend) AS spend FROM fb_ads_insights GROUP BY client_id
+    UNION ALL SELECT client_id, 'facebook', 'joined', COUNT(*), SUM(spend) FROM fb GROUP BY ALL
+    UNION ALL SELECT client_id, 'facebook', 'active', COUNT(*), SUM(spend) FROM fb
+        WHERE spend > 0 OR impressions > 0 OR clicks > 0 OR conversions > 0 GROUP BY ALL
+    UNION ALL SELECT client_id, 'facebook', 'report', COUNT(*), SUM(spend) FROM fb
+        WHERE spend > 0 OR impressions > 0 OR clicks > 0 OR conversions > 0 GROUP BY ALL
+    UNION ALL SELECT client_id, 'google', 'raw', COUNT(*),
+           SUM(CAST(metrics_cost_micros AS DOUBLE) / 1000000)
+        FROM (SELECT client_id, metrics_cost_micros FROM gads_ad_group_ad_legacy
+              UNION ALL SELECT client_id, metrics_cost_micros FROM g_camp_raw
+              WHERE is_fallback) r GROUP BY ALL
+    UNION ALL SELECT client_id, 'google', 'excluded', COUNT(*),
+           SUM(CAST(metrics_cost_micros AS DOUBLE) / 1000000)
+        FROM g_camp_raw WHERE NOT is_fallback GROUP BY ALL
+    UNION ALL SELECT client_id, 'google', 'joined', COUNT(*), SUM(spend) FROM g GROUP BY ALL
+    UNION ALL SELECT client_id, 'google', 'active', COUNT(*), SUM(spend) FROM g
+        WHERE spend > 0 OR impressions > 0 OR interactions > 0 OR clicks > 0
+              OR conversions > 0 GROUP BY ALL
+    UNION ALL SELECT client_id, 'google', 'report', COUNT(*), SUM(spend)
+        FROM (SELECT DISTINCT * FROM g WHERE spend > 0 OR impressions > 0 OR interactions > 0
+              OR clicks > 0 OR conversions > 0) d GROUP BY ALL
+    UNION ALL SELECT client_id, 'linkedin', 'raw', COUNT(*), SUM(costinusd)
+        FROM li_ad_creative_analytics GROUP BY client_id
+    UNION ALL SELECT client_id, 'linkedin', 'joined', COUNT(*), SUM(spend) FROM li GROUP BY ALL
+    UNION ALL SELECT client_id, 'linkedin', 'active', COUNT(*), SUM(spend) FROM li GROUP BY ALL
+    UNION ALL SELECT client_id, 'linkedin', 'report', COUNT(*), SUM(spend) FROM li GROUP BY ALL
+),
+wide AS (
+    SELECT client_id, channel,
+           {", ".join(f"max(rows) FILTER (WHERE stage = '{st}') AS {st}_rows, "
+                      f"max(spend) FILTER (WHERE stage = '{st}') AS {st}_spend"
+                      for st in (*RECONCILIATION_STAGES, "excluded"))}
+    FROM stages GROUP BY client_id, channel
+)"""
+
+SPEND_RECONCILIATION_SQL = _RECONCILIATION_STAGES_SQL + f"""
+SELECT client_id, channel,
+       {", ".join(f"CAST(COALESCE({st}_rows, 0) AS BIGINT) AS {st}_rows"
+                  for st in RECONCILIATION_STAGES)},
+       {", ".join(f"{st}_spend" for st in RECONCILIATION_STAGES)},
+       CAST(COALESCE(excluded_spend, 0) AS DOUBLE) AS excluded_spend,
+       round(COALESCE(joined_spend, 0) - COALESCE(raw_spend, 0), 6) AS fanout_spend,
+       round(COALESCE(joined_spend, 0) - COALESCE(active_spend, 0), 6) AS filtered_spend,
+       round(COALESCE(active_spend, 0) - COALESCE(report_spend, 0), 6) AS deduplicated_spend
+FROM wide"""

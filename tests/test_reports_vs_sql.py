@@ -46,6 +46,7 @@ CASES = [
     (reports.run_utm_performance, reports.UTM_PERFORMANCE_SQL),
     (reports.run_campaign_efficiency, reports.CAMPAIGN_EFFICIENCY_SQL),
     (reports.run_channel_weekly_trend, reports.CHANNEL_WEEKLY_TREND_SQL),
+    (reports.run_spend_reconciliation, reports.SPEND_RECONCILIATION_SQL),
     (quality.run_repeated_dimension_keys, quality.REPEATED_DIMENSION_KEYS_SQL),
     (quality.run_unmatched_dimension_keys, quality.UNMATCHED_DIMENSION_KEYS_SQL),
     (quality.run_raw_repeat_profile, quality.RAW_REPEAT_PROFILE_SQL),
