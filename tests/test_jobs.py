@@ -254,3 +254,23 @@ def test_google_stream_empties_a_client_whose_rows_are_all_withdrawn(spark, raw)
     assert run() == 1
     land(ads_dir, "gads_ad_group_ad_legacy", ad, "a1")
     assert run() == 0
+
+
+def test_build_source_rejects_unknown_spellings_before_writing(spark, raw):
+    cid = 999_000_002
+    for name in (" google_ads", "tiktok_ads", "", "bing-ads"):
+        with pytest.raises(jobs.SourceError):
+            jobs.build_source(raw, cid, name)
+    assert not spark.catalog.databaseExists(client_database(cid))
+    row = jobs.build_source(raw, cid, "Google-Ads").collect()
+    assert [(r.table_name, r.row_count) for r in row] == [("google_ads", 0)]
+
+
+def test_combine_needs_two_stored_channels(spark, raw):
+    cid = 999_000_003
+    jobs.build_channel(raw, cid, "linkedin_ads")
+    with pytest.raises(jobs.SourceError):
+        jobs.combine_channels(spark, cid)
+    assert not spark.catalog.tableExists(f"{client_database(cid)}.all_channels_combined")
+    jobs.build_channel(raw, cid, "facebook_ads")
+    assert jobs.combine_channels(spark, cid).count() == 0
