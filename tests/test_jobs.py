@@ -274,3 +274,23 @@ def test_combine_needs_two_stored_channels(spark, raw):
     assert not spark.catalog.tableExists(f"{client_database(cid)}.all_channels_combined")
     jobs.build_channel(raw, cid, "facebook_ads")
     assert jobs.combine_channels(spark, cid).count() == 0
+
+
+def test_raw_schema_check_names_missing_mistyped_and_extra_columns(spark, sf0001):
+    import shutil
+    from crosschannel.plans import quality
+    from crosschannel.sources.schemas import RAW_TABLES
+    folder = scratch()
+    for t in RAW_TABLES:
+        if t != "li_campaigns":
+            shutil.copy(f"{sf0001}/{t}.parquet", f"{folder}/{t}.parquet")
+    (spark.read.parquet(f"{sf0001}/li_campaigns.parquet").drop("campaignGroup")
+     .withColumn("id", F.col("id").cast("string")).withColumnRenamed("name", "NAME")
+     .write.parquet(f"{folder}/li_campaigns.parquet"))
+    rows = {(r.column_name, r.problem, r.declared_type, r.found_type)
+            for r in quality.raw_schema_check(spark, RawTables(spark, folder)).collect()
+            if r.table_name == "li_campaigns"}
+    assert ("campaignGroup", "missing", "string", None) in rows
+    assert ("id", "type", "bigint", "string") in rows
+    assert not any(c.lower() == "name" for c, *_ in rows)
+    assert ("status", "extra", None, "string") in rows
