@@ -294,3 +294,18 @@ def test_raw_schema_check_names_missing_mistyped_and_extra_columns(spark, sf0001
     assert ("id", "type", "bigint", "string") in rows
     assert not any(c.lower() == "name" for c, *_ in rows)
     assert ("status", "extra", None, "string") in rows
+
+
+def test_ingest_backlog_in_several_batches_lands_each_row_once(spark, sf0001):
+    folder, parts = _split_landing(spark, sf0001, "fb_ads_insights", 3)
+    landed, base = scratch(), scratch()
+    for i, part in enumerate(parts):
+        name = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
+        os.link(os.path.join(part, name), os.path.join(landed, f"f{i}.parquet"))
+    ingest.ingest_stream(spark, "fb_ads_insights", landed, f"{base}/lake", f"{base}/quarantine",
+                         f"{base}/ck", max_files_per_trigger=1).awaitTermination()
+    batches = [d for d in os.listdir(f"{base}/lake") if d.startswith("batch_id=")]
+    assert len(batches) == 3
+    lake = ingest.read_lake(spark, "fb_ads_insights", f"{base}/lake")
+    assert_same_bag(spark_rows(lake), spark_rows(spark.read.parquet(
+        f"{sf0001}/fb_ads_insights.parquet")), "backlog")
