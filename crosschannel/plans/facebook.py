@@ -291,3 +291,24 @@ SELECT client_id, creative_id, creative_name, SUM(spend) AS spend,
        COUNT(DISTINCT date_start) AS days
 FROM ({FACEBOOK_ADS_SQL}) r
 GROUP BY client_id, creative_id, creative_name"""
+
+FACEBOOK_CONVERSION_CHECK_SQL = f"""
+WITH rows AS (
+    SELECT row_number() OVER () AS row_id, client_id, date_start, ad_id, _extracted_at,
+           conversions AS conversions_json, {valid_json_sql('conversions')} AS conv_json
+    FROM fb_ads_insights
+), elements AS (
+    SELECT row_id, generate_subscripts(els, 1) AS position, unnest(els) AS element
+    FROM (SELECT row_id, json_extract(conv_json, '$[*]') AS els FROM rows
+          WHERE json_type(conv_json) = 'ARRAY') e
+), bad AS (
+    SELECT row_id, list(value ORDER BY position) AS bad_values
+    FROM (SELECT row_id, position, {json_scalar_sql('element', '$.value')} AS value
+          FROM elements) v
+    WHERE value IS NOT NULL
+      AND NOT (regexp_full_match(value, '\\s*[+-]?[0-9]+\\s*')
+               AND TRY_CAST(trim(value) AS BIGINT) IS NOT NULL)
+    GROUP BY row_id
+)
+SELECT r.client_id, r.date_start, r.ad_id, r._extracted_at, r.conversions_json, b.bad_values
+FROM rows r JOIN bad b ON b.row_id = r.row_id"""

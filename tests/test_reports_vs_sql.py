@@ -20,6 +20,7 @@ CASES = [
     (facebook.run_facebook_conversion_values, facebook.FACEBOOK_CONVERSION_VALUES_SQL),
     (facebook.run_facebook_conversion_totals, facebook.FACEBOOK_CONVERSION_TOTALS_SQL),
     (facebook.run_facebook_active_insights, facebook.FACEBOOK_ACTIVE_INSIGHTS_SQL),
+    (facebook.run_facebook_conversion_check, facebook.FACEBOOK_CONVERSION_CHECK_SQL),
     (facebook.run_facebook_insights_with_creatives, facebook.FACEBOOK_INSIGHTS_WITH_CREATIVES_SQL),
     (facebook.run_facebook_ads, facebook.FACEBOOK_ADS_SQL),
     (facebook.run_facebook_creative_performance, facebook.FACEBOOK_CREATIVE_PERFORMANCE_SQL),
