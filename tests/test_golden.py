@@ -252,3 +252,17 @@ def test_table_name_parts(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert [r[0] for r in df.select(is_table_name_part("n")).collect()] == [
         True, True, False, False, False, False, False]
+
+
+def test_conversion_check_lists_bad_values_in_order(spark):
+    # Made-up insight rows for the test.
+    rows = [("a", '[{"value":"1.5"},{"value":"2"},{"value":"abc"}]'),
+            ("b", '[{"value":" 12 "},{"value":3}]'),
+            ("c", '[{"value":"9223372036854775808"}]'),
+            ("d", '{"value":"x"}'), ("e", '[{"value":{"n":"1.5"}}]'), ("f", None)]
+    df = spark.createDataFrame(
+        [(1, D("2024-01-01"), ad, dt.datetime(2024, 1, 2), c) for ad, c in rows],
+        "client_id bigint, date_start date, ad_id string, _extracted_at timestamp, "
+        "conversions string")
+    got = {r.ad_id: r.bad_values for r in facebook.conversion_check(df).collect()}
+    assert got == {"a": ["1.5", "abc"], "c": ["9223372036854775808"]}
