@@ -6,7 +6,8 @@ at most as many as the shingles that only one of them has. Similar documents can
 words, hence every document need only offer some more words than that as join keys, those with
 the most bits first, as they are the rarest. How many words a sketch has depends on a band of
 sizes, in which a document meets all that are close enough in size. Documents that share a key are
-compared shingle by shingle.
+compared by a short sketch first, whose differing bits are again at most as many as the shingles
+that only one has, and shingle by shingle if that leaves them in question.
 
 Documents with the same shingles are compared once. In a group that shares a key, a few members are
 compared with all others; once a group is connected it needs no further comparison, and else more
@@ -31,6 +32,12 @@ _FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                      0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 #: Upper end of a size band over its lower end.
 BAND = 1.5
+#: Bits of the short sketch that every document has besides.
+SHORT_BITS = 1024
+#: Keys of one document in COUNTED count towards the common ones; a key is common from COMMON on.
+#: This only decides which keys are offered first, not what is found.
+COUNTED, COMMON = 8, 6
+_MARKS = 1 << 23
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -63,19 +70,22 @@ def _bands(size: int, percent: int) -> list[tuple[int, int]]:
     return out
 
 
-def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two sets with a Jaccard similarity of `percent` or more share one.
+def _segments(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """For each band of a set: its number, the words of a sketch, and how many keys are offered.
 
-    If the sets differ in d shingles, their sketches differ in d words at most; so of their words
-    in one common order, the first d + 1 of either hold one that is the same in both.
+    If two similar sets differ in d shingles, their sketches differ in d words at most; so of their
+    words in one common order, the first d + 1 of either hold one that is the same in both.
     """
-    size = len(shingles)
-    if not size:
-        return np.zeros(0, np.uint64)
     most = size * (100 - percent) // percent
-    keys = []
-    for band, end in _bands(size, percent):
-        parts = int(np.ceil(BAND * end * (100 - percent) / percent)) + 4
+    return [(band, int(np.ceil(BAND * end * (100 - percent) / percent)) + 4, most + 1)
+            for band, end in _bands(size, percent)] if size else []
+
+
+def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """A key for each word of the set's sketch in each of its bands; those of more bits, which are
+    rarer, come first in a band."""
+    keys = [np.zeros(0, np.uint64)]
+    for band, parts, _ in _segments(len(shingles), percent):
         place = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         heads = np.flatnonzero(np.diff(place, prepend=np.uint64(parts)))
         sketch = np.zeros(parts, np.uint64)
@@ -83,26 +93,67 @@ def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             np.uint64(1) << (shingles & np.uint64(63)), heads)
         key = mix(sketch + mix((np.uint64(band) << np.uint64(32)) + np.arange(parts, dtype=np.uint64)))
         order = ((np.uint64(64) - np.bitwise_count(sketch)) << np.uint64(57)) | (key >> np.uint64(7))
-        keys.append(key[np.argsort(order)[:most + 1]])
+        keys.append(key[np.argsort(order)])
     return np.concatenate(keys)
 
 
+def _offered(signed: DataFrame, percent: int) -> DataFrame:
+    """The keys (key, low) by which the sets are joined, common ones last in the order.
+
+    Which keys are common is told by marks of a fixed number, the same for every task.
+    """
+    counted = signed.where(F.pmod(F.xxhash64("low"), F.lit(COUNTED)) == 0).select(
+        F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    spot = F.pmod("key", F.lit(_MARKS))
+    rows = counted.where(F.col("n") >= COMMON).groupBy(F.floor(spot / 64).alias("row")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(key, 64) as int))")).alias("bits")).collect()
+    marks = np.zeros(_MARKS // 64, np.int64)
+    marks[[r.row for r in rows]] = [r.bits for r in rows]
+    shared = signed.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            keys = rows.column("keys").flatten().to_numpy().view(np.uint64)
+            spots = keys % np.uint64(_MARKS)
+            common = (shared.value[spots >> np.uint64(6)] >> (spots & np.uint64(63))) & np.uint64(1)
+            owners, chosen, at = [], [], 0
+            for row, size in enumerate(rows.column("n_shingles").to_pylist()):
+                for _, parts, offers in _segments(size, percent):
+                    order = np.argsort(common[at:at + parts], kind="stable")[:offers]
+                    chosen.append(at + order)
+                    owners.append(np.full(len(order), row))
+                    at += parts
+            if chosen:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[np.concatenate(chosen)].view(np.int64)),
+                     rows.column("low").take(pa.array(np.concatenate(owners)))], ["key", "low"])
+
+    return signed.select("n_shingles", "low", "keys").mapInArrow(offer, "key long, low long")
+
+
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
-            sizes, low, high, keys = [], [], [], []
+            sizes, low, high, keys, short = [], [], [], [], []
             for shingles in shingle_sets(data, offsets, width):
                 sizes.append(len(shingles))
                 low.append(np.add.reduce(mix(shingles), dtype=np.uint64))
                 high.append(np.add.reduce(mix(shingles ^ _FACTORS[0]), dtype=np.uint64))
-                keys.append(join_keys(shingles, percent))
+                keys.append(sketch_keys(shingles, percent))
+                flips = np.bincount((shingles % np.uint64(SHORT_BITS)).astype(int),
+                                    minlength=SHORT_BITS)
+                short.append(np.packbits(flips % 2 == 1).view(np.int64))
             cuts = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 rows.column("id"), pa.array(sizes, pa.int64()),
                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (low, high)),
-                pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(keys).view(np.int64)))],
-                ["id", "n_shingles", "low", "high", "keys"])
-    return docs.mapInArrow(sign, "id long, n_shingles long, low long, high long, keys array<bigint>")
+                pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(keys).view(np.int64))),
+                pa.ListArray.from_arrays(
+                    pa.array(np.arange(len(short) + 1) * (SHORT_BITS // 64), pa.int32()),
+                    pa.array(np.concatenate(short)))],
+                ["id", "n_shingles", "low", "high", "keys", "sketch"])
+    return docs.mapInArrow(sign, "id long, n_shingles long, low long, high long, "
+                           "keys array<bigint>, sketch array<bigint>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -115,41 +166,63 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(hashes, "id long, shingles array<bigint>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
+             percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(first, "a").join(second, "b").where(
-        (100 + percent) * shared >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    def of(table: DataFrame, name: str, *columns: str) -> DataFrame:
+        return table.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, bits: total + bits)
+    open_pairs = durable(pairs.join(of(classes, "a", "sketch", "n_shingles"), "a").join(
+        of(classes, "b", "sketch", "n_shingles"), "b").where(
+        (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
+    ).select("a", "b"))
+    ids = open_pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = with_mark(texts, marks_of(ids), "id").where("maybe").select("id", "text")
+    # Both joins find the sets where they lie.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = durable(_sets(wanted, width).repartition(parts, "id"))
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return open_pairs.join(of(sets, "a", "shingles"), "a").join(of(sets, "b", "shingles"), "b").where(
+        (100 + percent) * shared >= percent * (F.size("shingles_a") + F.size("shingles_b"))
+    ).select("a", "b")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links that connect all members (key, id, n_shingles) of similar sets that share a key."""
+def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
+           percent: int) -> DataFrame | None:
+    """Links that connect all members (key, id, n_shingles, weight) of similar sets that share a key.
+
+    Members of a high weight take their turn first: they resemble many others.
+    """
     links = roots = None
     takers = 2
     while True:
         placed = members.withColumn("root", F.col("id")) if roots is None else members.join(
             roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
             "root", F.coalesce("root", "id"))
-        split = placed.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where(
-            "x != y").select(F.col("key").alias("split_key"))
-        live = durable(placed.join(split, F.col("key") == F.col("split_key"), "left_semi"))
+        split = placed.groupBy("key").agg(
+            F.min("root").alias("x"), F.max("root").alias("y"),
+            F.max_by("root", F.struct("weight", "id")).alias("main_root")).where("x != y").select(
+            F.col("key").alias("split_key"), "main_root")
+        live = durable(placed.join(split, F.col("key") == F.col("split_key")).drop("split_key"))
         if live.isEmpty():
             return links
         bucket = F.pmod(F.xxhash64("id", F.lit(takers)), F.lit(takers)).alias("bucket")
-        turn = durable(live.groupBy("key", bucket).agg(
-            F.min_by(F.struct("id", "n_shingles", "root"), "id").alias("taker")).select(
+        # Members of a group's main component need no turn once the others have had theirs.
+        waiting = live if roots is None else live.where("root != main_root")
+        turn = durable(waiting.groupBy("key", bucket).agg(
+            F.max_by(F.struct("id", "n_shingles", "root"), F.struct("weight", "id")).alias("taker")).select(
             F.col("key").alias("taker_key"), "taker"))
         near = (100 * F.least("n_shingles", "taker.n_shingles")
                 >= percent * F.greatest("n_shingles", "taker.n_shingles"))
         pairs = live.join(turn, F.col("key") == F.col("taker_key")).where(
             (F.col("root") != F.col("taker.root")) & near).select(
             F.least("id", "taker.id").alias("a"), F.greatest("id", "taker.id").alias("b")).distinct()
-        found = _similar(pairs, sets, percent)
+        found = _similar(pairs, classes, texts, width, percent)
         links = durable(found if links is None else links.union(found))
         roots = components(links)
-        members = live.drop("root").join(
+        members = live.drop("root", "main_root").join(
             turn, (F.col("key") == F.col("taker_key")) & (F.col("id") == F.col("taker.id")), "left_anti")
         # A member that has been compared with its whole group leaves it; its component stays known.
         takers *= 8
@@ -168,20 +241,25 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = durable(_signatures(texts, width, percent))
     classes = durable(signed.where("n_shingles > 0").groupBy("low", "high").agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("n")))
-    offered = signed.select(F.explode("keys").alias("key"), "low")
+        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"),
+        F.first("sketch").alias("sketch")))
+    offered = durable(_offered(signed, percent))
     shared = offered.groupBy("key").agg(F.min("low").alias("x"), F.max("low").alias("y")).where(
         "x != y").select(F.col("key").alias("shared_key"))
     members = offered.join(shared, F.col("key") == F.col("shared_key"), "left_semi").distinct()
     members = durable(members.join(classes.select("low", "first_id", "n"), "low").select(
         "key", F.col("first_id").alias("id"), F.col("n").alias("n_shingles")))
     # Keys shared by the very same documents bring the same pairs: one of them is enough.
-    same = members.groupBy("key").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")).groupBy(
-        "n", "ids").agg(F.min("key").alias("kept_key"))
-    members = durable(members.join(same, F.col("key") == F.col("kept_key"), "left_semi"))
-    wanted = with_mark(texts, marks_of(members.select("id")), "id").where("maybe").select("id", "text")
-    links = _links(members, durable(_sets(wanted, width)), percent)
+    groups = durable(members.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")))
+    same = groups.groupBy("n", "ids").agg(F.min("key").alias("kept_key"))
+    # A document weighs as much as all groups that it is in.
+    weights = members.join(groups.select("key", "n"), "key").groupBy("id").agg(
+        F.sum("n").alias("weight"))
+    members = durable(members.join(same, F.col("key") == F.col("kept_key"), "left_semi").join(
+        weights, "id"))
+    links = _links(members, classes.select(F.col("first_id").alias("id"), F.col("n").alias("n_shingles"),
+                                           "sketch"), texts, width, percent)
     known = signed.select("id", "n_shingles", F.struct("low", "high").alias("set")).join(
         classes.select(F.struct("low", "high").alias("set"), "first_id"), "set", "left")
     if links is None:
