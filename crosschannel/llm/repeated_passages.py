@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosschannel.llm.batches import durable, text_slices
@@ -26,8 +26,10 @@ from crosschannel.llm.marks import marks_of, with_mark
 #: Bytes whose hash chooses the anchor.
 ANCHOR = 24
 _OTHER_BASE = 0xC2B2AE3D27D4EB4F
-_ROWS = "key long, check long, id long, start long, n int, known boolean"
-_NAMES = ["key", "check", "id", "start", "n", "known"]
+#: Rows compared across tasks, packed as most of a run's shuffle are they. detail: half of the
+#: check, then the start; tail: ten bits each of the context's hashes on the left and the right,
+#: eleven of the number of strings, and whether the row is known to be repeated.
+_ROWS = "key long, detail long, id long, tail int"
 
 
 def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,11 +44,12 @@ def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 def blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings of `length` bytes with the same anchor, within one text each.
 
-    Returns the anchors' hashes, the blocks' hashes, the first string's start and the strings'
-    number.
+    Returns the anchors' hashes, the blocks' hashes, the first string's start, the strings'
+    number, and ten bits each of a hash of the bytes before and after the anchor: each string
+    holds all those before, or all those after.
     """
     if len(data) < length:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 4
     hasher = SpanHasher(data)
     rolling = hasher.rolling(ANCHOR)
     placed = (rolling & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(rolling), dtype=np.uint64)
@@ -57,12 +60,16 @@ def blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
         inside[max(0, end - length + 1):end] = False
     starts = np.flatnonzero(inside[:len(anchors)])
     if not len(starts):
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 4
     heads = np.flatnonzero((np.diff(anchors[starts], prepend=-1) != 0)
                            | (np.diff(starts, prepend=-2) != 1))
     counts = np.diff(heads, append=len(starts))
     first = starts[heads]
-    return rolling[anchors[first]], hasher.spans(first, first + counts - 1 + length), first, counts
+    anchor, context = anchors[first], (length - ANCHOR + 1) // 2
+    before = hasher.spans(np.maximum(anchor - context, 0), anchor)
+    after = hasher.spans(anchor + ANCHOR, np.minimum(anchor + ANCHOR + context, len(data)))
+    return (rolling[anchor], hasher.spans(first, first + counts - 1 + length), first, counts,
+            (before >> np.uint64(54)).astype(np.int64), (after >> np.uint64(54)).astype(np.int64))
 
 
 class SortedLevels:
@@ -110,27 +117,40 @@ class SortedLevels:
 
 
 def _rows(levels: SortedLevels, key: np.ndarray, check: np.ndarray, ids: np.ndarray,
-          starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+          starts: np.ndarray, counts: np.ndarray, before: np.ndarray | int = 0,
+          after: np.ndarray | int = 0) -> pa.RecordBatch:
     """Rows for the comparison across tasks. Those known to be repeated need none and get a key of
     their own, which spreads them; so a task sends few rows of the same key."""
     known = levels.seen_earlier(key, check, ids, starts)
     key = np.where(known, mix(ids.astype(np.uint64) ^ mix(starts.astype(np.uint64))), key)
+    detail = (check & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
+    tail = (before << 22 | after << 12 | counts << 1 | known).astype(np.uint32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), pa.array(check.view(np.int64)), pa.array(ids),
-         pa.array(starts), pa.array(counts.astype(np.int32)), pa.array(known)], _NAMES)
+        [pa.array(key.view(np.int64)), pa.array(detail.view(np.int64)), pa.array(ids),
+         pa.array(tail.view(np.int32))], ["key", "detail", "id", "tail"])
 
 
 def _compared(rows: DataFrame) -> DataFrame:
-    """The rows that are repeated (an equal key and check lie earlier) or partial (only the key is
-    the same as another's)."""
-    place = F.struct("id", "start")
-    by_key = Window.partitionBy("key")
+    """The rows that are repeated (an equal key and check lie earlier) or partial (the key and the
+    context on one side are the same as another's)."""
+    rows = rows.repartition("key").select(
+        "key", "id", F.expr("shiftright(detail, 32)").alias("check"),
+        F.expr("detail & 4294967295").alias("start"), F.expr("(tail >>> 1) & 2047").alias("n"),
+        F.expr("tail >>> 22").alias("before"), F.expr("(tail >>> 12) & 1023").alias("after"),
+        (F.expr("tail & 1") == 1).alias("known"))
+    place, other = F.struct("id", "start"), F.when(~F.col("known"), F.col("check"))
+
+    def differ(*keys: str) -> Column:
+        same = Window.partitionBy(*keys)
+        return F.coalesce(F.min(other).over(same) != F.max(other).over(same), F.lit(False))
+
     first = F.min(F.when(~F.col("known"), place)).over(Window.partitionBy("key", "check"))
-    other = F.when(~F.col("known"), F.col("check"))
-    return rows.select(
-        "id", "start", "n", (F.col("known") | (first < place)).alias("repeated"),
-        (F.min(other).over(by_key) != F.max(other).over(by_key)).alias("partial")
-    ).where("repeated or partial")
+    judged = rows.withColumns({
+        "repeated": F.col("known") | (first < place), "partial": differ("key")})
+    # Few rows are left now: only here the contexts are looked at.
+    near = judged.where("repeated or partial").withColumn(
+        "partial", differ("key", "before") | differ("key", "after"))
+    return near.where("repeated or partial").select("id", "start", "n", "repeated", "partial")
 
 
 def without_repeats(docs: DataFrame, *, length: int = 100, id_column: str = "doc_id",
@@ -139,7 +159,7 @@ def without_repeats(docs: DataFrame, *, length: int = 100, id_column: str = "doc
 
     Removed is every byte within a string of `length` bytes that also starts earlier: in a document
     with a smaller id, or further ahead in the same one. Texts are UTF-8, and NULL is empty; what is
-    kept may start or end within a character. Ids are whole numbers and name one text: rows that
+    kept may start or end within a character. `length` is 2000 at most. Ids are whole numbers and name one text: rows that
     repeat an id and its text get the same result. Other columns are ignored; an empty table gives
     an empty result.
     """
@@ -148,10 +168,11 @@ def without_repeats(docs: DataFrame, *, length: int = 100, id_column: str = "doc
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = SortedLevels()
         for rows, data, offsets in text_slices(batches, "text"):
-            key, check, first, counts = blocks(data, offsets, length)
+            key, check, first, counts, before, after = blocks(data, offsets, length)
             owner = np.searchsorted(offsets, first, side="right") - 1
             ids = rows.column("id").to_numpy(zero_copy_only=False)
-            yield _rows(levels, key, check, ids[owner], first - offsets[owner], counts)
+            yield _rows(levels, key, check, ids[owner], first - offsets[owner], counts,
+                        before, after)
 
     found = durable(_compared(texts.mapInArrow(find, _ROWS)))
 
@@ -170,7 +191,7 @@ def without_repeats(docs: DataFrame, *, length: int = 100, id_column: str = "doc
             ids = rows.column("id").to_numpy(zero_copy_only=False)
             yield _rows(levels, SpanHasher(data).spans(at, at + length),
                         SpanHasher(data, _OTHER_BASE).spans(at, at + length), ids[owner], starts,
-                        np.ones(len(at)))
+                        np.ones(len(at), np.int64))
 
     partial = found.where("partial and not repeated").groupBy("id").agg(
         F.collect_list(F.struct("start", "n")).alias("blocks"))
@@ -205,6 +226,12 @@ def without_repeats(docs: DataFrame, *, length: int = 100, id_column: str = "doc
                     (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()), strict=True))],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return texts.join(removed, "id", "left").select("id", "text", "blocks").mapInArrow(
-        cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
-    ).withColumnRenamed("id", id_column)
+    # Only texts that lose something are shuffled.
+    removed = durable(removed)
+    marked = with_mark(texts, marks_of(removed.select("id")), "id")
+    touched = marked.where("maybe").select("id", "text").join(removed, "id", "left")
+    whole = marked.where("not maybe").select("id", "text", F.lit(None).cast(
+        removed.schema["blocks"].dataType).alias("blocks"))
+    result = "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
+    return touched.select("id", "text", "blocks").mapInArrow(cut, result).union(
+        whole.mapInArrow(cut, result)).withColumnRenamed("id", id_column)
