@@ -35,16 +35,19 @@ def build_session(master: str | None = None, app_name: str = "crosschannel",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for stream checkpoints and staged data.
+    """The shared folder for staged data of a single run.
+
+    A stream that is to be restarted needs a lasting path of its own instead: Spark's own
+    checkpoint folder is a new one for every application.
 
     It is the cluster's ``spark.checkpoint.dir`` when set, else a folder under the session's
     warehouse, which is shared storage on a cluster as well.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if conf:
         return conf.rstrip("/")
+    d = spark.sparkContext.getCheckpointDir()
+    if d:
+        return d.rstrip("/")
     wh = spark.conf.get("spark.sql.warehouse.dir")
     return wh.rstrip("/") + "/_checkpoints"

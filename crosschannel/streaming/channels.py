@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosschannel.plans import combined, facebook, google, linkedin
 from crosschannel.session import checkpoint_root
+from crosschannel.sources.paths import check_restart, landing
 from crosschannel.sources.raw import RawTables, conform
 from crosschannel.sources.schemas import (
     CHANNEL_SCHEMAS, LANDED, REPORT_COLUMNS, without_client,
@@ -46,6 +47,7 @@ def landed_stream(spark: SparkSession, landed_dir: str, table: str, file_glob: s
 
 
 def _append(report: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    check_restart(report.sparkSession, checkpoint, sink)
     writer = (report.writeStream.format("parquet").outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -91,6 +93,7 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
     ``gads_campaign``; ``landed_rows`` is the folder keeping every landed row, by batch.
     """
     spark = raw.spark
+    check_restart(spark, checkpoint, sink, landed_rows)
     globs = file_globs or {}
     streams = [landed_stream(spark, landed_dirs[t], t, globs.get(t), max_files_per_trigger)
                .withColumn("__table", F.lit(t)) for t in _GOOGLE_FACTS]
@@ -162,7 +165,7 @@ def all_channels_view(spark: SparkSession, sinks: dict[str, str]) -> DataFrame:
     return combined.all_channels_combined({c: read_sink(spark, p, c) for c, p in sinks.items()})
 
 
-# Folder-level entry points. Each treats the table file under ``raw_dir`` as the landed files,
+# Folder-level entry points. Each treats the table under ``raw_dir`` as the landed files,
 # runs the stream until everything landed is processed, and returns the sink. Sinks and
 # checkpoints go to a new folder under the session's shared checkpoint folder.
 
@@ -173,25 +176,28 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def _facebook(spark: SparkSession, raw_dir: str) -> str:
     base = _run_folder(spark, "facebook_ads")
     raw = RawTables(spark, raw_dir)
-    facebook_ads_stream(raw, raw_dir, f"{base}/sink", f"{base}/checkpoint",
-                        file_glob="fb_ads_insights.parquet").awaitTermination()
+    folder, pattern = landing(spark, raw_dir, "fb_ads_insights")
+    facebook_ads_stream(raw, folder, f"{base}/sink", f"{base}/checkpoint",
+                        file_glob=pattern).awaitTermination()
     return f"{base}/sink"
 
 
 def _linkedin(spark: SparkSession, raw_dir: str) -> str:
     base = _run_folder(spark, "linkedin_ads")
     raw = RawTables(spark, raw_dir)
-    linkedin_ads_stream(raw, raw_dir, f"{base}/sink", f"{base}/checkpoint",
-                        file_glob="li_ad_creative_analytics.parquet").awaitTermination()
+    folder, pattern = landing(spark, raw_dir, "li_ad_creative_analytics")
+    linkedin_ads_stream(raw, folder, f"{base}/sink", f"{base}/checkpoint",
+                        file_glob=pattern).awaitTermination()
     return f"{base}/sink"
 
 
 def _google(spark: SparkSession, raw_dir: str) -> str:
     base = _run_folder(spark, "google_ads")
     raw = RawTables(spark, raw_dir)
-    google_ads_stream(raw, {t: raw_dir for t in _GOOGLE_FACTS}, f"{base}/sink",
+    places = {t: landing(spark, raw_dir, t) for t in _GOOGLE_FACTS}
+    google_ads_stream(raw, {t: folder for t, (folder, _) in places.items()}, f"{base}/sink",
                       f"{base}/checkpoint", f"{base}/landed",
-                      file_globs={t: f"{t}.parquet" for t in _GOOGLE_FACTS}).awaitTermination()
+                      file_globs={t: name for t, (_, name) in places.items()}).awaitTermination()
     return f"{base}/sink"
 
 
