@@ -24,10 +24,6 @@ def pad_columns(df: DataFrame, constants: Mapping[str, object]) -> DataFrame:
     return df.withColumns({k: F.lit(v) for k, v in constants.items()})
 
 
-def select_except(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return df.drop(*columns)
-
-
 def filter_active(df: DataFrame, metrics: Iterable[str]) -> DataFrame:
     """Rows where any of ``metrics`` is above zero; zero, negative and NULL metrics are inactive."""
     return df.where(any_positive(list(metrics)))

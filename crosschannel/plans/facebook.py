@@ -19,7 +19,6 @@ from crosschannel.functions.metrics import month_start
 from crosschannel.functions.sqltext import json_scalar_sql, utm_sql, valid_json_sql
 from crosschannel.functions.text import utm_columns
 from crosschannel.operators import filter_active, left_join_within_client
-from crosschannel.operators.partitioning import spread_narrow_input
 from crosschannel.sources.raw import RawTables
 from crosschannel.sources.schemas import REPORT_COLUMNS as RAW_COLUMNS
 
@@ -47,7 +46,7 @@ def creative_utm(creatives: DataFrame) -> DataFrame:
 
 def conversion_elements(insights: DataFrame) -> DataFrame:
     """One row per element of each insight row's ``conversions`` array, with its position."""
-    exploded = spread_narrow_input(insights).select(
+    exploded = insights.select(
         "client_id", "date_start", "ad_id",
         F.posexplode(json_array("conversions")).alias("position", "element"))
     return exploded.select("client_id", "date_start", "ad_id", "position",
@@ -64,7 +63,7 @@ def conversion_values(insights: DataFrame) -> DataFrame:
 
 def conversion_totals(insights: DataFrame) -> DataFrame:
     """Each insight row's conversion total; 0 when it has no usable value."""
-    return spread_narrow_input(insights).select(
+    return insights.select(
         "client_id", "date_start", "ad_id", F.col("conversions").alias("conversions_json"),
         value_total("conversions").alias("conversions"))
 
@@ -76,7 +75,7 @@ def conversion_check(insights: DataFrame) -> DataFrame:
     """
     values = F.transform(json_array("conversions"), lambda x: scalar_text(x, "$.value"))
     bad = F.filter(values, lambda v: v.isNotNull() & ~is_long_text(v))
-    spread = spread_narrow_input(insights)
+    spread = insights
     return (spread.select("client_id", "date_start", "ad_id", "_extracted_at",
                           F.col("conversions").alias("conversions_json"), bad.alias("bad_values"))
             .where(F.size("bad_values") > 0))
@@ -84,7 +83,7 @@ def conversion_check(insights: DataFrame) -> DataFrame:
 
 def with_conversion_totals(insights: DataFrame) -> DataFrame:
     """Insight columns with ``conversions`` replaced by the row's conversion total."""
-    return spread_narrow_input(insights).select(*INSIGHT_COLUMNS,
+    return insights.select(*INSIGHT_COLUMNS,
                                                 value_total("conversions").alias("conversions"))
 
 

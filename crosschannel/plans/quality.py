@@ -54,77 +54,39 @@ def raw_schema_check(spark: SparkSession, raw: RawTables) -> DataFrame:
 
 # --- orphan keys ---------------------------------------------------------------------------
 
-def _flag(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Distinct key rows of ``df`` with a constant true column ``name``, for presence joins."""
-    return df.select(*keys).distinct().withColumn(name, F.lit(True))
-
-
-def _orphan_counts(facts: DataFrame, link: str, key: str, eligible, found: str) -> DataFrame:
-    """Per client: fact rows the link applies to, those whose key found nothing, and their keys."""
-    orphan = eligible & F.col(found).isNull()
-    return (facts.groupBy("client_id")
-            .agg(F.count(F.when(eligible, True)).alias("fact_rows"),
-                 F.count(F.when(orphan, True)).alias("unmatched_rows"),
-                 F.countDistinct(F.when(orphan, F.col(key))).alias("unmatched_keys"))
-            .select("client_id", F.lit(link).alias("link"), "fact_rows", "unmatched_rows",
-                    "unmatched_keys"))
+def _orphans(link: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per client: the rows of the first table (client_id, key) and those without a match in the
+    second; a NULL key has none."""
+    found = keys.toDF("client_id", "key").distinct().withColumn("found", F.lit(True))
+    return (rows.toDF("client_id", "key").join(found, ["client_id", "key"], "left")
+            .groupBy("client_id")
+            .agg(F.count("*").alias("rows"), F.count(F.when(F.col("found").isNull(), 1)).alias("unmatched"))
+            .select("client_id", F.lit(link).alias("link"), "rows", "unmatched"))
 
 
 def unmatched_dimension_keys(raw: RawTables) -> DataFrame:
-    """Per client and link, the fact rows whose key finds no dimension row.
+    """Per client and link, the referring rows and those whose key finds no dimension row.
 
-    Each link is counted over the fact rows that reach it: a creative link only over insight rows
-    whose ad was found (once per distinct creative id the ad names), a campaign link only over
-    analytics rows whose creative was found, and so on. A NULL key counts as unmatched. Dimension
-    keys are de-duplicated first, so an exact repeat of a dimension row does not inflate counts.
+    Each link is counted over the table that holds its key: insights name ads, ads name creatives,
+    analytics rows name creatives, those name campaigns and those groups.
     """
-    ins = raw("fb_ads_insights", ["client_id", "ad_id"])
-    ads = raw("fb_ads", ["client_id", "id", "creative"])
-    ad_keys = ads.select("client_id", F.col("id").alias("ad_id"),
-                         json_scalar("creative", "$.id").alias("creative_id")).distinct()
-    cr = raw("fb_ad_creatives", ["client_id", "id"]).select(
-        "client_id", F.col("id").alias("creative_id"))
-    fb_ad = ins.join(_flag(ad_keys, ["client_id", "ad_id"], "__ad"), ["client_id", "ad_id"],
-                     "left")
-    # Insight rows that found their ad, once per distinct creative id the ad names.
-    fb_cr = (ins.join(ad_keys, ["client_id", "ad_id"])
-             .join(_flag(cr, ["client_id", "creative_id"], "__cr"), ["client_id", "creative_id"],
-                   "left"))
-
-    gads = raw("gads_ad_group_ad_legacy", ["client_id", "ad_group_id"])
-    groups = raw("gads_ad_groups", ["client_id", "ad_group_id"])
-    g = gads.join(_flag(groups, ["client_id", "ad_group_id"], "__ag"), ["client_id", "ad_group_id"],
-                  "left")
-
-    an = raw("li_ad_creative_analytics", ["client_id", "pivotvalue"])
-    lcr = raw("li_creatives", ["client_id", "id", "campaign"]).select(
-        "client_id", F.col("id").alias("pivotvalue"),
-        urn_id("campaign", CAMPAIGN_URN).alias("campaign_id")).distinct()
-    lcp = raw("li_campaigns", ["client_id", "id", "campaignGroup"]).select(
-        "client_id", F.col("id").cast("string").alias("campaign_id"),
-        urn_id("campaignGroup", CAMPAIGN_GROUP_URN).alias("campaign_group_id")).distinct()
-    lgr = raw("li_campaign_groups", ["client_id", "id"]).select(
-        "client_id", F.col("id").cast("string").alias("campaign_group_id"))
-    li_cr = an.join(_flag(lcr, ["client_id", "pivotvalue"], "__lcr"), ["client_id", "pivotvalue"],
-                    "left")
-    li_cp = (an.join(lcr, ["client_id", "pivotvalue"])
-             .join(_flag(lcp, ["client_id", "campaign_id"], "__lcp"), ["client_id", "campaign_id"],
-                   "left"))
-    li_gr = (an.join(lcr, ["client_id", "pivotvalue"]).join(lcp, ["client_id", "campaign_id"])
-             .join(_flag(lgr, ["client_id", "campaign_group_id"], "__lgr"),
-                   ["client_id", "campaign_group_id"], "left"))
-    yes = F.lit(True)
+    def keyed(table: str, key: str, value=None) -> DataFrame:
+        column = F.col(key).cast("string") if value is None else value(key)
+        return raw(table, ["client_id", key]).select("client_id", column)
+
     return union_all([
-        _orphan_counts(fb_ad, "fb_ads_insights.ad_id -> fb_ads.id", "ad_id", yes, "__ad"),
-        _orphan_counts(fb_cr, "fb_ads.creative -> fb_ad_creatives.id", "creative_id", yes, "__cr"),
-        _orphan_counts(g, "gads_ad_group_ad_legacy.ad_group_id -> gads_ad_groups.ad_group_id",
-                       "ad_group_id", yes, "__ag"),
-        _orphan_counts(li_cr, "li_ad_creative_analytics.pivotvalue -> li_creatives.id",
-                       "pivotvalue", yes, "__lcr"),
-        _orphan_counts(li_cp, "li_creatives.campaign -> li_campaigns.id", "campaign_id", yes,
-                       "__lcp"),
-        _orphan_counts(li_gr, "li_campaigns.campaignGroup -> li_campaign_groups.id",
-                       "campaign_group_id", yes, "__lgr"),
+        _orphans("fb_ad", keyed("fb_ads_insights", "ad_id"), keyed("fb_ads", "id")),
+        _orphans("fb_creative", keyed("fb_ads", "creative", lambda c: json_scalar(c, "$.id")),
+                 keyed("fb_ad_creatives", "id")),
+        _orphans("google_ad_group", keyed("gads_ad_group_ad_legacy", "ad_group_id"),
+                 keyed("gads_ad_groups", "ad_group_id")),
+        _orphans("li_creative", keyed("li_ad_creative_analytics", "pivotvalue"),
+                 keyed("li_creatives", "id")),
+        _orphans("li_campaign", keyed("li_creatives", "campaign", lambda c: urn_id(c, CAMPAIGN_URN)),
+                 keyed("li_campaigns", "id")),
+        _orphans("li_campaign_group",
+                 keyed("li_campaigns", "campaignGroup", lambda c: urn_id(c, CAMPAIGN_GROUP_URN)),
+                 keyed("li_campaign_groups", "id")),
     ])
 
 
@@ -135,21 +97,21 @@ DIMENSION_KEYS = {"fb_ads": "id", "fb_ad_creatives": "id", "gads_ad_groups": "ad
 
 
 def repeated_dimension_keys(raw: RawTables) -> DataFrame:
-    """Dimension keys listed more than once per client, with how many listings and versions.
+    """Dimension keys listed more than once per client, with their copies and variants.
 
-    ``versions`` counts the distinct listings: 1 means exact repeats, which only duplicate report
+    ``variants`` counts the distinct rows: 1 means exact repeats, which only duplicate report
     rows; more means the listings disagree and each one carries the full metrics.
     """
     frames = []
     for table, key in DIMENSION_KEYS.items():
         stored = raw.stored(table)
         cols = [F.col(f"`{c}`") for c in stored.columns]
-        per_key = (stored.groupBy("client_id", F.col(key).cast("string").alias("key"))
-                   .agg(F.count(F.lit(1)).alias("listings"),
-                        F.count_distinct(F.struct(*cols)).alias("versions"))
-                   .where(F.col("listings") > 1))
-        frames.append(per_key.select(F.lit(table).alias("table_name"), "client_id", "key",
-                                     "listings", "versions"))
+        per_key = (stored.groupBy("client_id", F.col(key).cast("string").alias("key_value"))
+                   .agg(F.count(F.lit(1)).alias("copies"),
+                        F.count_distinct(F.struct(*cols)).alias("variants"))
+                   .where(F.col("copies") > 1))
+        frames.append(per_key.select(F.lit(table).alias("table_name"), "client_id", "key_value",
+                                     "copies", "variants"))
     return union_all(frames)
 
 
@@ -159,20 +121,20 @@ def raw_repeat_profile(raw: RawTables) -> DataFrame:
     """Per fact table and client: rows, distinct rows and distinct grain values.
 
     ``rows - distinct_rows`` are exact repeats; ``distinct_rows - distinct_grain`` are
-    re-deliveries of a grain with other values. NULL equals NULL in both distinct counts. Each
-    distinct runs as a shuffle on all its columns, so a hot client spreads over many tasks.
+    re-deliveries of a grain with other values. NULL equals NULL in both distinct counts. Rows are
+    counted by all their columns, then by grain, then by client: each table is read once, and a hot
+    client spreads over many tasks.
     """
     frames = []
     for table, spec in FACT_TABLES.items():
         stored = raw.stored(table)
-        rows = stored.groupBy("client_id").agg(F.count(F.lit(1)).alias("rows"))
-        distinct_rows = (stored.distinct().groupBy("client_id")
-                         .agg(F.count(F.lit(1)).alias("distinct_rows")))
-        grain = (stored.select("client_id", *spec["grain"]).distinct().groupBy("client_id")
-                 .agg(F.count(F.lit(1)).alias("distinct_grain")))
-        frames.append(rows.join(distinct_rows, "client_id").join(grain, "client_id")
-                      .select(F.lit(table).alias("table_name"), "client_id", "rows",
-                              "distinct_rows", "distinct_grain"))
+        per_row = stored.groupBy(*[F.col(f"`{c}`") for c in stored.columns]).agg(
+            F.count(F.lit(1)).alias("__copies"))
+        per_grain = per_row.groupBy("client_id", *spec["grain"]).agg(
+            F.sum("__copies").alias("__copies"), F.count(F.lit(1)).alias("__rows"))
+        frames.append(per_grain.groupBy(F.lit(table).alias("table_name"), "client_id").agg(
+            F.sum("__copies").alias("rows"), F.sum("__rows").alias("distinct_rows"),
+            F.count(F.lit(1)).alias("distinct_grain")))
     return union_all(frames)
 
 
@@ -183,28 +145,20 @@ def days_late(date_col: str, landed_col: str = "_extracted_at"):
 
 
 def source_freshness(raw: RawTables, late_after_days: int = 1) -> DataFrame:
-    """Per client and fact table: how current the landed data is and how much landed late.
+    """Per client and channel: how current the landed data is and how much landed late.
 
     A row is late when it landed more than ``late_after_days`` whole days after its date (a normal
-    sync lands a day's rows the next day).
+    sync lands a day's rows the next day). Repeated rows count as often as they landed.
     """
-    frames = []
-    for table, spec in FACT_TABLES.items():
-        df = raw(table, [spec["date"], "_extracted_at", "client_id"])
-        lag = days_late(spec["date"])
-        frames.append(df.groupBy("client_id").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min(spec["date"]).alias("first_date"), F.max(spec["date"]).alias("last_date"),
-            F.max("_extracted_at").alias("last_landed_at"),
-            F.count(F.when(lag > late_after_days, True)).alias("late_rows"),
-            F.max(lag).alias("max_days_late"),
-            F.percentile_approx(lag, 0.5, 1000).alias("median_days_late"),
-        ).select("client_id", F.lit(spec["channel"]).alias("channel"),
-                 F.lit(table).alias("table_name"), "rows", "first_date", "last_date",
-                 "last_landed_at", "late_rows",
-                 (F.col("late_rows") / F.col("rows")).alias("late_share"),
-                 "median_days_late", "max_days_late"))
-    return union_all(frames)
+    landed = union_all([
+        raw(table, [spec["date"], "_extracted_at", "client_id"]).select(
+            "client_id", F.lit(spec["channel"]).alias("channel"), F.col(spec["date"]).alias("date"),
+            "_extracted_at", days_late(spec["date"]).alias("lag"))
+        for table, spec in FACT_TABLES.items()])
+    return landed.groupBy("client_id", "channel").agg(
+        F.max("date").alias("last_date"), F.max("_extracted_at").alias("last_extracted_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("lag") > late_after_days, True)).alias("late_rows"))
 
 
 def latest_deliveries(facts: DataFrame, grain: list[str],
@@ -312,8 +266,8 @@ SELECT client_id, client_name, client_name || '_' || CAST(client_id AS VARCHAR)
 FROM (SELECT DISTINCT client_id, client_name FROM source_connections) c"""
 
 REPEATED_DIMENSION_KEYS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{t}' AS table_name, client_id, CAST({k} AS VARCHAR) AS key, COUNT(*) AS listings,
-       COUNT(DISTINCT ({', '.join(LANDED[t].fieldNames())})) AS versions
+    f"""SELECT '{t}' AS table_name, client_id, CAST({k} AS VARCHAR) AS key_value, COUNT(*) AS copies,
+       COUNT(DISTINCT ({', '.join(LANDED[t].fieldNames())})) AS variants
 FROM {t}
 GROUP BY client_id, CAST({k} AS VARCHAR)
 HAVING COUNT(*) > 1"""
@@ -321,54 +275,29 @@ HAVING COUNT(*) > 1"""
 
 _CREATIVE_ID_SQL = json_scalar_sql(valid_json_sql("creative"), "$.id")
 
-UNMATCHED_DIMENSION_KEYS_SQL = f"""
-WITH ad_keys AS (
-    SELECT DISTINCT client_id, id AS ad_id, {_CREATIVE_ID_SQL} AS creative_id FROM fb_ads
-), lcr AS (
-    SELECT DISTINCT client_id, id AS pivotvalue,
-           {after_sql('campaign', CAMPAIGN_URN)} AS campaign_id
-    FROM li_creatives
-), lcp AS (
-    SELECT DISTINCT client_id, CAST(id AS VARCHAR) AS campaign_id,
-           {after_sql('campaignGroup', CAMPAIGN_GROUP_URN)} AS campaign_group_id
-    FROM li_campaigns
-), links AS (
-    SELECT i.client_id, 'fb_ads_insights.ad_id -> fb_ads.id' AS link, i.ad_id AS key,
-           EXISTS (SELECT 1 FROM ad_keys a WHERE a.client_id = i.client_id
-                   AND a.ad_id = i.ad_id) AS found
-    FROM fb_ads_insights i
-    UNION ALL
-    SELECT i.client_id, 'fb_ads.creative -> fb_ad_creatives.id', a.creative_id,
-           EXISTS (SELECT 1 FROM fb_ad_creatives c WHERE c.client_id = i.client_id
-                   AND c.id = a.creative_id)
-    FROM fb_ads_insights i JOIN ad_keys a ON a.client_id = i.client_id AND a.ad_id = i.ad_id
-    UNION ALL
-    SELECT g.client_id, 'gads_ad_group_ad_legacy.ad_group_id -> gads_ad_groups.ad_group_id',
-           CAST(g.ad_group_id AS VARCHAR),
-           EXISTS (SELECT 1 FROM gads_ad_groups d WHERE d.client_id = g.client_id
-                   AND d.ad_group_id = g.ad_group_id)
-    FROM gads_ad_group_ad_legacy g
-    UNION ALL
-    SELECT a.client_id, 'li_ad_creative_analytics.pivotvalue -> li_creatives.id', a.pivotvalue,
-           EXISTS (SELECT 1 FROM lcr c WHERE c.client_id = a.client_id
-                   AND c.pivotvalue = a.pivotvalue)
-    FROM li_ad_creative_analytics a
-    UNION ALL
-    SELECT a.client_id, 'li_creatives.campaign -> li_campaigns.id', c.campaign_id,
-           EXISTS (SELECT 1 FROM lcp p WHERE p.client_id = a.client_id
-                   AND p.campaign_id = c.campaign_id)
-    FROM li_ad_creative_analytics a
-    JOIN lcr c ON c.client_id = a.client_id AND c.pivotvalue = a.pivotvalue
-    UNION ALL
-    SELECT a.client_id, 'li_campaigns.campaignGroup -> li_campaign_groups.id',
-           p.campaign_group_id,
-           EXISTS (SELECT 1 FROM li_campaign_groups g WHERE g.client_id = a.client_id
-                   AND CAST(g.id AS VARCHAR) = p.campaign_group_id)
-    FROM li_ad_creative_analytics a
-    JOIN lcr c ON c.client_id = a.client_id AND c.pivotvalue = a.pivotvalue
-    JOIN lcp p ON p.client_id = a.client_id AND p.campaign_id = c.campaign_id
-)
-SELECT client_id, link, COUNT(*) AS fact_rows, COUNT(*) FILTER (WHERE NOT found) AS unmatched_rows,
-       COUNT(DISTINCT key) FILTER (WHERE NOT found) AS unmatched_keys
-FROM links
-GROUP BY client_id, link"""
+_REFERENCES = {
+    "fb_ad": ("fb_ads_insights", "ad_id", "fb_ads", "id"),
+    "fb_creative": ("fb_ads", _CREATIVE_ID_SQL, "fb_ad_creatives", "id"),
+    "google_ad_group": ("gads_ad_group_ad_legacy", "ad_group_id", "gads_ad_groups", "ad_group_id"),
+    "li_creative": ("li_ad_creative_analytics", "pivotvalue", "li_creatives", "id"),
+    "li_campaign": ("li_creatives", after_sql("campaign", CAMPAIGN_URN), "li_campaigns", "id"),
+    "li_campaign_group": ("li_campaigns", after_sql("campaignGroup", CAMPAIGN_GROUP_URN),
+                          "li_campaign_groups", "id"),
+}
+UNMATCHED_DIMENSION_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT r.client_id, '{link}' AS link, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE d.key IS NULL) AS unmatched
+FROM (SELECT client_id, CAST({key} AS VARCHAR) AS key FROM {table}) r
+LEFT JOIN (SELECT DISTINCT client_id, CAST({other} AS VARCHAR) AS key FROM {dimension}) d
+       ON d.client_id = r.client_id AND d.key = r.key
+GROUP BY r.client_id"""
+    for link, (table, key, dimension, other) in _REFERENCES.items())
+
+SOURCE_FRESHNESS_SQL = f"""
+SELECT client_id, channel, max(date) AS last_date, max(_extracted_at) AS last_extracted_at,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE _extracted_at >= CAST(date AS TIMESTAMP) + INTERVAL 2 DAY) AS late_rows
+FROM ({" UNION ALL ".join(
+    f"SELECT client_id, '{s['channel']}' AS channel, {s['date']} AS date, _extracted_at FROM {t}"
+    for t, s in FACT_TABLES.items())}) f
+GROUP BY client_id, channel"""

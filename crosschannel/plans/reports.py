@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from crosschannel.functions.metrics import micros_to_units, month_start
-from crosschannel.operators import distinct_rows, filter_active, union_all
+from crosschannel.operators import union_all
 from crosschannel.plans import combined, facebook, google, linkedin
 from crosschannel.sources.raw import RawTables
 
@@ -76,13 +76,16 @@ def campaign_totals(all_channels: DataFrame) -> DataFrame:
 def top_campaigns_by_spend(totals: DataFrame, k: int = 10, spread: int = 64) -> DataFrame:
     """The ``k`` campaigns with the highest total spend of each client, ranked 1 to ``k``.
 
+    Campaigns without any spend value are not ranked.
+
     Ties in spend are broken by campaign id and name so the ranking is stable. Ranking runs in two
     steps so no task sorts all of one client's campaigns: first the top ``k`` within each of
     ``spread`` hash slices of a client's campaigns, then the top ``k`` of those few candidates.
     """
-    order = [F.col("spend").desc_nulls_last(), F.col("campaign_id").asc_nulls_last(),
+    totals = totals.where(F.col("spend").isNotNull())
+    order = [F.col("spend").desc(), F.col("campaign_id").asc_nulls_last(),
              F.col("campaign_name").asc_nulls_last()]
-    slice_ = F.abs(F.xxhash64("campaign_id", "campaign_name")) % spread
+    slice_ = F.pmod(F.xxhash64("campaign_id", "campaign_name"), F.lit(spread))
     candidates = (totals.withColumn("__slice", slice_)
                   .withColumn("__r", F.row_number().over(
                       Window.partitionBy("client_id", "__slice").orderBy(*order)))
@@ -90,8 +93,7 @@ def top_campaigns_by_spend(totals: DataFrame, k: int = 10, spread: int = 64) ->
     ranked = candidates.withColumn("rank", F.row_number().over(
         Window.partitionBy("client_id").orderBy(*order)))
     return (ranked.where(F.col("rank") <= k)
-            .select("client_id", "rank", "campaign_id", "campaign_name", "spend", "impressions",
-                    "clicks", "conversions", "first_date", "last_date"))
+            .select("client_id", "rank", "campaign_id", "campaign_name", "spend"))
 
 
 def utm_performance(all_channels: DataFrame) -> DataFrame:
@@ -164,82 +166,41 @@ def channel_weekly_trend(daily: DataFrame) -> DataFrame:
                          F.when(adjacent, F.col("spend") - prev_spend).alias("spend_change"))
 
 
-RECONCILIATION_STAGES = ("raw", "joined", "active", "report")
-
-
-def _stage(df: DataFrame, channel: str, stage: str, spend) -> DataFrame:
-    return (df.groupBy("client_id")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum(spend).alias("spend"))
-            .select("client_id", F.lit(channel).alias("channel"), F.lit(stage).alias("stage"),
-                    "rows", "spend"))
-
-
 def spend_reconciliation(raw) -> DataFrame:
-    """Raw spend against reported spend per client and channel, stage by stage.
-
-    Stages: ``raw`` (the fact rows a report reads; for Google the ad rows plus the campaign rows of
-    fallback campaigns), ``joined`` (after the dimension joins, so repeated dimension rows show as
-    fan-out; for Google the stacked ad-group and fallback rows), ``active`` (after the activity
-    filter) and ``report`` (the final report; for Google after de-duplication). The differences
-    name what each step changed: ``fanout_spend`` = joined - raw, ``filtered_spend`` = joined -
-    active, ``deduplicated_spend`` = active - report. Google campaign spend of campaigns that also
-    have ad rows is ``excluded_spend``: the report counts those campaigns at ad-group grain.
-    """
-    ins, ads, creatives = (raw(t) for t in facebook.TABLES)
-    fb_joined = facebook.insights_with_creatives(ins, ads, creatives)
-    fb_report = filter_active(fb_joined, facebook.ACTIVITY)
-
-    li_raw = raw("li_ad_creative_analytics")
-    li_report = linkedin.linkedin_ads(li_raw, *(raw(t) for t in linkedin.TABLES[1:]))
+    """Raw spend against reported spend per client and channel, with the rows behind each sum.
 
-    g_ads, g_camps, g_groups = (raw(t) for t in google.TABLES)
-    fallback = google.campaigns_without_ads(g_ads, g_camps)
-    fallback_ids = fallback.select(
+    The difference is what joins that repeat rows, activity filters and de-duplication changed.
+    Google's raw rows are the ad rows and the campaign rows of campaigns that have none.
+    """
+    ads, campaigns = raw("gads_ad_group_ad_legacy"), raw("gads_campaign")
+    fallback = google.campaigns_without_ads(ads, campaigns).select(
         F.col("client_id").alias("__client"),
         F.col("campaign_id").cast("bigint").alias("__campaign")).distinct()
-    # NULL-safe: a client without ad rows keeps its NULL-id campaign rows as fallback rows.
-    same = ((g_camps["client_id"] == fallback_ids["__client"])
-            & g_camps["campaign_id"].eqNullSafe(fallback_ids["__campaign"]))
-    g_fallback_raw = g_camps.join(fallback_ids, same, "left_semi")
-    g_excluded = g_camps.join(fallback_ids, same, "left_anti")
-    g_joined = google.union_grains(google.ad_group_tags(g_ads, g_groups), fallback)
-    g_active = filter_active(g_joined, google.METRICS)
-    g_report = distinct_rows(g_active)
+    # NULL-safe: a client without ad rows keeps its campaign rows without an id.
+    alone = campaigns.join(fallback, (F.col("client_id") == F.col("__client"))
+                           & F.col("campaign_id").eqNullSafe(F.col("__campaign")), "left_semi")
+
+    def sums(rows: DataFrame, channel: str, side: str, spend) -> DataFrame:
+        return rows.groupBy("client_id").agg(F.sum(spend).alias("spend"), F.count("*").alias("rows")
+                                             ).withColumns({"channel": F.lit(channel), "side": F.lit(side)})
+
     cost = micros_to_units("metrics_cost_micros")
-    g_raw = union_all([g_ads.select("client_id", "metrics_cost_micros"),
-                       g_fallback_raw.select("client_id", "metrics_cost_micros")])
-    spend = F.col("spend")
-    stages = [
-        _stage(ins, "facebook", "raw", spend),
-        _stage(fb_joined, "facebook", "joined", spend),
-        _stage(fb_report, "facebook", "active", spend),
-        _stage(fb_report, "facebook", "report", spend),
-        _stage(g_raw, "google", "raw", cost),
-        _stage(g_excluded, "google", "excluded", cost),
-        _stage(g_joined, "google", "joined", spend),
-        _stage(g_active, "google", "active", spend),
-        _stage(g_report, "google", "report", spend),
-        _stage(li_raw, "linkedin", "raw", F.col("costinusd")),
-        _stage(li_report, "linkedin", "joined", spend),
-        _stage(li_report, "linkedin", "active", spend),
-        _stage(li_report, "linkedin", "report", spend),
-    ]
-    wide = (union_all(stages).groupBy("client_id", "channel")
-            .pivot("stage", [*RECONCILIATION_STAGES, "excluded"])
-            .agg(F.first("rows").alias("rows"), F.first("spend").alias("spend")))
-
-    def zero(c: str):
-        return F.coalesce(F.col(c), F.lit(0))
-
-    return wide.select(
-        "client_id", "channel",
-        *[zero(f"{s}_rows").cast("bigint").alias(f"{s}_rows") for s in RECONCILIATION_STAGES],
-        *[F.col(f"{s}_spend") for s in RECONCILIATION_STAGES],
-        zero("excluded_spend").cast("double").alias("excluded_spend"),
-        # Differences of float sums, rounded to a millionth of a currency unit (one micro).
-        F.round(zero("joined_spend") - zero("raw_spend"), 6).alias("fanout_spend"),
-        F.round(zero("joined_spend") - zero("active_spend"), 6).alias("filtered_spend"),
-        F.round(zero("active_spend") - zero("report_spend"), 6).alias("deduplicated_spend"))
+    sides = [sums(raw("fb_ads_insights"), "facebook", "raw", "spend"),
+             sums(ads, "google", "raw", cost), sums(alone, "google", "raw", cost),
+             sums(raw("li_ad_creative_analytics"), "linkedin", "raw", "costinusd")]
+    sides += [sums(report, CHANNEL_LABELS[name], "report", "spend")
+              for name, report in channel_reports_from(raw).items()]
+
+    def total(column: str, side: str):
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col(column))), F.lit(0))
+
+    return (union_all(sides).groupBy("client_id", "channel")
+            .agg(total("spend", "raw").cast("double").alias("raw_spend"),
+                 total("spend", "report").cast("double").alias("report_spend"),
+                 total("rows", "raw").alias("raw_rows"), total("rows", "report").alias("report_rows"))
+            .select("client_id", "channel", "raw_spend", "report_spend",
+                    (F.col("report_spend") - F.col("raw_spend")).alias("difference"),
+                    "raw_rows", "report_rows"))
 
 
 # Folder-level entry points: raw tables of every client under ``raw_dir``.
@@ -342,12 +303,11 @@ FROM ({combined.ALL_CHANNELS_COMBINED_SQL}) c
 GROUP BY client_id, campaign_id, campaign_name"""
 
 TOP_CAMPAIGNS_BY_SPEND_SQL = f"""
-SELECT client_id, rank, campaign_id, campaign_name, spend, impressions, clicks, conversions,
-       first_date, last_date
+SELECT client_id, rank, campaign_id, campaign_name, spend
 FROM (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY spend DESC NULLS LAST,
                                    campaign_id ASC NULLS LAST,
                                    campaign_name ASC NULLS LAST) AS rank
-      FROM ({CAMPAIGN_TOTALS_SQL}) t) r
+      FROM ({CAMPAIGN_TOTALS_SQL}) t WHERE spend IS NOT NULL) r
 WHERE rank <= 10"""
 
 UTM_PERFORMANCE_SQL = f"""
@@ -382,62 +342,29 @@ SELECT client_id, channel, week, spend, clicks, rows,
        CASE WHEN week - prev_week = 7 THEN spend - prev_spend END AS spend_change
 FROM l"""
 
-_RECONCILIATION_STAGES_SQL = f"""
-WITH fb AS ({facebook.FACEBOOK_INSIGHTS_WITH_CREATIVES_SQL}),
-g AS ({google.GOOGLE_UNION_GRAINS_SQL}),
-g_fallback AS ({google.GOOGLE_CAMPAIGNS_WITHOUT_ADS_SQL}),
-li AS ({linkedin.LINKEDIN_ADS_SQL}),
-fallback_ids AS (SELECT DISTINCT client_id, CAST(campaign_id AS BIGINT) AS campaign_id
-                 FROM g_fallback),
-g_camp_raw AS (
-    SELECT c.*, EXISTS (SELECT 1 FROM fallback_ids f WHERE f.client_id = c.client_id
-                        AND f.campaign_id IS NOT DISTINCT FROM c.campaign_id) AS is_fallback
-    FROM gads_campaign c
-),
-stages AS (
-    SELECT client_id, 'facebook' AS channel, 'raw' AS stage, COUNT(*) AS rows,
-           SUM(spend) AS spend FROM fb_ads_insights GROUP BY client_id
-    UNION ALL SELECT client_id, 'facebook', 'joined', COUNT(*), SUM(spend) FROM fb GROUP BY ALL
-    UNION ALL SELECT client_id, 'facebook', 'active', COUNT(*), SUM(spend) FROM fb
-        WHERE spend > 0 OR impressions > 0 OR clicks > 0 OR conversions > 0 GROUP BY ALL
-    UNION ALL SELECT client_id, 'facebook', 'report', COUNT(*), SUM(spend) FROM fb
-        WHERE spend > 0 OR impressions > 0 OR clicks > 0 OR conversions > 0 GROUP BY ALL
-    UNION ALL SELECT client_id, 'google', 'raw', COUNT(*),
-           SUM(CAST(metrics_cost_micros AS DOUBLE) / 1000000)
-        FROM (SELECT client_id, metrics_cost_micros FROM gads_ad_group_ad_legacy
-              UNION ALL SELECT client_id, metrics_cost_micros FROM g_camp_raw
-              WHERE is_fallback) r GROUP BY ALL
-    UNION ALL SELECT client_id, 'google', 'excluded', COUNT(*),
-           SUM(CAST(metrics_cost_micros AS DOUBLE) / 1000000)
-        FROM g_camp_raw WHERE NOT is_fallback GROUP BY ALL
-    UNION ALL SELECT client_id, 'google', 'joined', COUNT(*), SUM(spend) FROM g GROUP BY ALL
-    UNION ALL SELECT client_id, 'google', 'active', COUNT(*), SUM(spend) FROM g
-        WHERE spend > 0 OR impressions > 0 OR interactions > 0 OR clicks > 0
-              OR conversions > 0 GROUP BY ALL
-    UNION ALL SELECT client_id, 'google', 'report', COUNT(*), SUM(spend)
-        FROM (SELECT DISTINCT * FROM g WHERE spend > 0 OR impressions > 0 OR interactions > 0
-              OR clicks > 0 OR conversions > 0) d GROUP BY ALL
-    UNION ALL SELECT client_id, 'linkedin', 'raw', COUNT(*), SUM(costinusd)
-        FROM li_ad_creative_analytics GROUP BY client_id
-    UNION ALL SELECT client_id, 'linkedin', 'joined', COUNT(*), SUM(spend) FROM li GROUP BY ALL
-    UNION ALL SELECT client_id, 'linkedin', 'active', COUNT(*), SUM(spend) FROM li GROUP BY ALL
-    UNION ALL SELECT client_id, 'linkedin', 'report', COUNT(*), SUM(spend) FROM li GROUP BY ALL
-),
-wide AS (
+SPEND_RECONCILIATION_SQL = f"""
+WITH fallback AS (SELECT DISTINCT client_id, CAST(campaign_id AS BIGINT) AS campaign_id
+                  FROM ({google.GOOGLE_CAMPAIGNS_WITHOUT_ADS_SQL}) w),
+sides AS (
+    SELECT client_id, 'facebook' AS channel, true AS is_raw, spend FROM fb_ads_insights
+    UNION ALL SELECT client_id, 'google', true, CAST(metrics_cost_micros AS DOUBLE) / 1000000
+        FROM gads_ad_group_ad_legacy
+    UNION ALL SELECT c.client_id, 'google', true, CAST(c.metrics_cost_micros AS DOUBLE) / 1000000
+        FROM gads_campaign c
+        WHERE EXISTS (SELECT 1 FROM fallback f WHERE f.client_id = c.client_id
+                      AND f.campaign_id IS NOT DISTINCT FROM c.campaign_id)
+    UNION ALL SELECT client_id, 'linkedin', true, costinusd FROM li_ad_creative_analytics
+    UNION ALL SELECT client_id, 'facebook', false, spend FROM ({facebook.FACEBOOK_ADS_SQL}) f
+    UNION ALL SELECT client_id, 'google', false, spend FROM ({google.GOOGLE_ADS_SQL}) g
+    UNION ALL SELECT client_id, 'linkedin', false, spend FROM ({linkedin.LINKEDIN_ADS_SQL}) l
+), sums AS (
     SELECT client_id, channel,
-           {", ".join(f"max(rows) FILTER (WHERE stage = '{st}') AS {st}_rows, "
-                      f"max(spend) FILTER (WHERE stage = '{st}') AS {st}_spend"
-                      for st in (*RECONCILIATION_STAGES, "excluded"))}
-    FROM stages GROUP BY client_id, channel
-)"""
-
-SPEND_RECONCILIATION_SQL = _RECONCILIATION_STAGES_SQL + f"""
-SELECT client_id, channel,
-       {", ".join(f"CAST(COALESCE({st}_rows, 0) AS BIGINT) AS {st}_rows"
-                  for st in RECONCILIATION_STAGES)},
-       {", ".join(f"{st}_spend" for st in RECONCILIATION_STAGES)},
-       CAST(COALESCE(excluded_spend, 0) AS DOUBLE) AS excluded_spend,
-       round(COALESCE(joined_spend, 0) - COALESCE(raw_spend, 0), 6) AS fanout_spend,
-       round(COALESCE(joined_spend, 0) - COALESCE(active_spend, 0), 6) AS filtered_spend,
-       round(COALESCE(active_spend, 0) - COALESCE(report_spend, 0), 6) AS deduplicated_spend
-FROM wide"""
+           COALESCE(SUM(spend) FILTER (WHERE is_raw), 0.0) AS raw_spend,
+           COALESCE(SUM(spend) FILTER (WHERE NOT is_raw), 0.0) AS report_spend,
+           COUNT(*) FILTER (WHERE is_raw) AS raw_rows,
+           COUNT(*) FILTER (WHERE NOT is_raw) AS report_rows
+    FROM sides GROUP BY client_id, channel
+)
+SELECT client_id, channel, raw_spend, report_spend, report_spend - raw_spend AS difference,
+       raw_rows, report_rows
+FROM sums"""

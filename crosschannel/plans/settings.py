@@ -12,13 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosschannel.functions.text import KNOWN_SOURCES, normalised_source
-from crosschannel.operators import union_all
 from crosschannel.sources.raw import RawTables
-from crosschannel.sources.schemas import FACT_TABLES
-
-# The source each fact table is landed by.
-TABLE_SOURCE = {"fb_ads_insights": "facebook_ads", "gads_ad_group_ad_legacy": "google_ads",
-                "gads_campaign": "google_ads", "li_ad_creative_analytics": "linkedin_ads"}
+from crosschannel.sources.tables import replace_table
 
 
 def normalize_client_sources(connections: DataFrame) -> DataFrame:
@@ -37,53 +32,27 @@ def normalize_client_sources(connections: DataFrame) -> DataFrame:
             .select("client_id", "source_name", "known", "connections", "buildable"))
 
 
-def landed_sources(raw: RawTables) -> DataFrame:
-    """The (client, source) pairs that have landed fact rows, with the first and last landing."""
-    frames = [raw(t, ["client_id", "_extracted_at"]).groupBy("client_id")
-              .agg(F.min("_extracted_at").alias("first_landed_at"),
-                   F.max("_extracted_at").alias("last_landed_at"))
-              .withColumn("source_type", F.lit(TABLE_SOURCE[t]))
-              for t in FACT_TABLES]
-    return (union_all(frames).groupBy("client_id", "source_type")
-            .agg(F.min("first_landed_at").alias("first_landed_at"),
-                 F.max("last_landed_at").alias("last_landed_at")))
+SETTINGS = ["client_id", "client_name", "company_name", "source_type", "connection_id"]
 
 
-def upsert_client_sources(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge incoming source settings into the stored ones, creating a client's when absent.
+def merged_client_sources(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored settings with the new rows of ``incoming`` that they lack.
 
-    Both sides carry ``client_id`` and ``source_type`` and optionally ``client_name``,
-    ``company_name`` and ``connection_id``. Names are normalised; each client and source is one row
-    with its distinct connection ids (sorted), the client's stored names kept, and flags telling
-    whether the client or the source is new.
+    New rows' source names are normalised; stored rows stay as they are, repeats included. A row
+    equal to a stored one, or sent twice, is added once at most, so merging the same rows again
+    changes nothing.
     """
-    def shape(df: DataFrame, origin: str) -> DataFrame:
-        cols = set(df.columns)
-        return df.select(
-            "client_id",
-            (F.col("client_name") if "client_name" in cols else F.lit(None).cast("string"))
-            .alias("client_name"),
-            (F.col("company_name") if "company_name" in cols else F.lit(None).cast("string"))
-            .alias("company_name"),
-            normalised_source("source_type").alias("source_type"),
-            (F.col("connection_id") if "connection_id" in cols else F.lit(None).cast("string"))
-            .alias("connection_id"),
-            F.lit(origin == "stored").alias("stored"))
-
-    rows = union_all([shape(stored, "stored"), shape(incoming, "incoming")])
-    clients = (rows.groupBy("client_id")
-               .agg(F.max("stored").alias("client_stored"),
-                    F.coalesce(F.max(F.when(F.col("stored"), F.col("client_name"))),
-                               F.max("client_name")).alias("client_name"),
-                    F.coalesce(F.max(F.when(F.col("stored"), F.col("company_name"))),
-                               F.max("company_name")).alias("company_name")))
-    sources = (rows.groupBy("client_id", "source_type")
-               .agg(F.max("stored").alias("source_stored"),
-                    F.sort_array(F.collect_set("connection_id")).alias("connection_ids")))
-    return (sources.join(clients, "client_id")
-            .select("client_id", "client_name", "company_name", "source_type", "connection_ids",
-                    (~F.col("client_stored")).alias("new_client"),
-                    (~F.col("source_stored")).alias("new_source")))
+    new = incoming.withColumn("source_type", normalised_source("source_type")).select(*SETTINGS)
+    stored = stored.select(*SETTINGS)
+    return stored.unionByName(new.subtract(stored))
+
+
+def upsert_client_sources(stored: DataFrame, incoming: DataFrame, database: str,
+                          name: str = "source_connections") -> DataFrame:
+    """Merge ``incoming`` into ``stored`` and replace the settings table ``database.name`` with the
+    result, which is returned. The table changes in one step: if the merge fails, it stays as it was.
+    """
+    return replace_table(merged_client_sources(stored, incoming), database, name)
 
 
 # Folder-level entry points: raw tables of every client under ``raw_dir``.
@@ -94,11 +63,10 @@ def run_normalize_client_sources(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def run_upsert_client_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge the sources seen in the landed fact tables into the stored source settings."""
-    raw = RawTables(spark, raw_dir)
-    stored = raw("source_connections", ["client_id", "client_name", "company_name",
-                                        "source_type", "connection_id"])
-    return upsert_client_sources(stored, landed_sources(raw))
+    """Merge the settings sent in since (``source_updates``) into the stored ones."""
+    stored = RawTables(spark, raw_dir)("source_connections", SETTINGS)
+    incoming = spark.read.parquet(f"{raw_dir}/source_updates.parquet")
+    return upsert_client_sources(stored, incoming, "client_settings")
 
 
 # Reference SQL over the raw tables, for tests.
@@ -115,27 +83,11 @@ SELECT client_id, source_name, known, connections,
 FROM k"""
 
 UPSERT_CLIENT_SOURCES_SQL = """
-WITH landed AS (
-    SELECT client_id, 'facebook_ads' AS source_type FROM fb_ads_insights
-    UNION SELECT client_id, 'google_ads' FROM gads_ad_group_ad_legacy
-    UNION SELECT client_id, 'google_ads' FROM gads_campaign
-    UNION SELECT client_id, 'linkedin_ads' FROM li_ad_creative_analytics
-), merged AS (
-    SELECT client_id, client_name, company_name,
-           replace(lower(source_type), '-', '_') AS source_type, connection_id, true AS stored
-    FROM source_connections
-    UNION ALL
-    SELECT client_id, NULL, NULL, source_type, NULL, false FROM landed
-), clients AS (
-    SELECT client_id, bool_or(stored) AS client_stored,
-           COALESCE(max(client_name) FILTER (WHERE stored), max(client_name)) AS client_name,
-           COALESCE(max(company_name) FILTER (WHERE stored), max(company_name)) AS company_name
-    FROM merged GROUP BY client_id
-), sources AS (
-    SELECT client_id, source_type, bool_or(stored) AS source_stored,
-           list_sort(list_distinct(list(connection_id))) AS connection_ids
-    FROM merged GROUP BY client_id, source_type
-)
-SELECT s.client_id, c.client_name, c.company_name, s.source_type, s.connection_ids,
-       NOT c.client_stored AS new_client, NOT s.source_stored AS new_source
-FROM sources s JOIN clients c ON c.client_id = s.client_id"""
+SELECT client_id, client_name, company_name, source_type, connection_id FROM source_connections
+UNION ALL
+(SELECT client_id, client_name, company_name, replace(lower(source_type), '-', '_') AS source_type,
+        connection_id
+ FROM source_updates
+ EXCEPT
+ SELECT client_id, client_name, company_name, source_type, connection_id
+ FROM source_connections)"""

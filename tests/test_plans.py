@@ -120,9 +120,9 @@ def test_unmatched_keys_match_a_count_by_hand(spark, odd_dir):
     """The ad link's orphan rows equal insight rows with no ad row of the same client."""
     from crosschannel.plans import quality
     raw = RawTables(spark, odd_dir)
-    got = {r.client_id: (r.fact_rows, r.unmatched_rows)
+    got = {r.client_id: (r.rows, r.unmatched)
            for r in quality.unmatched_dimension_keys(raw).where(
-               F.col("link").startswith("fb_ads_insights")).collect()}
+               F.col("link") == "fb_ad").collect()}
     ins = raw("fb_ads_insights", ["client_id", "ad_id"])
     ads = raw("fb_ads", ["client_id", "id"]).withColumnRenamed("id", "ad_id")
     orphans = {r.client_id: r["count"] for r in ins.join(ads, ["client_id", "ad_id"], "left_anti")
@@ -165,7 +165,7 @@ def test_latest_delivery_report_counts_each_grain_once(spark, sf001):
 def test_repeated_keys_count_exact_versions(spark, odd_dir):
     from crosschannel.plans import quality
     raw = RawTables(spark, odd_dir)
-    got = {(r.client_id, r.key): (r.listings, r.versions) for r in
+    got = {(r.client_id, r.key_value): (r.copies, r.variants) for r in
            quality.repeated_dimension_keys(raw).where("table_name = 'gads_ad_groups'").collect()}
     rows = raw.stored("gads_ad_groups").collect()
     by_key = {}

@@ -50,6 +50,7 @@ CASES = [
     (reports.run_spend_reconciliation, reports.SPEND_RECONCILIATION_SQL),
     (quality.run_repeated_dimension_keys, quality.REPEATED_DIMENSION_KEYS_SQL),
     (quality.run_unmatched_dimension_keys, quality.UNMATCHED_DIMENSION_KEYS_SQL),
+    (quality.run_source_freshness, quality.SOURCE_FRESHNESS_SQL),
     (quality.run_raw_repeat_profile, quality.RAW_REPEAT_PROFILE_SQL),
     (quality.run_client_table_names, quality.CLIENT_TABLE_NAMES_SQL),
     (settings.run_normalize_client_sources, settings.NORMALIZE_CLIENT_SOURCES_SQL),
