@@ -26,8 +26,8 @@ BLOCK, NEIGHBOURS = 64, 32
 STEM = 4
 #: A vote for the overall rate that weighs as much as so many identical examples.
 PRIOR_VOTES = 1.0
-#: Chi-squared statistic from which a word counts as telling (chance alone: one word in 10,000).
-TELLING = 15.0
+#: Chi-squared statistic from which a word counts as telling (chance alone: one word in a million).
+TELLING = 25.0
 #: Part of the label's variance that a word must explain too; it counts once examples are many.
 EXPLAINED = 0.01
 
@@ -120,7 +120,8 @@ class ExampleIndex:
         self.silent = float((silent.sum() + PRIOR_VOTES * self.rate) / (len(silent) + PRIOR_VOTES))
         # Examples with the same strongest word lie together, which keeps the blocks' bounds low.
         order = np.flatnonzero(named)
-        order = order[np.lexsort((vectors[order].max(axis=1), vectors[order].argmax(axis=1)))]
+        if len(order):
+            order = order[np.lexsort((vectors[order].max(axis=1), vectors[order].argmax(axis=1)))]
         blocks = -(-len(order) // BLOCK)
         self.labels = np.zeros(blocks * BLOCK, np.float32)
         self.labels[:len(order)] = labels[order]
