@@ -120,8 +120,17 @@ def _rows(levels: SortedLevels, key: np.ndarray, check: np.ndarray, ids: np.ndar
           starts: np.ndarray, counts: np.ndarray, before: np.ndarray | int = 0,
           after: np.ndarray | int = 0) -> pa.RecordBatch:
     """Rows for the comparison across tasks. Those known to be repeated need none and get a key of
-    their own, which spreads them; so a task sends few rows of the same key."""
+    their own, which spreads them; so a task sends few rows of the same key. Neighbours among them
+    become one row."""
     known = levels.seen_earlier(key, check, ids, starts)
+    follows = np.zeros(len(known), bool)
+    follows[1:] = (known[1:] & known[:-1] & (ids[1:] == ids[:-1]) & (starts[1:] // 1024 == starts[:-1] // 1024)
+                   & (starts[1:] == starts[:-1] + counts[:-1]))
+    heads = np.flatnonzero(~follows)
+    if len(heads):
+        counts = np.add.reduceat(counts, heads)
+        key, check, ids, starts, known = (x[heads] for x in (key, check, ids, starts, known))
+        before, after = (x[heads] if isinstance(x, np.ndarray) else x for x in (before, after))
     key = np.where(known, mix(ids.astype(np.uint64) ^ mix(starts.astype(np.uint64))), key)
     detail = (check & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
     tail = (before << 22 | after << 12 | counts << 1 | known).astype(np.uint32)

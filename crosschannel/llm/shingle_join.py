@@ -243,7 +243,7 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
     classes = durable(signed.where("n_shingles > 0").groupBy("low", "high").agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("n"),
         F.first("sketch").alias("sketch")))
-    offered = _offered(signed, percent)
+    offered = _offered(signed, percent).repartition("key")  # once, for both uses
     shared = offered.groupBy("key").agg(F.min("low").alias("x"), F.max("low").alias("y")).where(
         "x != y").select(F.col("key").alias("shared_key"))
     members = offered.join(shared, F.col("key") == F.col("shared_key"), "left_semi").distinct()
