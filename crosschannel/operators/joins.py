@@ -35,7 +35,7 @@ def left_join_within_client(left: DataFrame, right: DataFrame, key: str,
     salted = left.withColumns({
         is_null: F.col(key).isNull(),
         spread: F.coalesce(F.col(key),
-                           (F.abs(F.xxhash64(*[F.col(c) for c in lcols])) % NULL_KEY_SPREAD)
+                           F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.lit(NULL_KEY_SPREAD))
                            .cast("string")),
     })
     r = right.withColumnRenamed(key, spread).withColumn(is_null, F.lit(False))
@@ -51,13 +51,16 @@ def not_in_within_client(rows: DataFrame, keys: DataFrame, key: str) -> DataFram
     the client's keys. Built from two equi-joins on pre-aggregated keys, so nothing is broadcast
     unless Spark finds it small enough, and a hot key is merged map-side before the shuffle.
     """
+    # Both uses read the same shuffled keys, so neither may filter them: NULL keys are counted here
+    # and matched below.
     distinct_keys = keys.select(CLIENT, key).distinct()
-    per_client = (distinct_keys.groupBy(CLIENT)
-                  .agg(F.max(F.col(key).isNull()).alias("__has_null_key")))
-    present = (distinct_keys.where(F.col(key).isNotNull())
-               .withColumn("__key_present", F.lit(True)))
+    per_client = distinct_keys.groupBy(CLIENT).agg(
+        (F.count(F.lit(1)) > F.count(key)).alias("__has_null_key"))
+    present = distinct_keys.select(F.col(CLIENT).alias("__client"), F.col(key).alias("__key"),
+                                   F.lit(True).alias("__key_present"))
     flagged = (rows.join(per_client, [CLIENT], "left")
-               .join(present, [CLIENT, key], "left"))
+               .join(present, (F.col(CLIENT) == F.col("__client"))
+                     & F.col(key).eqNullSafe(F.col("__key")), "left"))
     client_has_keys = F.col("__has_null_key").isNotNull()
     keep = (~client_has_keys) | (
         (~F.col("__has_null_key")) & F.col(key).isNotNull() & F.col("__key_present").isNull())

@@ -147,8 +147,8 @@ def union_grains(ad_group_rows: DataFrame, campaign_level_rows: DataFrame) -> Da
 def google_ads(ad_rows: DataFrame, campaign_rows: DataFrame, ad_groups: DataFrame) -> DataFrame:
     """The Google report: active ad-group days with tags plus fallback campaign days, distinct.
 
-    The campaigns that have ad rows are read off the ad-group sums (every ad row lands in one), so
-    the ad table is scanned and shuffled once for both uses.
+    The ad table is scanned twice: for the sums, and with two columns for the campaigns that have
+    ad rows.
     """
     sums = _ad_group_sums(ad_rows)
     fallback = _pad_campaign_level(not_in_within_client(

@@ -19,8 +19,11 @@ never appends and a failed write leaves the previous table readable.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +35,12 @@ from crosschannel.plans.settings import normalize_client_sources
 from crosschannel.sources.raw import RawTables
 from crosschannel.sources.schemas import CHANNEL_DATE, CHANNEL_SCHEMAS, without_client
 from crosschannel.sources.tables import (
-    client_database, publish_client_slice, read_table, replace_table, table_exists,
+    client_database, publish_client_slices, read_table, replace_dates, replace_table, table_exists,
     write_shared_version,
 )
 
+log = logging.getLogger(__name__)
+
 CHANNEL_REPORTS = {
     "facebook_ads": facebook.facebook_ads_from,
     "google_ads": google.google_ads_from,
@@ -152,7 +157,8 @@ def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> D
     as a client-partitioned version table; each client's stored table then points at its own
     partition, a catalog change per client with no data copied. The combined table is built the
     same way from the channel versions just written. A client that cannot be built is found
-    before anything is written and is left out.
+    before anything is written and is left out. A client's tables change together: if one cannot be
+    published, the error is logged and the client keeps all its earlier tables.
 
     Returns ``client_id, table_name, row_count, failed``: one row per table written, or one row
     with ``failed`` true and NULLs for a client that could not be built. Clients absent from the
@@ -182,30 +188,25 @@ def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> D
 
     counts: dict[tuple[int, str], int] = {}
     versions: dict[str, str] = {}
-    failed: set[int] = set()
+    # Each client's tables: the shared version to read and its columns.
+    slices: dict[int, dict[str, tuple[str, list[str]]]] = {c: {} for c in plan}
 
-    def publish(client: int, table: str, version: str, cols: list[str]) -> None:
-        """Point one client's table at its slice; a failure marks only that client failed."""
-        if client in failed:
-            return
-        try:
-            publish_client_slice(spark, client_database(client), table, version, client, cols)
-        except Exception:
-            failed.add(client)
+    def add_slices(table: str, version: str, clients: list[int]) -> None:
+        _count_clients(spark, version, table, clients, counts)
+        cols = [f.name for f in without_client(CHANNEL_SCHEMAS[table]).fields]
+        for c in clients:
+            slices[c][table] = (version, cols)
 
     for channel in KNOWN_SOURCES:
         clients = sorted(c for c, s in plan.items() if channel in s)
         if not clients:
             continue
         report = CHANNEL_REPORTS[channel](raw).where(F.col("client_id").isin(clients))
-        versions[channel] = write_shared_version(report, channel, CHANNEL_DATE[channel])
-        _count_clients(spark, versions[channel], channel, clients, counts)
-        cols = [f.name for f in without_client(CHANNEL_SCHEMAS[channel]).fields]
-        for c in clients:
-            publish(c, channel, versions[channel], cols)
+        versions[channel] = write_shared_version(report, channel)
+        add_slices(channel, versions[channel], clients)
 
     combining = {c: [s for s in KNOWN_SOURCES if s in srcs] for c, srcs in plan.items()
-                 if len(srcs) >= 2 and c not in failed}
+                 if len(srcs) >= 2}
     if combining:
         frames = []
         for channel, version in versions.items():
@@ -213,12 +214,15 @@ def build_all_clients(raw: RawTables, connections: DataFrame | None = None) -> D
             if wanted:
                 frames.append(combined.CONFORM[channel](
                     spark.table(version).where(F.col("client_id").isin(wanted))))
-        shared = write_shared_version(union_all(frames), COMBINED, "date")
-        clients = sorted(combining)
-        _count_clients(spark, shared, COMBINED, clients, counts)
-        cols = [f.name for f in without_client(CHANNEL_SCHEMAS[COMBINED]).fields]
-        for c in clients:
-            publish(c, COMBINED, shared, cols)
+        add_slices(COMBINED, write_shared_version(union_all(frames), COMBINED), sorted(combining))
+
+    failed: set[int] = set()
+    for client, tables in slices.items():
+        try:
+            publish_client_slices(spark, client_database(client), client, tables)
+        except (PySparkException, Py4JJavaError) as error:
+            log.error("client %s keeps its earlier tables: %s", client, error)
+            failed.add(client)
     rows = [(c, t, n, False) for (c, t), n in sorted(counts.items()) if c not in failed]
     rows += [(c, None, None, True) for c in sorted(unbuildable | failed)]
     return spark.createDataFrame(rows, CLIENT_BUILT)
@@ -238,52 +242,51 @@ def _count_clients(spark: SparkSession, version: str, table: str, clients: list[
 def _touched_dates(raw: RawTables, table: str, date_col: str, since) -> DataFrame:
     return (raw(table, [date_col, "_extracted_at", "client_id"])
             .where(F.col("_extracted_at") > F.lit(since).cast("timestamp"))
-            .select(F.col(date_col).alias("__date")).distinct())
+            .select(F.col(date_col).alias("date")))
+
+
+def _refresh_dates(raw: RawTables, client_id: int, channel: str, touched: DataFrame) -> DataFrame:
+    """Recompute the dates in ``touched`` over a client's whole input and replace only those.
+
+    The dates go through the driver; a calendar bounds their number.
+    """
+    dates = [r.date for r in touched.where("date IS NOT NULL").distinct().collect()]
+    date_col = CHANNEL_DATE[channel]
+    fresh = channel_report(raw.for_client(client_id), channel).where(F.col(date_col).isin(dates))
+    return replace_dates(fresh, client_database(client_id), channel, date_col, dates)
 
 
 def upsert_channel_dates(raw: RawTables, client_id: int, channel: str, since) -> DataFrame:
     """Replace the rows of the dates touched by fact rows landed after ``since``.
 
-    The touched dates are recomputed over the client's whole input; all other stored rows stay.
-    The new table is written whole and swapped in, so a failed run leaves the stored one as it was.
+    The touched dates are recomputed over the client's whole input; all other stored rows stay, and
+    so do their files. A failed run leaves the stored table as it was.
     Valid for the Facebook and LinkedIn reports, whose rows depend only on their own date.
     """
     table, fact_date = CHANNEL_FACTS[channel]
-    date_col = CHANNEL_DATE[channel]
-    rc = raw.for_client(client_id)
-    db = client_database(client_id)
-    touched = _touched_dates(rc, table, fact_date, since)
-    stored = read_table(raw.spark, db, channel)
-    kept = stored.join(touched, stored[date_col] == touched["__date"], "left_anti")
-    fresh = channel_report(rc, channel)
-    fresh = fresh.join(touched, fresh[date_col] == touched["__date"], "left_semi")
-    return replace_table(kept.unionByName(fresh), db, channel)
+    touched = _touched_dates(raw.for_client(client_id), table, fact_date, since)
+    return _refresh_dates(raw, client_id, channel, touched)
 
 
 def refresh_google_ads(raw: RawTables, client_id: int, since) -> DataFrame:
     """Refresh a client's stored Google report from ad and campaign rows landed after ``since``.
 
-    Rows of every touched date are recomputed over the whole input. In addition, campaign-level
-    rows on untouched dates are withdrawn for campaigns that gained their first ad row (the
-    fallback test spans all dates), so the result equals a full rebuild.
+    Rows of every touched date are recomputed over the whole input. A date also counts as touched
+    when it has a stored campaign-level row of a campaign that gained its first ad row (the fallback
+    test spans all dates), so the result equals a full rebuild.
     """
     rc = raw.for_client(client_id)
-    db = client_database(client_id)
-    touched = union_all([
-        _touched_dates(rc, "gads_ad_group_ad_legacy", "segments_date", since),
-        _touched_dates(rc, "gads_campaign", "segments_date", since),
-    ]).distinct()
-    stored = read_table(raw.spark, db, "google_ads")
-    kept = stored.join(touched, stored["date"] == touched["__date"], "left_anti")
+    stored = read_table(raw.spark, client_database(client_id), "google_ads")
     ad_keys = rc("gads_ad_group_ad_legacy", ["client_id", "campaign_id"]).select(
         "client_id", F.col("campaign_id").cast("string").alias("campaign_id"))
-    fallback = F.col("ad_group_id") == google.NO_AD_GROUP
-    campaign_level = kept.where(fallback).withColumn("client_id", F.lit(client_id).cast("bigint"))
-    still_fallback = not_in_within_client(campaign_level, ad_keys, "campaign_id").drop("client_id")
-    fresh = channel_report(rc, "google_ads")
-    fresh = fresh.join(touched, fresh["date"] == touched["__date"], "left_semi")
-    rows = union_all([kept.where(~fallback), still_fallback, fresh])
-    return replace_table(rows, db, "google_ads")
+    campaign_level = stored.where(F.col("ad_group_id") == google.NO_AD_GROUP).select(
+        F.lit(client_id).cast("bigint").alias("client_id"), "date", "campaign_id")
+    withdrawn = campaign_level.subtract(
+        not_in_within_client(campaign_level, ad_keys, "campaign_id"))
+    return _refresh_dates(raw, client_id, "google_ads", union_all([
+        _touched_dates(rc, "gads_ad_group_ad_legacy", "segments_date", since),
+        _touched_dates(rc, "gads_campaign", "segments_date", since),
+        withdrawn.select("date")]))
 
 
 # --- folder-level entry points ---------------------------------------------------------------

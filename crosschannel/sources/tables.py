@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +22,10 @@ from crosschannel.functions.text import normalise_source_name
 
 VERSION_MARK = "__v"
 _IDENT = re.compile(r"^[A-Za-z0-9_]+$")
-# Version tables this process wrote, by (database, view name).
-_WRITTEN: dict[tuple[str, str], set[str]] = {}
+# Version tables this process wrote (database.version), and the views that read each.
+_READERS: dict[str, set[str]] = {}
+# Date refreshes that a table takes before it is written whole again.
+MAX_LAYERS = 16
 
 
 def check_identifier(name: str) -> str:
@@ -47,72 +50,124 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
             and spark.catalog.tableExists(f"{database}.{name}"))
 
 
-def replace_table(df: DataFrame, database: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Create ``database`` if absent and replace table ``name`` with ``df``'s rows and schema.
+def _view_query(spark: SparkSession, view: str) -> str | None:
+    """The query of the view ``database.name``, or None if there is no such view."""
+    if not spark.catalog.tableExists(view):
+        return None
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED {view}").where("col_name = 'View Text'").first()
+    return text.data_type if text else None
 
-    Returns the stored table read back.
+
+def _point_views(spark: SparkSession, queries: dict[str, str]) -> None:
+    """Give several views (``database.name``) new queries; if one fails, the others go back.
+
+    Afterwards, version tables that this process wrote and that no view reads any more are dropped.
     """
-    spark = df.sparkSession
+    before = {view: _view_query(spark, view) for view in queries}
+    changed = []
+    try:
+        for view, query in queries.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+            changed.append(view)
+    except Exception:
+        for view in changed:
+            spark.sql(f"DROP VIEW {view}" if before[view] is None
+                      else f"CREATE OR REPLACE VIEW {view} AS {before[view]}")
+        raise
+    for version, readers in list(_READERS.items()):
+        had_readers = bool(readers)
+        for view, query in queries.items():
+            (readers.add if version in query.lower() else readers.discard)(view.lower())
+        if had_readers and not readers:
+            spark.sql(f"DROP TABLE IF EXISTS {version}")
+            del _READERS[version]
+
+
+def _write_version(df: DataFrame, database: str, name: str, fmt: str,
+                   partition_by: tuple[str, ...] = ()) -> str:
+    """Write the rows as a new version table, which no view reads yet; returns its full name."""
     check_identifier(database)
     check_identifier(name)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     stamp = f"{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
-    version = f"{name}{VERSION_MARK}{stamp}"
-    df.write.format(fmt).saveAsTable(f"{database}.{version}")
-    written = _WRITTEN.setdefault((database.lower(), name.lower()), set())
-    written.add(version.lower())
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {database}.{version}")
-    for old in _versions(spark, database, name):
-        if old.lower() != version.lower() and old.lower() in written:
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{old}")
-            written.discard(old.lower())
-    return spark.table(f"{database}.{name}")
+    version = f"{database}.{name}{VERSION_MARK}{stamp}"
+    df.write.format(fmt).partitionBy(*partition_by).saveAsTable(version)
+    _READERS[version.lower()] = set()
+    return version
+
+
+def replace_table(df: DataFrame, database: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Create ``database`` if absent and replace table ``name`` with ``df``'s rows and schema.
+
+    Returns the stored table read back.
+    """
+    version = _write_version(df, database, name, fmt)
+    _point_views(df.sparkSession, {f"{database}.{name}": f"SELECT * FROM {version}"})
+    return df.sparkSession.table(f"{database}.{name}")
+
+
+def replace_dates(df: DataFrame, database: str, name: str, date_column: str,
+                  dates: list[date], fmt: str = "parquet") -> DataFrame:
+    """Replace the rows of ``dates`` in a stored table by ``df``; files of other rows stay as they are.
+
+    The new rows become a version of their own, and in the same catalog change the view leaves
+    those dates out of what it read before. After MAX_LAYERS such changes the table is written
+    whole. Rows without a date are never replaced. Returns the stored table read back.
+    """
+    spark, view = df.sparkSession, f"{database}.{name}"
+    stored = read_table(spark, database, name)
+    if not dates:
+        return stored
+    listed = ", ".join(f"DATE '{d.isoformat()}'" for d in sorted(dates))
+    others = f"coalesce(`{date_column}` NOT IN ({listed}), true)"
+    fresh, query = df.select(stored.columns), _view_query(spark, view)
+    if query is None or query.count("UNION ALL") >= MAX_LAYERS:
+        return replace_table(stored.where(others).unionByName(fresh), database, name, fmt)
+    version = _write_version(fresh, database, name, fmt)
+    _point_views(spark, {view: f"SELECT * FROM ({query}) WHERE {others} "
+                               f"UNION ALL SELECT * FROM {version}"})
+    return spark.table(view)
 
 
 SHARED_DATABASE = "crosschannel_builds"
 
 
-def write_shared_version(df: DataFrame, name: str, spread_by: str | None = None,
-                         fmt: str = "parquet") -> str:
+def write_shared_version(df: DataFrame, name: str, fmt: str = "parquet") -> str:
     """Write every client's rows of report ``name`` once, as a new version partitioned by client.
 
-    Rows are spread over tasks by client and ``spread_by`` (a date column), so a client holding a
-    large share of the rows is written by many tasks, not one. Returns the version table's name.
+    Rows are rebalanced by client: small clients share a task and have one file each, and adaptive
+    execution splits a client that holds a large share of the rows. Returns the table's full name.
     """
-    spark = df.sparkSession
-    check_identifier(name)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {SHARED_DATABASE}")
-    stamp = f"{int(time.time() * 1000):015d}_{uuid.uuid4().hex[:8]}"
-    version = f"{SHARED_DATABASE}.{name}{VERSION_MARK}{stamp}"
-    keys = ["client_id"] + ([spread_by] if spread_by else [])
-    (df.repartition(*keys).write.format(fmt).partitionBy("client_id").saveAsTable(version))
-    return version
+    return _write_version(df.hint("rebalance", "client_id"), SHARED_DATABASE, name, fmt,
+                          ("client_id",))
 
 
-def publish_client_slice(spark: SparkSession, database: str, name: str, shared_version: str,
-                         client_id: int, columns: list[str]) -> DataFrame:
-    """Point a client's table ``database.name`` at its partition of a shared version table.
+def publish_client_slices(spark: SparkSession, database: str, client_id: int,
+                          tables: dict[str, tuple[str, list[str]]]) -> None:
+    """Point a client's tables at its partitions of shared version tables, all or none.
 
-    One catalog change and no data copied; reads prune to the client's partition.
+    ``tables`` has the version's full name and the columns by table name. Only the catalog changes
+    and no data is copied; reads prune to the client's partition.
     """
     check_identifier(database)
-    check_identifier(name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {cols} FROM {shared_version} "
-              f"WHERE client_id = {int(client_id)}")
-    return spark.table(f"{database}.{name}")
+    queries = {}
+    for name, (version, columns) in tables.items():
+        cols = ", ".join(f"`{c}`" for c in columns)
+        queries[f"{database}.{check_identifier(name)}"] = (
+            f"SELECT {cols} FROM {version} WHERE client_id = {int(client_id)}")
+    _point_views(spark, queries)
+
+
+def _current_versions(spark: SparkSession, database: str, name: str) -> list[str]:
+    """The version tables that the view ``database.name`` reads, oldest first."""
+    query = (_view_query(spark, f"{database}.{name}") or "").lower()
+    return [v for v in _versions(spark, database, name) if v.lower() in query]
 
 
 def current_version(spark: SparkSession, database: str, name: str) -> str | None:
-    """The version table the view ``database.name`` reads, or None if there is no such view."""
-    if not table_exists(spark, database, name):
-        return None
-    text = spark.sql(f"SHOW CREATE TABLE {database}.{name}").first()[0].lower()
-    for v in _versions(spark, database, name):
-        if re.search(rf"\b{re.escape(v.lower())}\b", text):
-            return v
-    return None
+    """The latest version table the view ``database.name`` reads, or None if there is none."""
+    return next(reversed(_current_versions(spark, database, name)), None)
 
 
 def superseded_versions(spark: SparkSession, database: str, name: str) -> list[str]:
@@ -121,9 +176,8 @@ def superseded_versions(spark: SparkSession, database: str, name: str) -> list[s
     The library itself only drops versions written by the same process; older ones are listed
     here and left in place.
     """
-    keep = current_version(spark, database, name)
-    return [f"{database}.{v}" for v in _versions(spark, database, name)
-            if keep is None or v.lower() != keep.lower()]
+    keep = _current_versions(spark, database, name)
+    return [f"{database}.{v}" for v in _versions(spark, database, name) if v not in keep]
 
 
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -89,8 +90,12 @@ def test_missing_declared_column_fails_naming_it(spark, sf0001):
 
 
 def test_build_all_clients_isolates_unbuildable_clients(spark, raw):
+    from crosschannel.sources.tables import SHARED_DATABASE
+    jobs.build_all_clients(raw)
+    stored_once = spark.catalog.listTables(SHARED_DATABASE)
     out = jobs.build_all_clients(raw).collect()
-    settings = {r.client_id: r.buildable for r in jobs.normalize_client_sources(
+    assert len(spark.catalog.listTables(SHARED_DATABASE)) == len(stored_once)
+    settings ={r.client_id: r.buildable for r in jobs.normalize_client_sources(
         raw("source_connections", ["client_id", "source_type"])).collect()}
     failed = {r.client_id for r in out if r.failed}
     assert failed == {c for c, ok in settings.items() if not ok}
@@ -117,13 +122,46 @@ def test_incremental_refresh_equals_full_rebuild(spark, raw, channel):
     table = jobs.FACT_OF[channel]
     cid = jobs.busiest_client(raw, table)
     since = jobs.previous_run_time(raw, table, cid, days=60)
-    jobs.build_channel(raw.landed_by(since), cid, channel)
-    if channel == "google_ads":
-        got = jobs.refresh_google_ads(raw, cid, since)
-    else:
-        got = jobs.upsert_channel_dates(raw, cid, channel, since)
-    full = jobs.channel_report(raw.for_client(cid), channel)
-    assert_same_bag(spark_rows(got), spark_rows(full), channel)
+    files = set(jobs.build_channel(raw.landed_by(since), cid, channel).inputFiles())
+    full = spark_rows(jobs.channel_report(raw.for_client(cid), channel))
+    for _ in range(2):  # a second refresh changes nothing
+        if channel == "google_ads":
+            got = jobs.refresh_google_ads(raw, cid, since)
+        else:
+            got = jobs.upsert_channel_dates(raw, cid, channel, since)
+        assert_same_bag(spark_rows(got), full, channel)
+        assert files < set(got.inputFiles())  # what was stored is not written again
+
+
+def test_date_refreshes_end_in_one_table_again(spark, monkeypatch):
+    """Rows made up for the test; one has no date and is never replaced."""
+    from crosschannel.sources import tables
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    day = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    schema, db = "date date, n int", client_database(999_000_004)
+    replace_table(spark.createDataFrame([(d, 0) for d in [*day, None]], schema), db, "daily")
+    want = {None: 0} | dict.fromkeys(day, 0)
+    for n, d in enumerate([*day, day[0]], 1):
+        want[d] = n
+        got = tables.replace_dates(spark.createDataFrame([(d, n)], schema), db, "daily", "date", [d])
+        assert {r.date: r.n for r in got.collect()} == want and got.count() == 4
+    assert len(tables._versions(spark, db, "daily")) == 2
+
+
+def test_failed_publish_keeps_all_earlier_tables_of_a_client(spark):
+    from crosschannel.sources import tables
+    db, frame = client_database(999_000_005), spark.createDataFrame([(1, 7)], "client_id long, n int")
+    for name in ("a", "b"):
+        replace_table(frame, db, name)
+    version = tables.write_shared_version(frame.withColumn("n", F.lit(8)), "made_up")
+    with pytest.raises(Exception, match="no_such_column"):
+        tables.publish_client_slices(spark, db, 1, {
+            "a": (version, ["n"]), "new": (version, ["n"]), "b": (version, ["no_such_column"])})
+    assert [read_table(spark, db, t).first().n for t in ("a", "b")] == [7, 7]
+    assert not tables.table_exists(spark, db, "new")
+    tables.publish_client_slices(spark, db, 1, {t: (version, ["n"]) for t in ("a", "b")})
+    assert [read_table(spark, db, t).first().n for t in ("a", "b")] == [8, 8]
+    assert tables._versions(spark, db, "a") == []
 
 
 def _split_landing(spark, src: str, table: str, parts: int) -> tuple[str, list[str]]:

@@ -116,6 +116,21 @@ def test_sort_merge_joins_give_the_same_answers(spark, odd_dir, duck_odd):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
+def test_google_report_scans_the_ad_table_twice_at_most(spark, sf001):
+    """Also when no join is broadcast: the campaigns with ad rows are read once for both uses."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.maxMetadataStringLength": "2000"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        text = plan_text(google.run_google_ads(spark, sf001))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert 1 <= len(re.findall(r"FileScan .*gads_ad_group_ad_legacy", text)) <= 2
+
+
 def test_unmatched_keys_match_a_count_by_hand(spark, odd_dir):
     """The ad link's orphan rows equal insight rows with no ad row of the same client."""
     from crosschannel.plans import quality
