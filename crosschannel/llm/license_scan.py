@@ -8,6 +8,7 @@ overlap, one that lies within another of the same or a higher priority is suppre
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from collections.abc import Iterable, Iterator
@@ -71,11 +72,15 @@ def default_rules() -> list[Rule]:
 def resolved(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
     """Detections (start, end, rule) without those inside one of the same or a higher priority."""
     kept: list[tuple[int, int, Rule]] = []
-    reach: list[tuple[int, int]] = []
+    starts: list[int] = []  # of the widest kept so far: none lies in another, so both lists ascend
+    ends: list[int] = []
     for start, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1], f[0])):
-        if not any(a <= start and end <= b for a, b in reach):
-            kept.append((start, end, rule))
-            reach.append((start, end))
+        before = bisect.bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        kept.append((start, end, rule))
+        inside = slice(bisect.bisect_left(starts, start), bisect.bisect_right(ends, end))
+        starts[inside], ends[inside] = [start], [end]
     return sorted(kept, key=lambda f: f[:2])
 
 

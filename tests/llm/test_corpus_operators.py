@@ -260,6 +260,21 @@ def test_repeated_passages_equal_a_window_scan(docs, rows, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_detections_inside_a_stronger_one_go():
+    rng = random.Random(6)
+    for _ in range(200):
+        found = []
+        for _ in range(rng.randint(0, 12)):
+            start = rng.randrange(20)
+            found.append((start, start + rng.randint(1, 9),
+                          license_scan.Rule("made-up", rng.randrange(3), "", re.compile(b""))))
+        kept = []
+        for f in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1], f[0])):
+            if not any(a <= f[0] and f[1] <= b for a, b, _ in kept):
+                kept.append(f)
+        assert license_scan.resolved(found) == sorted(kept, key=lambda f: f[:2])
+
+
 def test_license_notices(spark, docs, rows, empty):
     texts = ["This work is CC-BY, cc  by! cc buy", "GNU General Public License, version 3",
              "Licensed under the Apache License, Version 2.0", "all rights reserve", None, "accby",
