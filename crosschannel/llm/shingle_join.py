@@ -97,63 +97,69 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _offered(signed: DataFrame, percent: int) -> DataFrame:
-    """The keys (key, low) by which the sets are joined, common ones last in the order.
+def _identity(shingles: np.ndarray) -> np.uint64:
+    """Half of what a set of shingles is known by."""
+    return np.add.reduce(mix(shingles), dtype=np.uint64)
+
+
+def _offered(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The keys (key, id) by which the texts' sets are joined, common ones last in the order.
 
     Which keys are common is told by marks of a fixed number, the same for every task.
     """
-    counted = signed.where(F.pmod(F.xxhash64("low"), F.lit(COUNTED)) == 0).select(
-        F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_slices(batches, "text"):
+            keys = [sketch_keys(s, percent) for s in shingle_sets(data, offsets, width)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64))], ["key"])
+
+    counted = docs.where(F.pmod(F.xxhash64("id"), F.lit(COUNTED)) == 0).mapInArrow(
+        every, "key long").groupBy("key").agg(F.count("*").alias("n"))
     spot = F.pmod("key", F.lit(_MARKS))
     rows = counted.where(F.col("n") >= COMMON).groupBy(F.floor(spot / 64).alias("row")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(pmod(key, 64) as int))")).alias("bits")).collect()
     marks = np.zeros(_MARKS // 64, np.int64)
     marks[[r.row for r in rows]] = [r.bits for r in rows]
-    shared = signed.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            keys = rows.column("keys").flatten().to_numpy().view(np.uint64)
-            spots = keys % np.uint64(_MARKS)
-            common = (shared.value[spots >> np.uint64(6)] >> (spots & np.uint64(63))) & np.uint64(1)
-            owners, chosen, at = [], [], 0
-            for row, size in enumerate(rows.column("n_shingles").to_pylist()):
-                for _, parts, offers in _segments(size, percent):
-                    order = np.argsort(common[at:at + parts], kind="stable")[:offers]
-                    chosen.append(at + order)
+        for rows, data, offsets in text_slices(batches, "text"):
+            chosen, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for row, shingles in enumerate(shingle_sets(data, offsets, width)):
+                keys = sketch_keys(shingles, percent)
+                spots = keys % np.uint64(_MARKS)
+                common = (shared.value[spots >> np.uint64(6)] >> (spots & np.uint64(63))) & np.uint64(1)
+                first = 0
+                for _, parts, offers in _segments(len(shingles), percent):
+                    order = np.argsort(common[first:first + parts], kind="stable")[:offers]
+                    chosen.append(keys[first + order])
                     owners.append(np.full(len(order), row))
-                    at += parts
-            if chosen:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[np.concatenate(chosen)].view(np.int64)),
-                     rows.column("low").take(pa.array(np.concatenate(owners)))], ["key", "low"])
+                    first += parts
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(chosen).view(np.int64)),
+                 rows.column("id").take(pa.array(np.concatenate(owners)))], ["key", "id"])
 
-    return signed.select("n_shingles", "low", "keys").mapInArrow(offer, "key long, low long")
+    return docs.mapInArrow(offer, "key long, id long")
 
 
-def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _signatures(docs: DataFrame, width: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
-            sizes, low, high, keys, short = [], [], [], [], []
+            sizes, low, high, short = [], [], [], []
             for shingles in shingle_sets(data, offsets, width):
                 sizes.append(len(shingles))
-                low.append(np.add.reduce(mix(shingles), dtype=np.uint64))
-                high.append(np.add.reduce(mix(shingles ^ _FACTORS[0]), dtype=np.uint64))
-                keys.append(sketch_keys(shingles, percent))
+                low.append(_identity(shingles))
+                high.append(_identity(shingles ^ _FACTORS[0]))
                 flips = np.bincount((shingles % np.uint64(SHORT_BITS)).astype(int),
                                     minlength=SHORT_BITS)
                 short.append(np.packbits(flips % 2 == 1).view(np.int64))
-            cuts = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 rows.column("id"), pa.array(sizes, pa.int64()),
                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (low, high)),
-                pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(keys).view(np.int64))),
                 pa.ListArray.from_arrays(
                     pa.array(np.arange(len(short) + 1) * (SHORT_BITS // 64), pa.int32()),
                     pa.array(np.concatenate(short)))],
-                ["id", "n_shingles", "low", "high", "keys", "sketch"])
-    return docs.mapInArrow(sign, "id long, n_shingles long, low long, high long, "
-                           "keys array<bigint>, sketch array<bigint>")
+                ["id", "n_shingles", "low", "high", "sketch"])
+    return docs.mapInArrow(sign, "id long, n_shingles long, low long, high long, sketch array<bigint>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -180,9 +186,9 @@ def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
     ).select("a", "b"))
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = with_mark(texts, marks_of(ids), "id").where("maybe").select("id", "text")
-    # Both joins find the sets where they lie.
+    # Shuffled once: both joins find the sets where they lie.
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = durable(_sets(wanted, width).repartition(parts, "id"))
+    sets = _sets(wanted, width).repartition(parts, "id")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return open_pairs.join(of(sets, "a", "shingles"), "a").join(of(sets, "b", "shingles"), "b").where(
         (100 + percent) * shared >= percent * (F.size("shingles_a") + F.size("shingles_b"))
@@ -239,16 +245,19 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
     result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = durable(_signatures(texts, width, percent))
+    signed = durable(_signatures(texts, width))
     classes = durable(signed.where("n_shingles > 0").groupBy("low", "high").agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("n"),
         F.first("sketch").alias("sketch")))
-    offered = _offered(signed, percent).repartition("key")  # once, for both uses
-    shared = offered.groupBy("key").agg(F.min("low").alias("x"), F.max("low").alias("y")).where(
+    # Keys take more room than anything else: only one text of each class offers some.
+    first = with_mark(texts, marks_of(classes.select(F.col("first_id").alias("id"))), "id")
+    offered = _offered(first.where("maybe").select("id", "text"), width, percent)
+    offered = offered.repartition("key")  # once, for both uses
+    shared = offered.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where(
         "x != y").select(F.col("key").alias("shared_key"))
     members = offered.join(shared, F.col("key") == F.col("shared_key"), "left_semi").distinct()
-    members = durable(members.join(classes.select("low", "first_id", "n"), "low").select(
-        "key", F.col("first_id").alias("id"), F.col("n").alias("n_shingles")))
+    members = durable(members.join(classes.select(
+        F.col("first_id").alias("id"), F.col("n").alias("n_shingles")), "id"))
     # Keys shared by the very same documents bring the same pairs: one of them is enough.
     groups = durable(members.groupBy("key").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")))
