@@ -4,6 +4,7 @@ A report table ``<database>.<name>`` is a view over the latest version table
 ``<database>.<name>__v<stamp>``. Replacing it writes a new version table first and only then
 repoints the view, so a write that fails half way leaves the previous rows readable, a rerun never
 appends, and the schema is whatever the new rows have. Repointing a view is one catalog change.
+:func:`replace_dates` adds a version that holds some dates only; the view then reads several.
 
 Superseded versions are dropped only when this process wrote them; versions left by earlier runs
 stay in place, and :func:`superseded_versions` lists them for an operator to drop.
