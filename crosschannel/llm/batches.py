@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Bytes of text that a task handles at a time; one longer text is handled alone.
 SLICE_BYTES = 2 << 20
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str,
@@ -37,11 +38,20 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str,
 
 def durable(df: DataFrame) -> DataFrame:
     """The rows, written to the shared folder of `spark.checkpoint.dir`, so that a lost executor
-    costs no recomputation of what came before. Sessions without that setting get a folder."""
-    context = df.sparkSession.sparkContext
+    costs no recomputation of what came before. Sessions without that setting get a folder.
+
+    The shuffle files behind the rows go as soon as the rows are written, as nothing needs them then.
+    """
+    context, conf = df.sparkSession.sparkContext, df.sparkSession.conf
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        rows = df.select("*")  # takes the setting from when it is made
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
+    return rows.checkpoint()
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -7,7 +7,8 @@ words, hence every document need only offer some more words than that as join ke
 the most bits first, as they are the rarest. How many words a sketch has depends on a band of
 sizes, in which a document meets all that are close enough in size. Documents that share a key are
 compared by a short sketch first, whose differing bits are again at most as many as the shingles
-that only one has, and shingle by shingle if that leaves them in question.
+that only one has, by a finer one if they are long, and shingle by shingle if that leaves them in
+question.
 
 Documents with the same shingles are compared once. In a group that shares a key, a few members are
 compared with all others; once a group is connected it needs no further comparison, and else more
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosschannel.llm.batches import durable, text_slices
@@ -32,7 +33,8 @@ _FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                      0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 #: Upper end of a size band over its lower end.
 BAND = 1.5
-#: Bits of the short sketch that every document has besides.
+#: Bits of the short sketch that every document has besides. Sets of over half as many shingles fill
+#: it up, so they have a finer one too, of two to four bits a shingle.
 SHORT_BITS = 1024
 #: Keys of one document in COUNTED count towards the common ones; a key is common from COMMON on.
 #: This only decides which keys are offered first, not what is found.
@@ -141,56 +143,82 @@ def _offered(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(offer, "key long, id long")
 
 
+def _bits(shingles: np.ndarray, size: int) -> np.ndarray:
+    """A sketch of `size` bits as 64-bit words, each shingle flipping one bit."""
+    flips = np.bincount((shingles % np.uint64(size)).astype(int), minlength=size)
+    return np.packbits(flips % 2 == 1).view(np.int64)
+
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, values)]), pa.int32()),
+                                    pa.array(np.concatenate(values).view(np.int64)))
+
+
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
-            sizes, low, high, short = [], [], [], []
+            sizes, low, high, short, fine = [], [], [], [], []
             for shingles in shingle_sets(data, offsets, width):
-                sizes.append(len(shingles))
+                size = len(shingles)
+                sizes.append(size)
                 low.append(_identity(shingles))
                 high.append(_identity(shingles ^ _FACTORS[0]))
-                flips = np.bincount((shingles % np.uint64(SHORT_BITS)).astype(int),
-                                    minlength=SHORT_BITS)
-                short.append(np.packbits(flips % 2 == 1).view(np.int64))
+                short.append(_bits(shingles, SHORT_BITS))
+                fine.append(_bits(shingles, 2 << (size - 1).bit_length()) if 2 * size > SHORT_BITS
+                            else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays([
                 rows.column("id"), pa.array(sizes, pa.int64()),
                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (low, high)),
-                pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(short) + 1) * (SHORT_BITS // 64), pa.int32()),
-                    pa.array(np.concatenate(short)))],
-                ["id", "n_shingles", "low", "high", "sketch"])
-    return docs.mapInArrow(sign, "id long, n_shingles long, low long, high long, sketch array<bigint>")
+                _lists(short), _lists(fine)], ["id", "n_shingles", "low", "high", "short", "fine"])
+    return docs.mapInArrow(sign, "id long, n_shingles long, low long, high long, "
+                                 "short array<bigint>, fine array<bigint>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
-            sets = list(shingle_sets(data, offsets, width))
-            cuts = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(
-                cuts, pa.array(np.concatenate(sets).view(np.int64)))], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), _lists(list(shingle_sets(data, offsets, width)))],
+                ["id", "shingles"])
     return docs.mapInArrow(hashes, "id long, shingles array<bigint>")
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
-             percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    def of(table: DataFrame, name: str, *columns: str) -> DataFrame:
-        return table.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+def _of(table: DataFrame, name: str, *columns: str) -> DataFrame:
+    return table.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda total, bits: total + bits)
-    open_pairs = durable(pairs.join(of(classes, "a", "sketch", "n_shingles"), "a").join(
-        of(classes, "b", "sketch", "n_shingles"), "b").where(
+
+def _in_question(pairs: DataFrame, classes: DataFrame, sketch: str, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by their sketches. Where one has twice the bits of the
+    other, its halves are laid over each other first; an empty one leaves any pair in question."""
+    def xor(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda left, right: left.bitwiseXOR(right))
+
+    def fitted(own: str, other: str) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, xor(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half))
+                      ).otherwise(F.col(own))
+
+    a, b = f"{sketch}_a", f"{sketch}_b"
+    differing = F.aggregate(xor(fitted(a, b), fitted(b, a)), F.lit(0),
+                            lambda total, word: total + F.bit_count(word))
+    return durable(pairs.join(_of(classes, "a", sketch, "n_shingles"), "a").join(
+        _of(classes, "b", sketch, "n_shingles"), "b").where(
         (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
     ).select("a", "b"))
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
+             percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
+    open_pairs = _in_question(pairs, classes, "short", percent)
+    open_pairs = _in_question(open_pairs, classes, "fine", percent)
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = with_mark(texts, marks_of(ids), "id").where("maybe").select("id", "text")
     # Shuffled once: both joins find the sets where they lie.
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = _sets(wanted, width).repartition(parts, "id")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return open_pairs.join(of(sets, "a", "shingles"), "a").join(of(sets, "b", "shingles"), "b").where(
+    return open_pairs.join(_of(sets, "a", "shingles"), "a").join(_of(sets, "b", "shingles"), "b").where(
         (100 + percent) * shared >= percent * (F.size("shingles_a") + F.size("shingles_b"))
     ).select("a", "b")
 
@@ -239,23 +267,24 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
     """A row for each document: id, n_shingles and component_id.
 
     Documents are linked when the Jaccard similarity of their sets of lower-cased `width`-word
-    shingles is `percent` or more; component_id is the smallest id that links lead to. NULL texts and
-    texts without words are linked with nothing. Ids are whole numbers; rows that repeat an id
-    are compared by each of their texts. Other columns are ignored; an empty table gives an empty
-    result.
+    shingles is `percent` (50 to 100) or more; component_id is the smallest id that links lead to.
+    NULL texts and texts without words are linked with nothing. Ids are whole numbers; rows that
+    repeat an id are compared by each of their texts. Other columns are ignored; an empty table
+    gives an empty result.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be from 50 to 100, not {percent}")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = durable(_signatures(texts, width))
     classes = durable(signed.where("n_shingles > 0").groupBy("low", "high").agg(
         F.min("id").alias("first_id"), F.first("n_shingles").alias("n"),
-        F.first("sketch").alias("sketch")))
+        F.first("short").alias("short"), F.first("fine").alias("fine")))
     # Keys take more room than anything else: only one text of each class offers some.
     first = with_mark(texts, marks_of(classes.select(F.col("first_id").alias("id"))), "id")
     offered = _offered(first.where("maybe").select("id", "text"), width, percent)
-    offered = offered.repartition("key")  # once, for both uses
-    shared = offered.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where(
-        "x != y").select(F.col("key").alias("shared_key"))
-    members = offered.join(shared, F.col("key") == F.col("shared_key"), "left_semi").distinct()
+    holders = Window.partitionBy("key")
+    members = offered.withColumns({"x": F.min("id").over(holders), "y": F.max("id").over(holders)}
+                                  ).where("x != y").select("key", "id").distinct()
     members = durable(members.join(classes.select(
         F.col("first_id").alias("id"), F.col("n").alias("n_shingles")), "id"))
     # Keys shared by the very same documents bring the same pairs: one of them is enough.
@@ -268,7 +297,7 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
     members = durable(members.join(same, F.col("key") == F.col("kept_key"), "left_semi").join(
         weights, "id"))
     links = _links(members, classes.select(F.col("first_id").alias("id"), F.col("n").alias("n_shingles"),
-                                           "sketch"), texts, width, percent)
+                                           "short", "fine"), texts, width, percent)
     known = signed.select("id", "n_shingles", F.struct("low", "high").alias("set")).join(
         classes.select(F.struct("low", "high").alias("set"), "first_id"), "set", "left")
     if links is None:

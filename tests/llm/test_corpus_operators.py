@@ -181,6 +181,30 @@ def test_near_copies_equal_all_pairs(docs, rows, empty, width, percent):
     assert shingle_join.similar_documents(empty).count() == 0
 
 
+def test_long_near_copies_equal_all_pairs(spark):
+    """Made-up texts long enough for finer sketches, each with changed words, up to many of them."""
+    rng = random.Random(8)
+    texts = {}
+    for base in range(3):
+        words = [str(rng.randrange(5000)) for _ in range(700 + 500 * base)]
+        for copy, changes in enumerate((0, 3, 20, 34, 45, 60, 200)):
+            changed, at = list(words), rng.sample(range(len(words)), changes)
+            for k in at:
+                changed[k] = "changed"
+            texts[10 * base + copy] = changed + words[:100 * copy]
+    sets = {i: {tuple(w[k:k + 4]) for k in range(len(w) - 3)} for i, w in texts.items()}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    root = {i: i for i in sets}
+    for a, b in links:
+        old, new = max(root[a], root[b]), min(root[a], root[b])
+        root = {i: new if r == old else r for i, r in root.items()}
+    assert 3 < len(set(root.values())) < len(sets)
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    got = by_id(shingle_join.similar_documents(table, width=4, percent=80), "component_id")
+    assert got == {i: (r,) for i, r in root.items()}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 40).selectExpr("id as a", "id - 1 as b")
     assert {(r.node, r.root) for r in components.components(links).collect()} == {
