@@ -26,7 +26,7 @@ from crosschannel.llm.batches import durable, text_slices
 from crosschannel.llm.token_counts import byte_symbols
 
 #: Chunks whose ids a worker keeps; beyond it the table starts anew, which changes no result.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 100_000
 #: Token that closes each document.
 SEPARATOR = 0
 
