@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -34,13 +35,15 @@ SEPARATOR = 0
 class ChunkEncoder:
     """Token ids of texts by a byte-level vocabulary file (`.json`), from a table of their chunks.
 
-    A chunk is a space and what follows up to the next single space. The vocabulary's split
-    pattern never joins characters across such a border, so chunks can be encoded alone. A special
-    token's own string in a text is that token.
+    A chunk ends before each space that follows a character other than white space. The
+    vocabulary's split pattern never joins characters across such a border, so chunks can be encoded
+    alone; a run of white space of any kind stays whole. A special token's own string in a text is
+    that token.
     """
 
     SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
     _CHUNKS = regex.compile(r"(?<=\S)(?= )", regex.V1)
+    _SPACE_IN_RUN = re.compile(r"\s ")
 
     def __init__(self, path: str):
         import tiktoken
@@ -58,7 +61,7 @@ class ChunkEncoder:
         self._known: dict[str, bytes] = {}
 
     def _chunks(self, text: str) -> list[str]:
-        if "  " in text:  # a run of spaces stays whole
+        if self._SPACE_IN_RUN.search(text):  # not every space is a border
             return self._CHUNKS.split(text)
         first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]

@@ -95,6 +95,19 @@ def test_packing_is_gapless_and_holds_every_token(docs, rows, empty):
     assert packing.packed(empty, path).count() == 0
 
 
+def test_mixed_white_space_is_encoded_as_by_the_library():
+    """Made-up texts with runs of spaces and other white space, as pages often hold them."""
+    from tokenizers import Tokenizer
+    path = vocabulary_file("byte_bpe_50k.json")
+    known = Tokenizer.from_file(path)
+    rng = random.Random(9)
+    texts = ["a \u00a0 \u00a0 b", "a\n \n b", *(
+        "".join(rng.choices(["a", "é1", "!", " ", " ", "\u00a0", "\n", "\t", "\u3000"], k=12))
+        for _ in range(500))]
+    want = [np.array(known.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert packing.ChunkEncoder(path).encode(texts) == want
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     mixed = mixing.taken_sizes(docs, block_words=8, shards=4).collect()
     sizes = {i: len(WORD.findall(t or "")) for i, t, *_ in rows}
