@@ -47,9 +47,16 @@ class Rule:
 
 
 def phrase_pattern(text: str) -> re.Pattern[bytes]:
-    """A pattern over lower-cased bytes in which spaces match whatever separates words."""
+    """A pattern over lower-cased bytes in which spaces match whatever separates words.
+
+    A plain beginning comes before the check of what precedes it, as the search can then skip to it.
+    Alternatives stand in groups.
+    """
+    plain = re.match(r"[0-9a-z]{2,}(?![0-9a-z?*+{])", text)
+    head = plain[0] if plain else ""
+    text = text[len(head):]
     body = re.sub(r" (?!\?)", lambda _: _BETWEEN, text.replace(" ?", f"(?:{_BETWEEN})?"))
-    return re.compile(f"(?<!{_IN})(?:{body})(?!{_IN})".encode("latin-1"), re.S)
+    return re.compile(f"{head}(?<!{_IN}{head}){body}(?!{_IN})".encode("latin-1"), re.S)
 
 
 def read_rules(lines: Iterable[str]) -> list[Rule]:

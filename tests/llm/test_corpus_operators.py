@@ -312,6 +312,27 @@ def test_detections_inside_a_stronger_one_go():
         assert license_scan.resolved(found) == sorted(kept, key=lambda f: f[:2])
 
 
+@pytest.mark.parametrize("text, label", [
+    ("see https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"),
+    ("http://creativecommons.org/licenses/by-nc-nd/3.0/de/", "cc-by-nc-nd"),
+    ("https://creativecommons.org/licenses/by/4.0/legalcode", "cc-by"),
+    ("https://creativecommons.org/publicdomain/zero/1.0/", "cc0-1.0"),
+    ("http://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"),
+    ("https://www.gnu.org/licenses/old-licenses/gpl-2.0.html", "gpl-2.0"),
+    ("https://opensource.org/licenses/MIT", "mit"),
+    ("Text: CC BY-SA 4.0", "cc-by,cc-by-sa"),
+    ("Photo (CC-BY-NC-SA)", "cc-by,cc-by-nc-sa"),
+    ("LGPLv2.1", "lgpl-2.1"),
+    ("Altered source versions must be plainly marked as such", "zlib"),
+    ("Tous droits réservés", "reserved"),
+])
+def test_links_abbreviations_and_licence_texts(text, label):
+    scanner, raw = license_scan.Scanner(license_scan.default_rules()), lower(text).encode()
+    gates = scanner.gates(raw, np.array([0, len(raw)])).get(0, set())
+    places, found = scanner.scan(raw, gates)
+    assert ",".join(sorted({x for _, x in places} | {rule.label for *_, rule in found})) == label
+
+
 def test_license_notices(spark, docs, rows, empty):
     texts = ["This work is CC-BY, cc  by! cc buy", "GNU General Public License, version 3",
              "Licensed under the Apache License, Version 2.0", "all rights reserve", None, "accby",
