@@ -22,7 +22,7 @@ from crosschannel.llm.batches import text_slices
 #: Bytes of a window, and widths of the filters over them.
 WINDOW, WIDTHS = 256, (2, 3, 4)
 UNKNOWN = "und"
-#: Bytes that can belong to a letter: ASCII letters and everything beyond ASCII.
+#: Bytes that the network reads, as they can belong to a letter: ASCII letters and everything beyond ASCII.
 LETTER = np.zeros(256, bool)
 LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 #: Digits, symbols and control bytes are read as one, so that junk in a text carries no signal.
@@ -153,7 +153,8 @@ def identified(docs: DataFrame, network: ByteNetwork | None, *, carried: tuple[s
                 sums = np.zeros((rows.num_rows, len(model.labels)))
                 np.add.at(sums, owners, odds)
                 weight = np.bincount(owners, letters, rows.num_rows)
-                best, with_letters = sums.argmax(axis=1), weight > 0
+                best = sums.argmax(axis=1)
+                with_letters = rows.column("lettered").to_numpy(zero_copy_only=False)
                 names = [model.labels[b] if ok else UNKNOWN
                          for b, ok in zip(best, with_letters, strict=True)]
                 scores = np.where(with_letters, sums.max(axis=1) / np.maximum(weight, 1), 0)
@@ -163,7 +164,9 @@ def identified(docs: DataFrame, network: ByteNetwork | None, *, carried: tuple[s
                  *(rows.column(c) for c in extra)], ["id", "lang_pred", "score", *extra])
 
     extra = ["document"] if carried else []
+    lettered = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                         lettered.alias("lettered"),
                          *(F.struct(*carried).alias(c) for c in extra))
     schema = StructType([StructField("id", docs.schema[id_column].dataType),
                          StructField("lang_pred", StringType()), StructField("score", DoubleType()),

@@ -144,13 +144,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     kinds = {"aa": "the of and ing tion".split(), "bb": "der und ich schen ung".split()}
     made = [(i, " ".join("".join(rng.choices(kinds[k], k=2)) for _ in range(rng.randint(4, 200))),
              None, k, "clash", 1) for i, k in enumerate(["aa", "bb"] * 150)]
-    made += [(1000, None, None, None, "", 1), (1001, "12 34 !", None, "aa", "", 1)]
+    made += [(1000, None, None, None, "", 1), (1001, "12 34 !", None, "aa", "", 1),
+             (1002, "😀 — “12” €", None, None, "", 1), (1003, "é", None, None, "", 1)]
     table = spark.createDataFrame(made, SCHEMA)
     network = language.train(table, F.col("doc_id") % 3 != 1, steps=150)
     found = by_id(language.identified(table, network), "lang_pred", "score")
     right = [found[i][0] == k for i, _, _, k, *_ in made[:300] if i % 3 == 1]
     assert np.mean(right) > 0.95
-    assert found[1000] == found[1001] == ("und", 0.0)
+    assert found[1000] == found[1001] == found[1002] == ("und", 0.0) != found[1003]
     assert all(0 <= score <= 1 for _, score in found.values())
     assert language.train(empty, F.lit(True)) is None
     assert language.identified(table, None).where("lang_pred != 'und'").count() == 0
