@@ -1,6 +1,6 @@
 """Toxicity scores by the nearest labelled examples, found exactly by TF-IDF cosine.
 
-The words that best tell labelled texts apart form the vocabulary. Labelled examples lie in an
+The words that tell labelled texts apart better than chance would form the vocabulary. Labelled examples lie in an
 inverted index: each word has its weights in all examples, in blocks, and the highest weight of
 each block. These highest weights bound what a block can hold; only blocks whose bound reaches the
 k-th best example so far are scored. The nearest examples vote, each by its similarity.
@@ -28,13 +28,11 @@ STEM = 4
 PRIOR_VOTES = 1.0
 #: Chi-squared statistic from which a word counts as telling (chance alone: one word in a million).
 TELLING = 25.0
-#: Part of the label's variance that a word must explain too; it counts once examples are many.
-EXPLAINED = 0.01
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's distinct lower-cased words (runs of letters) and their stems, with its label and
-    the least hash of them all, which near copies mostly share."""
+    the least hash of the words with another stem, which near copies mostly share."""
     for rows, data, offsets in text_slices(batches, "text", 1 << 20):
         low = LOWER[data]
         starts, ends, firsts = word_spans(low, offsets, LETTER)
@@ -45,15 +43,18 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             own |= {word[:STEM] for word in own}
             words.extend(own)
             labels.extend([label] * len(own))
-            kinds.extend([min(map(zlib.crc32, own), default=0)] * len(own))
+            least = min(own, key=zlib.crc32, default=b"")[:STEM]
+            first = min((zlib.crc32(w) for w in own if w[:STEM] == least), default=0)
+            other = min((zlib.crc32(w) for w in own if w[:STEM] != least), default=0)
+            kinds.extend(other if word[:STEM] == least else first for word in own)
         yield pa.RecordBatch.from_arrays(
             [pa.array(words, pa.binary()), pa.array(labels, pa.int32()),
              pa.array(kinds, pa.int64())], ["word", "label", "kind"])
 
 
-def vocabulary(examples: DataFrame, size: int) -> list[bytes]:
-    """The `size` words or stems at most whose presence goes best with the label, by the chi-squared
-    statistic, which must reach TELLING and explain EXPLAINED of the label. Near copies count once."""
+def vocabulary(examples: DataFrame) -> list[bytes]:
+    """All words and stems whose presence goes with the label: their chi-squared statistic reaches
+    TELLING. Near copies count once."""
     known = examples.groupBy("label").count().collect()
     of = {r.label: r["count"] for r in known}
     ones, zeros = of.get(1, 0), of.get(0, 0)
@@ -65,9 +66,7 @@ def vocabulary(examples: DataFrame, size: int) -> list[bytes]:
     rate = F.col("n") / (ones + zeros)
     apart = F.col("a") / ones - (F.col("n") - F.col("a")) / zeros
     statistic = apart * apart * ones * zeros / (ones + zeros) / (rate * (1 - rate) + 1e-9)
-    best = seen.withColumn("gain", statistic).where(
-        F.col("gain") >= max(TELLING, EXPLAINED * (ones + zeros)))
-    return [bytes(r.word) for r in best.orderBy(F.desc("gain"), "word").limit(size).collect()]
+    return sorted(bytes(r.word) for r in seen.where(statistic >= TELLING).select("word").collect())
 
 
 def term_counts(docs: DataFrame, words: list[bytes], keep: list[str]) -> DataFrame:
@@ -109,54 +108,78 @@ class ExampleIndex:
 
     def __init__(self, idf: np.ndarray, rows: list[tuple[int, int, list[int], list[int]]]):
         self.idf = idf
-        vectors = np.zeros((len(rows), len(idf)), np.float32)
-        for i, (_, _, terms, counts) in enumerate(rows):
-            vectors[i, terms] = self.weigh(np.array(terms, int), np.array(counts, float))
-        named = vectors.any(axis=1)
+        owners = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])
+        terms = np.array([t for r in rows for t in r[2]], np.int64)
+        weights = (1 + np.log(np.array([c for r in rows for c in r[3]], float))) * idf[terms]
+        norms = np.sqrt(np.bincount(owners, weights * weights, len(rows)))
+        weights = (weights / np.maximum(norms[owners], 1e-9)).astype(np.float32)
+        named = norms > 0
         labels = np.array([r[1] for r in rows], np.float32)
         self.rate = float(labels.mean()) if len(labels) else 0.0
         #: What a text without any word of the vocabulary gets.
         silent = labels[~named]
         self.silent = float((silent.sum() + PRIOR_VOTES * self.rate) / (len(silent) + PRIOR_VOTES))
         # Examples with the same strongest word lie together, which keeps the blocks' bounds low.
-        order = np.flatnonzero(named)
-        if len(order):
-            order = order[np.lexsort((vectors[order].max(axis=1), vectors[order].argmax(axis=1)))]
+        ascending = np.lexsort((weights, owners))
+        strongest = ascending[np.flatnonzero(np.diff(owners[ascending], append=len(rows)))]
+        order = owners[strongest[np.lexsort((weights[strongest], terms[strongest]))]]
         blocks = -(-len(order) // BLOCK)
         self.labels = np.zeros(blocks * BLOCK, np.float32)
         self.labels[:len(order)] = labels[order]
         self.ids = np.zeros(blocks * BLOCK, np.int64)
         self.ids[:len(order)] = [rows[i][0] for i in order]
-        weights = np.zeros((blocks * BLOCK, len(idf)), np.float32)
-        weights[:len(order)] = vectors[order]
-        self.weights = np.ascontiguousarray(weights.T).reshape(len(idf), blocks, BLOCK)
-        self.highest = self.weights.max(axis=2) if blocks else np.zeros((len(idf), 0), np.float32)
+        place = np.zeros(len(rows), np.int64)
+        place[order] = np.arange(len(order))
+        places = place[owners]
+        self.highest = np.zeros((len(idf), blocks), np.float32)
+        np.maximum.at(self.highest, (terms, places // BLOCK), weights)
+        # The postings of a word in a block lie from begins[word, block] to begins[word, block + 1].
+        by_term = np.lexsort((places, terms))
+        self.places, self.weights = places[by_term], weights[by_term]
+        self.begins = np.searchsorted(
+            terms[by_term] * (blocks + 1) + self.places // BLOCK,
+            np.arange(len(idf) * (blocks + 1))).reshape(len(idf), blocks + 1)
 
     def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.idf[terms]
         return weights / max(float(np.sqrt(weights @ weights)), 1e-9)
 
+    def _similarities(self, terms: np.ndarray, query: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosine with each example of the blocks, by block and place in it."""
+        begins = self.begins[terms[:, None], blocks].ravel()
+        sizes = self.begins[terms[:, None], blocks + 1].ravel() - begins
+        pair = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(pair)) + (begins - np.cumsum(sizes) + sizes)[pair]
+        term, block = np.divmod(pair, len(blocks))
+        return np.bincount(block * BLOCK + self.places[at] % BLOCK, query[term] * self.weights[at],
+                           len(blocks) * BLOCK)
+
     def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and similarities of the NEIGHBOURS nearest examples, and of all ties with the last."""
         query = self.weigh(terms, counts).astype(np.float32)
         bounds = query @ self.highest[terms]
-        order = np.argsort(-bounds, kind="stable")
-        places, found, least, done = [], [], 0.0, 0
-        step = 2
-        while done < len(order) and bounds[order[done]] >= max(least, 1e-6) - 1e-6:
-            blocks = order[done:done + step]
-            scores = np.tensordot(query, self.weights[terms[:, None], blocks[None, :]], 1)
-            places.append((blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel())
-            found.append(scores.ravel())
-            every = np.concatenate(found)
-            if len(every) > NEIGHBOURS:
-                least = float(np.partition(every, -NEIGHBOURS)[-NEIGHBOURS])
-            done, step = done + step, step * 2
-        if not found:
+        if not len(bounds):
             return np.zeros(0, int), np.zeros(0, np.float32)
-        every, at = np.concatenate(found), np.concatenate(places)
-        near = every >= max(least, 1e-6) - 1e-6
-        return at[near], every[near]
+        first = np.argsort(-bounds, kind="stable")[:2]
+        least = self._least(self._similarities(terms, query, first))
+        blocks = np.flatnonzero(bounds >= least - 1e-6)
+        if len(blocks) * 8 < len(bounds):
+            every = self._similarities(terms, query, blocks)
+            places = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        else:  # so many blocks that whole postings are faster
+            own = [slice(a, b) for a, b in self.begins[terms][:, [0, -1]].tolist()]
+            every = np.bincount(np.concatenate([self.places[x] for x in own]), np.concatenate(
+                [w * self.weights[x] for w, x in zip(query, own, strict=True)]), len(self.labels))
+            places = np.arange(len(every))
+        near = every >= self._least(every) - 1e-6
+        return places[near], every[near]
+
+    @staticmethod
+    def _least(scores: np.ndarray) -> float:
+        """The similarity of the last of the NEIGHBOURS nearest; above 0."""
+        if len(scores) <= NEIGHBOURS:
+            return 2e-6
+        return max(float(np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS]), 2e-6)
 
     def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """The score of a text, and the ids of its three nearest examples."""
@@ -172,7 +195,7 @@ class ExampleIndex:
 
 def scored(docs: DataFrame, labels: DataFrame, learn_from: Column, *, label_column: str = "toxic",
            id_column: str = "doc_id", text_column: str = "text", examples: int = 8000,
-           words: int = 256, seed: int = 7) -> DataFrame:
+           seed: int = 7) -> DataFrame:
     """A row for each document: id, score (0 to 1) and nearest (ids of up to three examples).
 
     `labels` has 0 or 1 by document id. At most `examples` labelled documents for which
@@ -187,7 +210,7 @@ def scored(docs: DataFrame, labels: DataFrame, learn_from: Column, *, label_colu
                                    F.col(label_column).cast("int").alias("label")
                                    ).orderBy(F.xxhash64("id", F.lit(seed)), "label").limit(examples)
     known = durable(texts.join(F.broadcast(chosen), "id"))
-    telling = vocabulary(known, words)
+    telling = vocabulary(known)
     rows = term_counts(known, telling, ["id", "label"]).collect() if telling else []
     vectors = durable(term_counts(texts, telling, ["id"]))
     total = vectors.count()

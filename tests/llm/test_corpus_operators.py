@@ -263,6 +263,19 @@ def test_toxicity_of_held_out_texts(spark, empty):
     assert toxicity.scored(empty, truth, F.lit(True)).count() == 0
 
 
+def test_each_of_many_rare_insults_counts(spark):
+    """The insults are a hundred words made up for the test, each in eight of 8000 examples."""
+    rng = random.Random(2)
+    insults = [f"{a}{b}zurg" for a in "qwxyzkvjpm" for b in "qwxyzkvjpm"]
+    made = [(i, " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(8))
+             + (" " + insults[i // 10 % 100] if i % 10 == 0 else "")) for i in range(8000)]
+    truth = spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in made], "doc_id long, toxic int")
+    made += [(10_000 + i, f"some {word} text") for i, word in enumerate(insults)]
+    table = spark.createDataFrame([*made, (20_000, "some text")], "doc_id long, text string")
+    got = by_id(toxicity.scored(table, truth, F.lit(True)), "score")
+    assert min(got[10_000 + i][0] for i in range(100)) >= 0.3 > got[20_000][0]
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(1)
     examples = []
@@ -270,7 +283,10 @@ def test_nearest_examples_equal_brute_force():
         terms = np.sort(rng.choice(30, rng.integers(1, 5), replace=False))
         examples.append((i, int(i % 3 == 0), terms.tolist(), rng.integers(1, 4, len(terms)).tolist()))
     index = toxicity.ExampleIndex(np.linspace(1, 3, 30), examples)
-    dense = index.weights.reshape(30, -1)
+    dense = np.zeros((30, len(index.ids)))
+    place = {i: p for p, i in enumerate(index.ids[:len(examples)].tolist())}
+    for i, _, terms, counts in examples:
+        dense[terms, place[i]] = index.weigh(np.array(terms), np.array(counts, float))
     for _, _, terms, counts in examples[:50]:
         terms, counts = np.array(terms), np.array(counts, float)
         every = index.weigh(terms, counts) @ dense[terms]
