@@ -31,3 +31,15 @@ def components(links: DataFrame) -> DataFrame:
         if after == before:
             return edges
         before = after
+
+
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The roots (node, root) of `components` after more links (a, b); only the components that the
+    links touch are joined again."""
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")),
+                         end, "left").withColumn(end, F.coalesce(f"root_{end}", end)).drop(f"root_{end}")
+    moved = components(durable(ends.where("a != b").distinct()))
+    after = roots.join(moved.select(F.col("node").alias("root"), F.col("root").alias("moved")), "root", "left")
+    return durable(after.select("node", F.coalesce("moved", "root").alias("root")).union(moved))

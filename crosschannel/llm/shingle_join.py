@@ -10,9 +10,10 @@ compared by a short sketch first, whose differing bits are again at most as many
 that only one has, by a finer one if they are long, and shingle by shingle if that leaves them in
 question.
 
-Documents with the same shingles are compared once. In a group that shares a key, a few members are
-compared with all others; once a group is connected it needs no further comparison, and else more
-members take their turn, until every pair is either connected or compared.
+Most links join copies that share nearly all keys. So the first few keys of each document find the
+bulk of the components, each copy being compared with two others at most. All keys are then
+offered under the name of the component reached so far: a key that one component alone offers is
+done with, and only the members of the others are compared further, in blocks of a fixed size.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosschannel.llm.batches import durable, text_slices
-from crosschannel.llm.components import components
+from crosschannel.llm.components import components, joined_components
 from crosschannel.llm.fingerprints import LOWER, SPACE, SpanHasher, mix, word_spans
 from crosschannel.llm.marks import marks_of, with_mark
 
@@ -39,7 +41,12 @@ SHORT_BITS = 1024
 #: Keys of one document in COUNTED count towards the common ones; a key is common from COMMON on.
 #: This only decides which keys are offered first, not what is found.
 COUNTED, COMMON = 8, 6
-_MARKS = 1 << 23
+#: Keys of each band by which a document finds its first partners.
+EARLY = 6
+#: Members of a group that are compared with as many others at a time, pairs that a task looks at
+#: at a time, and partners that a member is first given in a block.
+BLOCK, PAIRS_AT_ONCE, PARTNERS = 256, 1 << 18, 8
+_MARKS = 1 << 24
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -104,43 +111,56 @@ def _identity(shingles: np.ndarray) -> np.uint64:
     return np.add.reduce(mix(shingles), dtype=np.uint64)
 
 
-def _offered(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The keys (key, id) by which the texts' sets are joined, common ones last in the order.
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """Marks of a fixed number, one bit for each `key` modulo that number."""
+    rows = keys.select(F.pmod("key", F.lit(_MARKS)).alias("spot")).groupBy(
+        F.floor(F.col("spot") / 64).alias("row")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(spot % 64 as int))")).alias("bits")).toArrow()
+    marks = np.zeros(_MARKS // 64, np.int64)
+    marks[rows.column("row").to_numpy()] = rows.column("bits").to_numpy()
+    return marks.view(np.uint64)
 
-    Which keys are common is told by marks of a fixed number, the same for every task.
-    """
+
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    spots = keys % np.uint64(_MARKS)
+    return (marks[spots >> np.uint64(6)] >> (spots & np.uint64(63))) & np.uint64(1)
+
+
+def _common(texts: DataFrame, width: int, percent: int) -> np.ndarray:
+    """Marks of the keys that many texts have."""
     def every(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, "text"):
             keys = [sketch_keys(s, percent) for s in shingle_sets(data, offsets, width)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64))], ["key"])
 
-    counted = docs.where(F.pmod(F.xxhash64("id"), F.lit(COUNTED)) == 0).mapInArrow(
-        every, "key long").groupBy("key").agg(F.count("*").alias("n"))
-    spot = F.pmod("key", F.lit(_MARKS))
-    rows = counted.where(F.col("n") >= COMMON).groupBy(F.floor(spot / 64).alias("row")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(pmod(key, 64) as int))")).alias("bits")).collect()
-    marks = np.zeros(_MARKS // 64, np.int64)
-    marks[[r.row for r in rows]] = [r.bits for r in rows]
-    shared = docs.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
+    counted = texts.where(F.pmod(F.xxhash64("id"), F.lit(COUNTED)) == 0).mapInArrow(every, "key long")
+    return _bitmap(counted.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON))
+
 
+def _offered(texts: DataFrame, name: str, width: int, percent: int, common: Broadcast,
+             wanted: Broadcast | None = None) -> DataFrame:
+    """The keys (key, and the column `name`) by which the texts' sets are joined, common ones last
+    in the order, and only those that may be among the `wanted` if given."""
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
             chosen, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for row, shingles in enumerate(shingle_sets(data, offsets, width)):
                 keys = sketch_keys(shingles, percent)
-                spots = keys % np.uint64(_MARKS)
-                common = (shared.value[spots >> np.uint64(6)] >> (spots & np.uint64(63))) & np.uint64(1)
+                late = _marked(common.value, keys)
                 first = 0
                 for _, parts, offers in _segments(len(shingles), percent):
-                    order = np.argsort(common[first:first + parts], kind="stable")[:offers]
+                    order = np.argsort(late[first:first + parts], kind="stable")[:offers]
                     chosen.append(keys[first + order])
                     owners.append(np.full(len(order), row))
                     first += parts
+            keys, owner = np.concatenate(chosen), np.concatenate(owners)
+            if wanted is not None:
+                kept = _marked(wanted.value, keys) == 1
+                keys, owner = keys[kept], owner[kept]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(chosen).view(np.int64)),
-                 rows.column("id").take(pa.array(np.concatenate(owners)))], ["key", "id"])
+                [pa.array(keys.view(np.int64)), rows.column(name).take(pa.array(owner))], ["key", name])
 
-    return docs.mapInArrow(offer, "key long, id long")
+    return texts.mapInArrow(offer, f"key long, {name} long")
 
 
 def _bits(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -154,10 +174,11 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
                                     pa.array(np.concatenate(values).view(np.int64)))
 
 
-def _signatures(docs: DataFrame, width: int) -> DataFrame:
+def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each text's number of shingles, what its set is known by, its sketches and its first keys."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
-            sizes, low, high, short, fine = [], [], [], [], []
+            sizes, low, high, short, fine, early = [], [], [], [], [], []
             for shingles in shingle_sets(data, offsets, width):
                 size = len(shingles)
                 sizes.append(size)
@@ -166,12 +187,16 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
                 short.append(_bits(shingles, SHORT_BITS))
                 fine.append(_bits(shingles, 2 << (size - 1).bit_length()) if 2 * size > SHORT_BITS
                             else np.zeros(0, np.int64))
+                keys, ends = sketch_keys(shingles, percent), np.cumsum(
+                    [0, *(parts for _, parts, _ in _segments(size, percent))])
+                early.append(np.concatenate([keys[:0], *(keys[e:e + EARLY] for e in ends[:-1])]))
             yield pa.RecordBatch.from_arrays([
                 rows.column("id"), pa.array(sizes, pa.int64()),
                 *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (low, high)),
-                _lists(short), _lists(fine)], ["id", "n_shingles", "low", "high", "short", "fine"])
-    return docs.mapInArrow(sign, "id long, n_shingles long, low long, high long, "
-                                 "short array<bigint>, fine array<bigint>")
+                *map(_lists, (short, fine, early))],
+                ["id", "n_shingles", "low", "high", "short", "fine", "early"])
+    return texts.mapInArrow(sign, "id long, n_shingles long, low long, high long, "
+                                  "short array<bigint>, fine array<bigint>, early array<bigint>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -187,9 +212,9 @@ def _of(table: DataFrame, name: str, *columns: str) -> DataFrame:
     return table.select(F.col("id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
 
-def _in_question(pairs: DataFrame, classes: DataFrame, sketch: str, percent: int) -> DataFrame:
-    """The pairs (a, b) that may be similar by their sketches. Where one has twice the bits of the
-    other, its halves are laid over each other first; an empty one leaves any pair in question."""
+def _may_be_similar(sketch: str, percent: int) -> Column:
+    """Whether a pair's sketches leave it in question. Where one has twice the bits of the other,
+    its halves are laid over each other first; an empty one leaves any pair in question."""
     def xor(x: Column, y: Column) -> Column:
         return F.zip_with(x, y, lambda left, right: left.bitwiseXOR(right))
 
@@ -201,65 +226,115 @@ def _in_question(pairs: DataFrame, classes: DataFrame, sketch: str, percent: int
     a, b = f"{sketch}_a", f"{sketch}_b"
     differing = F.aggregate(xor(fitted(a, b), fitted(b, a)), F.lit(0),
                             lambda total, word: total + F.bit_count(word))
-    return durable(pairs.join(_of(classes, "a", sketch, "n_shingles"), "a").join(
-        _of(classes, "b", sketch, "n_shingles"), "b").where(
-        (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
-    ).select("a", "b"))
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b"))
 
 
 def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
              percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    open_pairs = _in_question(pairs, classes, "short", percent)
-    open_pairs = _in_question(open_pairs, classes, "fine", percent)
+    sketches = ("short", "fine", "n_shingles")
+    open_pairs = durable(pairs.join(_of(classes, "a", *sketches), "a").join(
+        _of(classes, "b", *sketches), "b").where(
+        _may_be_similar("short", percent) & _may_be_similar("fine", percent)).select("a", "b"))
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = with_mark(texts, marks_of(ids), "id").where("maybe").select("id", "text")
     # Shuffled once: both joins find the sets where they lie.
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = _sets(wanted, width).repartition(parts, "id")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return open_pairs.join(_of(sets, "a", "shingles"), "a").join(_of(sets, "b", "shingles"), "b").where(
+    return durable(open_pairs.join(_of(sets, "a", "shingles"), "a").join(
+        _of(sets, "b", "shingles"), "b").where(
         (100 + percent) * shared >= percent * (F.size("shingles_a") + F.size("shingles_b"))
-    ).select("a", "b")
+    ).select("a", "b").distinct())
+
+
+def _early_pairs(classes: DataFrame) -> DataFrame:
+    """Each document with the least and the greatest id that have one of its first keys too."""
+    early = classes.select("id", F.explode("early").alias("key"))
+    ends = early.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x != y")
+    return early.join(ends, "key").select("id", F.explode(F.array("x", "y")).alias("other")).where(
+        "id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
+                              ).distinct()
 
 
-def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
-           percent: int) -> DataFrame | None:
-    """Links that connect all members (key, id, n_shingles, weight) of similar sets that share a key.
+def close_pairs(members: pa.StructArray, sizes: np.ndarray, within: np.ndarray, percent: int,
+                partners: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of members of one block that different components hold and that the short sketch
+    leaves in question: both ids, and whether the first has more than `partners` such partners,
+    of which only so many are given.
 
-    Members of a high weight take their turn first: they resemble many others.
+    The members of all blocks lie end to end, `sizes` of them in each; blocks not marked in
+    `within` hold two parts of a group, of which only pairs across the parts count.
     """
-    links = roots = None
-    takers = 2
-    while True:
-        placed = members.withColumn("root", F.col("id")) if roots is None else members.join(
-            roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "root", F.coalesce("root", "id"))
-        split = placed.groupBy("key").agg(
-            F.min("root").alias("x"), F.max("root").alias("y"),
-            F.max_by("root", F.struct("weight", "id")).alias("main_root")).where("x != y").select(
-            F.col("key").alias("split_key"), "main_root")
-        live = durable(placed.join(split, F.col("key") == F.col("split_key")).drop("split_key"))
-        if live.isEmpty():
-            return links
-        bucket = F.pmod(F.xxhash64("id", F.lit(takers)), F.lit(takers)).alias("bucket")
-        # Members of a group's main component need no turn once the others have had theirs.
-        waiting = live if roots is None else live.where("root != main_root")
-        turn = durable(waiting.groupBy("key", bucket).agg(
-            F.max_by(F.struct("id", "n_shingles", "root"), F.struct("weight", "id")).alias("taker")).select(
-            F.col("key").alias("taker_key"), "taker"))
-        near = (100 * F.least("n_shingles", "taker.n_shingles")
-                >= percent * F.greatest("n_shingles", "taker.n_shingles"))
-        pairs = live.join(turn, F.col("key") == F.col("taker_key")).where(
-            (F.col("root") != F.col("taker.root")) & near).select(
-            F.least("id", "taker.id").alias("a"), F.greatest("id", "taker.id").alias("b")).distinct()
-        found = _similar(pairs, classes, texts, width, percent)
-        links = durable(found if links is None else links.union(found))
-        roots = components(links)
-        members = live.drop("root", "main_root").join(
-            turn, (F.col("key") == F.col("taker_key")) & (F.col("id") == F.col("taker.id")), "left_anti")
-        # A member that has been compared with its whole group leaves it; its component stays known.
-        takers *= 8
+    ids, roots, counts, parts = (members.field(n).to_numpy() for n in ("id", "root", "n", "part"))
+    short = members.field("short").flatten().to_numpy().reshape(len(ids), -1)
+    whole = np.repeat(within, sizes)
+    others = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(ids)) - 1
+    ends = np.cumsum(others)
+    first = 0
+    while first < len(ids):
+        done = ends[first] - others[first]
+        last = max(first + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, side="right")))
+        left = np.repeat(np.arange(first, last), others[first:last])
+        right = np.arange(len(left)) - (ends[left] - others[left] - done) + left + 1
+        near = ((roots[left] != roots[right]) & (whole[left] | (parts[left] != parts[right]))
+                & (100 * np.minimum(counts[left], counts[right])
+                   >= percent * np.maximum(counts[left], counts[right])))
+        left, right = left[near], right[near]
+        differing = np.bitwise_count(short[left] ^ short[right]).sum(axis=1, dtype=np.int64)
+        near = (100 + percent) * differing <= (100 - percent) * (counts[left] + counts[right])
+        left, right = left[near], right[near]
+        turn = np.arange(len(left)) - np.searchsorted(left, left)
+        more = np.bincount(left, minlength=last)[left] > partners
+        given = turn < partners
+        yield ids[left[given]], ids[right[given]], more[given]
+        first = last
+
+
+def _open_pairs(members: DataFrame, classes: DataFrame, roots: DataFrame, percent: int,
+                partners: int) -> DataFrame:
+    """The pairs (a, b, more) of close_pairs in all groups of members (key, id, groups' n)."""
+    parts = F.ceil(F.col("n_members") / BLOCK)
+    known = classes.join(roots, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("root", "id").alias("root"), F.col("n_shingles").alias("n"), "short")
+    placed = members.withColumn("part", F.pmod(F.xxhash64("id"), parts)).join(known, "id")
+    blocks = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).groupBy(
+        "key", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).agg(
+        F.collect_list(F.struct("id", "root", "n", "part", "short")).alias("members")).select(
+        "members", (F.col("x") == F.col("y")).alias("within"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("members")
+            for a, b, more in close_pairs(lists.flatten(), np.diff(lists.offsets.to_numpy()),
+                                          batch.column("within").to_numpy(zero_copy_only=False),
+                                          percent, partners):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(more)],
+                    ["a", "b", "more"])
+
+    return blocks.mapInArrow(compare, "a long, b long, more boolean").groupBy("a", "b").agg(
+        F.bool_or("more").alias("more"))
+
+
+def _shared_by_components(texts: DataFrame, classes: DataFrame, roots: DataFrame, width: int,
+                          percent: int) -> DataFrame:
+    """Members (key, id, n_members) of the groups that share a key across components. Groups of
+    the very same members bring the same pairs, so one of them stands for all."""
+    context = texts.sparkSession.sparkContext
+    common = context.broadcast(_common(texts, width, percent))
+    known = classes.join(roots, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("root", "id").alias("root"))
+    split = durable(_offered(texts.join(known, "id").select("root", "text"), "root", width, percent, common
+                             ).groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")
+                                                  ).where("x != y").select("key"))
+    offered = _offered(texts, "id", width, percent, common, context.broadcast(_bitmap(split)))
+    members = durable(offered.join(split, "key", "left_semi").join(
+        classes.select("id"), "id", "left_semi").distinct())
+    groups = members.groupBy("key").agg(
+        F.count("*").alias("n_members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
+    kept = groups.groupBy("n_members", "ids").agg(F.min("key").alias("key")).select("key", "n_members")
+    return durable(members.join(kept, "key"))
 
 
 def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
@@ -275,35 +350,19 @@ def similar_documents(docs: DataFrame, *, width: int = 5, percent: int = 80,
     if not 50 <= percent <= 100:
         raise ValueError(f"percent must be from 50 to 100, not {percent}")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = durable(_signatures(texts, width))
+    signed = durable(_signatures(texts, width, percent))
     classes = durable(signed.where("n_shingles > 0").groupBy("low", "high").agg(
-        F.min("id").alias("first_id"), F.first("n_shingles").alias("n"),
-        F.first("short").alias("short"), F.first("fine").alias("fine")))
-    # Keys take more room than anything else: only one text of each class offers some.
-    first = with_mark(texts, marks_of(classes.select(F.col("first_id").alias("id"))), "id")
-    offered = _offered(first.where("maybe").select("id", "text"), width, percent)
-    holders = Window.partitionBy("key")
-    members = offered.withColumns({"x": F.min("id").over(holders), "y": F.max("id").over(holders)}
-                                  ).where("x != y").select("key", "id").distinct()
-    members = durable(members.join(classes.select(
-        F.col("first_id").alias("id"), F.col("n").alias("n_shingles")), "id"))
-    # Keys shared by the very same documents bring the same pairs: one of them is enough.
-    groups = durable(members.groupBy("key").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids")))
-    same = groups.groupBy("n", "ids").agg(F.min("key").alias("kept_key"))
-    # A document weighs as much as all groups that it is in.
-    weights = members.join(groups.select("key", "n"), "key").groupBy("id").agg(
-        F.sum("n").alias("weight"))
-    members = durable(members.join(same, F.col("key") == F.col("kept_key"), "left_semi").join(
-        weights, "id"))
-    links = _links(members, classes.select(F.col("first_id").alias("id"), F.col("n").alias("n_shingles"),
-                                           "short", "fine"), texts, width, percent)
-    known = signed.select("id", "n_shingles", F.struct("low", "high").alias("set")).join(
-        classes.select(F.struct("low", "high").alias("set"), "first_id"), "set", "left")
-    if links is None:
-        roots = known.select(F.col("first_id").alias("node"), F.col("first_id").alias("root")).limit(0)
-    else:
-        roots = components(links)
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "short", "fine", "early"))))
+    roots = components(_similar(_early_pairs(classes), classes, texts, width, percent))
+    members = _shared_by_components(texts, classes, roots, width, percent)
+    partners, unfinished = PARTNERS, not members.isEmpty()
+    while unfinished:
+        pairs = durable(_open_pairs(members, classes, roots, percent, partners))
+        roots = joined_components(roots, _similar(pairs, classes, texts, width, percent))
+        unfinished = not pairs.where("more").isEmpty()
+        partners *= 16
+    known = signed.select("id", "n_shingles", "low", "high").join(
+        classes.select("low", "high", F.col("id").alias("first_id")), ["low", "high"], "left")
     return known.join(roots, F.col("first_id") == F.col("node"), "left").select(
         F.col("id").alias(id_column), "n_shingles",
         F.coalesce("root", "first_id", "id").alias("component_id"))
