@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from crosschannel.llm.batches import durable
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has one root, which is no node itself."""
+    sides = edges.select(F.explode(F.array(
+        F.struct(F.col("node").alias("name"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("root").alias("name"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("side"))
+    return sides.groupBy("side.name").agg(F.sum("side.up").alias("up"), F.max("side.down").alias("down")).where(
+        F.col("up") + F.col("down") > 1).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """For each node of the links (a, b) but the least of its component: node and root, that least.
 
     Each step hangs every node's larger neighbours on its least one, then every node and its
-    smaller neighbours, until nothing changes; the number of steps grows with the logarithm of the
-    longest chain. No node's neighbours ever need to be in one place.
+    smaller neighbours, until every component is a star; the number of steps grows with the
+    logarithm of the longest chain. No node's neighbours ever need to be in one place.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where(
         "node != root").distinct()
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
         large = both.where("root > node").join(least, "node").select(
@@ -27,10 +35,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = durable(large.join(least, "node").select(
             F.col("root").alias("node"), F.col("least").alias("root")).where(
             "node != root").union(least).distinct())
-        after = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if after == before:
-            return edges
-        before = after
+    return edges
 
 
 def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Links between documents whose word n-grams are nearly the same, by parity sketches.
 
-A document's distinct shingles are hashed into a row of 64-bit words, each shingle flipping one
-bit. Shingles that two documents share cancel out, so the words in which their sketches differ are
+Each of a document's distinct shingles flips one bit of a long sketch, which is cut into parts.
+Shingles that two documents share cancel out, so the parts in which their sketches differ are
 at most as many as the shingles that only one of them has. Similar documents can differ in few
-words, hence every document need only offer some more words than that as join keys, those with
-the most bits first, as they are the rarest. How many words a sketch has depends on a band of
+parts, hence every document need only offer some more parts than that as join keys, those with
+the most bits first, as they are the rarest. How many parts a sketch has depends on a band of
 sizes, in which a document meets all that are close enough in size. Documents that share a key are
 compared by a short sketch first, whose differing bits are again at most as many as the shingles
 that only one has, by a finer one if they are long, and shingle by shingle if that leaves them in
@@ -80,10 +80,10 @@ def _bands(size: int, percent: int) -> list[tuple[int, int]]:
 
 
 def _segments(size: int, percent: int) -> list[tuple[int, int, int]]:
-    """For each band of a set: its number, the words of a sketch, and how many keys are offered.
+    """For each band of a set: its number, the parts of a sketch, and how many keys are offered.
 
-    If two similar sets differ in d shingles, their sketches differ in d words at most; so of their
-    words in one common order, the first d + 1 of either hold one that is the same in both.
+    If two similar sets differ in d shingles, their sketches differ in d parts at most; so of their
+    parts in one common order, the first d + 1 of either hold one that is the same in both.
     """
     most = size * (100 - percent) // percent
     return [(band, int(np.ceil(BAND * end * (100 - percent) / percent)) + 4, most + 1)
@@ -91,17 +91,21 @@ def _segments(size: int, percent: int) -> list[tuple[int, int, int]]:
 
 
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each word of the set's sketch in each of its bands; those of more bits, which are
-    rarer, come first in a band."""
-    keys = [np.zeros(0, np.uint64)]
+    """A key for each part of the set's sketch in each of its bands; those of more bits, which are
+    rarer, come first in a band.
+
+    A part has 2**32 bits, nearly all of them 0, so it is known by the exclusive or of a hash of each
+    bit that is set.
+    """
+    keys, flipped = [np.zeros(0, np.uint64)], mix(shingles + _FACTORS[1])
     for band, parts, _ in _segments(len(shingles), percent):
         place = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         heads = np.flatnonzero(np.diff(place, prepend=np.uint64(parts)))
-        sketch = np.zeros(parts, np.uint64)
-        sketch[place[heads]] = np.bitwise_xor.reduceat(
-            np.uint64(1) << (shingles & np.uint64(63)), heads)
+        sketch, bits = np.zeros(parts, np.uint64), np.zeros(parts, np.uint64)
+        sketch[place[heads]] = np.bitwise_xor.reduceat(flipped, heads)
+        bits[place[heads]] = np.diff(heads, append=len(place))
         key = mix(sketch + mix((np.uint64(band) << np.uint64(32)) + np.arange(parts, dtype=np.uint64)))
-        order = ((np.uint64(64) - np.bitwise_count(sketch)) << np.uint64(57)) | (key >> np.uint64(7))
+        order = ((np.uint64(64) - np.minimum(bits, np.uint64(64))) << np.uint64(57)) | (key >> np.uint64(7))
         keys.append(key[np.argsort(order)])
     return np.concatenate(keys)
 
