@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosschannel.llm import (
-    exact_copies, host_rules, language, license_scan, mixing, packing, repeated_passages,
-    shingle_join, token_counts, toxicity,
+    exact_copies, host_rules, language, license_scan, mixing, packing, ranked_search,
+    repeated_passages, rule_ensemble, shingle_join, token_counts, toxicity,
 )
 from crosschannel.llm.batches import read_table
 
-#: Tokens that a model's context holds, and the score from which a text counts as toxic.
-CONTEXT, TOXIC = 2048, 0.3
+#: Tokens that a model's context holds, and the scores from which a text counts as toxic or good.
+CONTEXT, TOXIC, GOOD = 2048, 0.3, 0.3
 
 
 def tokenizer(name: str) -> str:
@@ -87,3 +87,18 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in each document."""
     return license_scan.scanned(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document by rules learned from four of five folds of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    model = rule_ensemble.train(docs, read_table(spark, folder, "labels"), fold(5) != 0)
+    return rule_ensemble.scored(docs, model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score",
+        (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in words to each benchmark item, which may have leaked into them."""
+    return ranked_search.best_documents(read_table(spark, folder, "documents"),
+                                        read_table(spark, folder, "benchmark"), k=10)
