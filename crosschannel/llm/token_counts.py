@@ -120,7 +120,7 @@ class WordTokenCounter:
                 parts = [self._special.subn(" ", w) for w in joined.split("\n")]
                 joined, specials = "\n".join(p for p, _ in parts), np.array([n for _, n in parts])
             tokens = self.PATTERN.findall(self._normal.normalize_str(joined))
-            encoded = "\0".join(tokens).encode("utf-8").split(b"\0") if "\0" not in joined else [
+            encoded = "\0".join(tokens).encode("utf-8").split(b"\0") if tokens and "\0" not in joined else [
                 t.encode("utf-8") for t in tokens]
             ends = np.fromiter((t == b"\n" for t in encoded), bool, len(encoded))
             owner = np.cumsum(ends)[~ends]
