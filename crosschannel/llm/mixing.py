@@ -98,13 +98,13 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 
 def _drawn_blocks(seed: int):
-    @F.pandas_udf("long")
     def block(source: pd.Series, number: pd.Series, blocks: pd.Series) -> pd.Series:
         size = blocks.to_numpy()
         turn = number.to_numpy() // size
         key = mix((source.to_numpy() << 32 | turn).astype(np.uint64) + np.uint64(seed))
         return pd.Series(permuted(number.to_numpy() % size, size, key))
-    return block
+    # The join's filters would otherwise repeat the call.
+    return F.pandas_udf(block, "long").asNondeterministic()
 
 
 def mixed_words(docs: DataFrame, *, weights: Callable[[int], list[float]] = cyclic_weights,
@@ -115,8 +115,8 @@ def mixed_words(docs: DataFrame, *, weights: Callable[[int], list[float]] = cycl
 
     First table, a row for each document: row (a number of its own), id, size (words), source_size
     and target (of its source, in words). Second, a row for each stretch of a document that a
-    drawn block holds: row, id, shard, slot, pass_no (from 0: how often the source was used up
-    before), start and length in words.
+    drawn block holds: row, id, text_hash, shard, slot, pass_no (from 0: how often the source was
+    used up before), start and length in words.
 
     `weights` gives the weights of so many sources, ordered by name with NULL last; there is a
     weight for each source, so their list is short enough for the driver. A document is taken
@@ -125,7 +125,7 @@ def mixed_words(docs: DataFrame, *, weights: Callable[[int], list[float]] = cycl
     """
     sized = durable(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
-        F.col(source_column).cast("string").alias("source"),
+        F.col(source_column).cast("string").alias("source"), F.xxhash64(text_column).alias("text_hash"),
         F.coalesce(F.regexp_count(text_column, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     # Runs: parts of a source, each small enough for a task to number its words.
     totals = sorted(((r.source, r.size) for r in sized.groupBy("source").agg(
@@ -137,7 +137,7 @@ def mixed_words(docs: DataFrame, *, weights: Callable[[int], list[float]] = cycl
     sizes = np.array([n for _, n in totals], np.int64)
     targets = target_sizes(sizes, np.array(weights(len(totals)), float), share, most)
     placed = sized.join(F.broadcast(plan), sized.source.eqNullSafe(plan.source)).select(
-        "row", "id", "size", "source_no", "source_size",
+        "row", "id", "text_hash", "size", "source_no", "source_size",
         F.pmod(F.xxhash64("id", "size"), F.greatest("runs", F.lit(1))).alias("run"))
     by_run = Window.partitionBy("source_no", "run").orderBy("id", "size", "row")
     words = placed.where("size > 0").withColumn("before", F.sum("size").over(by_run) - F.col("size"))
@@ -154,7 +154,7 @@ def mixed_words(docs: DataFrame, *, weights: Callable[[int], list[float]] = cycl
         (F.col("before") + F.col("size") - 1) / block_words)
     pieces = words.join(runs, ["source_no", "run"]).withColumn(
         "part", F.explode(F.sequence(first, last))).select(
-        "source_no", (F.col("first_block") + F.col("part")).alias("block"), "row", "id",
+        "source_no", (F.col("first_block") + F.col("part")).alias("block"), "row", "id", "text_hash",
         F.greatest(F.col("part") * block_words - F.col("before"), F.lit(0)).alias("start"),
         F.least((F.col("part") + 1) * block_words - F.col("before"), F.col("size")).alias("end"))
 
@@ -171,8 +171,9 @@ def mixed_words(docs: DataFrame, *, weights: Callable[[int], list[float]] = cycl
         "source_no", _drawn_blocks(seed)("source_no", "number", "n_blocks").alias("block"), "shard",
         (F.col("number") - F.col("begin")).alias("slot"),
         F.expr("cast(number div n_blocks as int)").alias("pass_no"))
-    taken = slots.join(pieces, ["source_no", "block"]).select(
-        "row", "id", "shard", "slot", "pass_no", "start",
+    # Spark takes the unfolded draws for tiny, but they grow with the corpus: both sides are shuffled.
+    taken = slots.join(pieces.hint("merge"), ["source_no", "block"]).select(
+        "row", "id", "text_hash", "shard", "slot", "pass_no", "start",
         (F.col("end") - F.col("start")).alias("length"))
     wanted = spark.createDataFrame([(i, float(t)) for i, t in enumerate(targets)],
                                    "source_no int, target double")
@@ -194,15 +195,17 @@ def mixed_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column:
     """The mix as documents, with the columns of `docs`: a row for each pass that takes words of a
     document. Its text is the document's from the first to the last word of each stretch taken,
     with a line break between stretches; one taken whole keeps its text as it is. `length_column`,
-    if there, becomes the new text's length. Rows that share an id share what is taken of them."""
+    if there, becomes the new text's length. Rows that share an id and a text share what is taken of
+    them."""
     _, words = mixed_words(docs, id_column=id_column, text_column=text_column, **options)
-    spans = words.groupBy("id", "pass_no").agg(
+    spans = words.groupBy("id", "text_hash", "pass_no").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"))
     schema = docs.schema
     names = [f"c{i}" for i in range(len(schema))]
     at = schema.names.index(text_column)
     joined = docs.toDF(*names)
-    joined = joined.join(spans, joined[names[schema.names.index(id_column)]] == spans.id).select(
+    joined = joined.join(spans, (joined[names[schema.names.index(id_column)]] == spans.id)
+                         & (F.xxhash64(joined[names[at]]) == spans.text_hash)).select(
         *names, F.col("spans.start").alias("starts"), F.col("spans.length").alias("lengths"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
