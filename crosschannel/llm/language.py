@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -58,12 +58,16 @@ class ByteNetwork:
     def fit(self, windows: np.ndarray, classes: np.ndarray, steps: int, seed: int) -> None:
         """Adam on the cross-entropy of random batches of windows."""
         rng = np.random.default_rng(seed)
+        # Every class is seen as often, however few windows it has.
+        order, sizes = np.argsort(classes, kind="stable"), np.bincount(classes, minlength=len(self.labels))
+        begins = np.cumsum(sizes) - sizes
         parameters = [*self.filters, self.bias, self.dense, self.dense_bias]
         means = [np.zeros_like(p) for p in parameters]
         squares = [np.zeros_like(p) for p in parameters]
         n_filters = self.filters[0].shape[2]
         for step in range(1, steps + 1):
-            picked = rng.integers(0, len(windows), 64)
+            turn = rng.integers(0, len(sizes), 64)
+            picked = order[begins[turn] + rng.integers(0, sizes[turn])]
             batch = windows[picked]
             answers = list(self._answers(batch))
             places = [total.argmax(axis=0) for total in answers]
@@ -105,17 +109,22 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 def train(docs: DataFrame, learn_from: Column, *, label_column: str = "lang",
           id_column: str = "doc_id", text_column: str = "text", sample_rows: int = 6000,
           filters: int = 12, steps: int = 500, seed: int = 7) -> ByteNetwork | None:
-    """A network fitted to windows of `sample_rows` labelled texts at most, taken where `learn_from`
-    holds; None where there are none. Rows are chosen by a hash of their id, and of each text two
-    windows from places that depend on the id."""
+    """A network fitted to windows of about `sample_rows` labelled texts, taken where `learn_from`
+    holds; None where there are none. Each language gives an equal share of them, or all that it
+    has. Rows are chosen by a hash, and of each text two windows from places that depend on the id."""
     spot = F.pmod(F.xxhash64(id_column, F.lit(seed)),
                   F.greatest(F.length(text_column) - 2 * WINDOW, F.lit(1)))
-    sample = docs.where(learn_from & F.col(label_column).isNotNull()
-                        & (F.length(text_column) > 0)).select(
-        F.col(label_column).cast("string").alias("label"),
-        F.substring(F.col(text_column), (spot + 1).cast("int"), F.lit(2 * WINDOW)).alias("text"),
-        F.xxhash64(F.lit(seed), id_column).alias("order")
-    ).orderBy("order", "text").limit(sample_rows).collect()
+    labelled = docs.where(learn_from & F.col(label_column).isNotNull())
+    label = F.col(label_column).cast("string").alias("label")
+    languages = F.count("*").over(Window.partitionBy(F.lit(0)))
+    shares = labelled.groupBy(label.alias("of")).agg(F.count("*").alias("n")).select(
+        "of", (sample_rows / languages / F.col("n")).alias("share"))
+    turn = F.xxhash64(F.lit(seed), id_column, text_column)
+    sample = labelled.where(F.length(text_column) > 0).select(
+        label, F.substring(F.col(text_column), (spot + 1).cast("int"), F.lit(2 * WINDOW)).alias("text"),
+        turn.alias("turn")).join(F.broadcast(shares), F.col("label") == F.col("of")).where(
+        F.pmod("turn", F.lit(1 << 30)) < F.col("share") * (1 << 30)).orderBy("turn", "text").limit(
+        2 * sample_rows).collect()
     if not sample:
         return None
     labels = sorted({r.label for r in sample})
