@@ -2,8 +2,9 @@
 
 Each document is measured alone. How often a host's documents fail is then shrunk towards what
 hosts fail at in general, by a beta prior fitted to all hosts, so that a host with few documents is
-not judged by them alone. Documents of a host that fails too often must meet stricter limits; a
-document without any such fault is kept wherever it comes from.
+not judged by them alone. A host whose documents fail clearly more often than those of all other
+hosts is a bad one, and its documents must meet stricter limits; a document without any such fault
+is kept wherever it comes from.
 """
 
 from __future__ import annotations
@@ -78,12 +79,13 @@ def measured(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "
 
 
 def judged(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-           host_column: str = "source", bad_host_rate: float = 0.3) -> DataFrame:
-    """A row for each document: id, the measures, base_failed, host_rate and kept.
+           host_column: str = "source", worse: float = 1.5) -> DataFrame:
+    """A row for each document: id, the measures, base_failed, host_rate, bad_host and kept.
 
     base_failed: fewer than 20 words, or over 30% of them repeated. host_rate: the host's shrunk
-    rate of such failures. In hosts above `bad_host_rate` a document also goes for fewer than 40
-    words, over 15% repeated words, over 5% symbols or over 20% repeated lines. NULL texts are
+    rate of such failures; a bad host's is over `worse` times the rate among the documents of all
+    other hosts. In bad hosts a document also goes for fewer than 40 words, over 15% repeated words,
+    over 5% symbols or over 20% repeated lines. NULL texts are
     empty and fail; documents without a host form a host of their own; repeated ids and rows are
     judged as often as they occur; an empty table gives an empty result.
     """
@@ -93,17 +95,20 @@ def judged(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "te
         | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
     hosts = rows.groupBy("host").agg(F.count("*").alias("n"), F.sum(
         F.col("base_failed").cast("int")).alias("failed"))
-    mean, variance = hosts.agg(F.avg(F.col("failed") / F.col("n")),
-                               F.var_pop(F.col("failed") / F.col("n"))).first()
+    mean, variance, every, failures = hosts.agg(
+        F.avg(F.col("failed") / F.col("n")), F.var_pop(F.col("failed") / F.col("n")),
+        F.sum("n"), F.sum("failed")).first()
     # Beta prior by moments; hosts that are all alike, or a single one, get a prior of 100 documents.
     mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
     strength = min(max(mean * (1 - mean) / variance - 1, 1.0), 100.0) if variance else 100.0
-    rates = hosts.select(F.col("host").alias("of_host"), (
-        (F.col("failed") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
+    rate = (F.col("failed") + mean * strength) / (F.col("n") + strength)
+    others = ((failures or 0) - F.col("failed") + 1) / ((every or 0) - F.col("n") + 2)
+    rates = hosts.select(F.col("host").alias("of_host"), rate.alias("host_rate"),
+                         (rate > worse * others).alias("bad_host"))
     strict = ((F.col("n_words") < 40) | (100 * F.col("n_repeat_words") > 15 * F.col("n_words"))
               | (20 * F.col("n_symbols") > F.col("word_chars"))
               | (5 * F.col("n_dup_lines") > F.col("n_lines")))
     return rows.join(rates, F.col("host").eqNullSafe(F.col("of_host"))).select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-        "n_repeat_words", "base_failed", "host_rate",
-        (~F.col("base_failed") & ~((F.col("host_rate") > bad_host_rate) & strict)).alias("kept"))
+        "n_repeat_words", "base_failed", "host_rate", "bad_host",
+        (~F.col("base_failed") & ~(F.col("bad_host") & strict)).alias("kept"))
