@@ -17,12 +17,15 @@ UNCLEAR = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; a missing `lang` is filled in."""
+    """Documents whose language can be told; a missing `lang` is filled in. Where no document has a
+    `lang` to learn from, all stay as they are."""
     network = language.train(docs, F.lit(True))
+    if network is None:
+        return docs
     told = language.identified(docs, network, carried=tuple(docs.columns))
     clear = told.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= UNCLEAR))
-    return clear.select("document.*", "lang_pred").withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return clear.select(*(F.coalesce("document.lang", "lang_pred").alias(c) if c == "lang" else f"document.`{c}`"
+                          for c in docs.columns))
 
 
 def no_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
