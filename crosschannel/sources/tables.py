@@ -4,7 +4,8 @@ A report table ``<database>.<name>`` is a view over the latest version table
 ``<database>.<name>__v<stamp>``. Replacing it writes a new version table first and only then
 repoints the view, so a write that fails half way leaves the previous rows readable, a rerun never
 appends, and the schema is whatever the new rows have. Repointing a view is one catalog change.
-:func:`replace_dates` adds a version that holds some dates only; the view then reads several.
+:func:`replace_dates` leaves that version as it is and keeps all dates refreshed since in a second
+one; the view then reads both.
 
 Superseded versions are dropped only when this process wrote them; versions left by earlier runs
 stay in place, and :func:`superseded_versions` lists them for an operator to drop.
@@ -18,6 +19,7 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosschannel.functions.text import normalise_source_name
 
@@ -25,8 +27,6 @@ VERSION_MARK = "__v"
 _IDENT = re.compile(r"^[A-Za-z0-9_]+$")
 # Version tables this process wrote (database.version), and the views that read each.
 _READERS: dict[str, set[str]] = {}
-# Date refreshes that a table takes before it is written whole again.
-MAX_LAYERS = 16
 
 
 def check_identifier(name: str) -> str:
@@ -59,16 +59,19 @@ def _view_query(spark: SparkSession, view: str) -> str | None:
     return text.data_type if text else None
 
 
-def _point_views(spark: SparkSession, queries: dict[str, str]) -> None:
+def _point_views(spark: SparkSession, queries: dict[str, str],
+                 properties: dict[str, str] | None = None) -> None:
     """Give several views (``database.name``) new queries; if one fails, the others go back.
 
     Afterwards, version tables that this process wrote and that no view reads any more are dropped.
     """
     before = {view: _view_query(spark, view) for view in queries}
     changed = []
+    noted = ", ".join(f"'{key}' = '{value}'" for key, value in (properties or {}).items())
+    noted = f"TBLPROPERTIES ({noted}) " if noted else ""
     try:
         for view, query in queries.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+            spark.sql(f"CREATE OR REPLACE VIEW {view} {noted}AS {query}")
             changed.append(view)
     except Exception:
         for view in changed:
@@ -111,22 +114,25 @@ def replace_dates(df: DataFrame, database: str, name: str, date_column: str,
                   dates: list[date], fmt: str = "parquet") -> DataFrame:
     """Replace the rows of ``dates`` in a stored table by ``df``; files of other rows stay as they are.
 
-    The new rows become a version of their own, and in the same catalog change the view leaves
-    those dates out of what it read before. After MAX_LAYERS such changes the table is written
-    whole. Rows without a date are never replaced. Returns the stored table read back.
+    The rows of all dates refreshed since the table was last written whole lie in one version of
+    their own, which each refresh writes anew; the view reads the other dates from the whole table.
+    Both change in one catalog change. Rows without a date are never replaced. Returns the stored
+    table read back.
     """
     spark, view = df.sparkSession, f"{database}.{name}"
     stored = read_table(spark, database, name)
     if not dates:
         return stored
-    listed = ", ".join(f"DATE '{d.isoformat()}'" for d in sorted(dates))
-    others = f"coalesce(`{date_column}` NOT IN ({listed}), true)"
-    fresh, query = df.select(stored.columns), _view_query(spark, view)
-    if query is None or query.count("UNION ALL") >= MAX_LAYERS:
-        return replace_table(stored.where(others).unionByName(fresh), database, name, fmt)
-    version = _write_version(fresh, database, name, fmt)
-    _point_views(spark, {view: f"SELECT * FROM ({query}) WHERE {others} "
-                               f"UNION ALL SELECT * FROM {version}"})
+    known = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}
+    whole = known.get("whole_table") or _view_query(spark, view)
+    before = {date.fromisoformat(d) for d in known.get("refreshed_dates", "").split(",") if d}
+    kept = stored.where(F.col(date_column).isin(sorted(before - set(dates))))
+    version = _write_version(kept.unionByName(df.select(stored.columns)), database, name, fmt)
+    every = [d.isoformat() for d in sorted(before | set(dates))]
+    listed = ", ".join(f"DATE '{d}'" for d in every)
+    _point_views(spark, {view: f"SELECT * FROM ({whole}) WHERE coalesce(`{date_column}` NOT IN ({listed}), true) "
+                               f"UNION ALL SELECT * FROM {version}"},
+                 {"whole_table": whole, "refreshed_dates": ",".join(every)})
     return spark.table(view)
 
 

@@ -133,10 +133,9 @@ def test_incremental_refresh_equals_full_rebuild(spark, raw, channel):
         assert files < set(got.inputFiles())  # what was stored is not written again
 
 
-def test_date_refreshes_end_in_one_table_again(spark, monkeypatch):
+def test_date_refreshes_keep_to_two_tables(spark):
     """Rows made up for the test; one has no date and is never replaced."""
     from crosschannel.sources import tables
-    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
     day = [dt.date(2026, 1, d) for d in (1, 2, 3)]
     schema, db = "date date, n int", client_database(999_000_004)
     replace_table(spark.createDataFrame([(d, 0) for d in [*day, None]], schema), db, "daily")
@@ -145,7 +144,9 @@ def test_date_refreshes_end_in_one_table_again(spark, monkeypatch):
         want[d] = n
         got = tables.replace_dates(spark.createDataFrame([(d, n)], schema), db, "daily", "date", [d])
         assert {r.date: r.n for r in got.collect()} == want and got.count() == 4
-    assert len(tables._versions(spark, db, "daily")) == 2
+        assert len(tables._versions(spark, db, "daily")) == 2
+    emptied = tables.replace_dates(spark.createDataFrame([], schema), db, "daily", "date", [day[1]])
+    assert {r.date: r.n for r in emptied.collect()} == {d: n for d, n in want.items() if d != day[1]}
 
 
 def test_failed_publish_keeps_all_earlier_tables_of_a_client(spark):
