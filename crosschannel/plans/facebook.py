@@ -61,6 +61,23 @@ def conversion_values(insights: DataFrame) -> DataFrame:
                      strict_long(F.col("value")).alias("value_count"))
 
 
+def conversions_by_action(insights: DataFrame) -> DataFrame:
+    """Each campaign's monthly conversions per action type, and the elements behind them.
+
+    Elements without a usable value count as elements only; a value that is not an integer fails,
+    as in the report, whose totals these conversions add up to.
+    """
+    elements = insights.select(
+        "client_id", month_start("date_start").alias("month"), "campaign_id",
+        F.explode(json_array("conversions")).alias("element"))
+    return (elements.select("client_id", "month", "campaign_id",
+                            scalar_text(F.col("element"), "$.action_type").alias("action_type"),
+                            strict_long(scalar_text(F.col("element"), "$.value")).alias("value"))
+            .groupBy("client_id", "month", "campaign_id", "action_type")
+            .agg(F.count(F.lit(1)).alias("elements"),
+                 F.coalesce(F.sum("value"), F.lit(0).cast("bigint")).alias("conversions")))
+
+
 def conversion_totals(insights: DataFrame) -> DataFrame:
     """Each insight row's conversion total; 0 when it has no usable value."""
     return insights.select(
@@ -190,6 +207,10 @@ def run_facebook_conversion_totals(spark: SparkSession, raw_dir: str) -> DataFra
     return conversion_totals(_insights(spark, raw_dir))
 
 
+def run_facebook_conversions_by_action(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return conversions_by_action(_insights(spark, raw_dir))
+
+
 def run_facebook_conversion_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     return conversion_check(_insights(spark, raw_dir, ("_extracted_at",)))
 
@@ -269,6 +290,15 @@ SELECT client_id, date_start, ad_id, position, CAST(value AS BIGINT) AS value_co
 FROM ({FACEBOOK_CONVERSION_ELEMENTS_SQL}) e
 WHERE value IS NOT NULL"""
 
+FACEBOOK_CONVERSIONS_BY_ACTION_SQL = _FACEBOOK_CTES + f"""
+SELECT client_id, month, campaign_id, {json_scalar_sql('element', '$.action_type')} AS action_type,
+       COUNT(*) AS elements,
+       CAST(COALESCE(SUM(CAST({json_scalar_sql('element', '$.value')} AS BIGINT)), 0) AS BIGINT) AS conversions
+FROM (SELECT client_id, CAST(date_trunc('month', date_start) AS DATE) AS month, campaign_id,
+             unnest(json_extract(conv_json, '$[*]')) AS element
+      FROM ins WHERE json_type(conv_json) = 'ARRAY') e
+GROUP BY ALL"""
+
 FACEBOOK_CONVERSION_TOTALS_SQL = _FACEBOOK_CTES + """
 SELECT client_id, date_start, ad_id, conversions_json, conversions FROM ins"""
 

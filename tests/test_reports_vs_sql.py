@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from crosschannel.plans import combined, facebook, google, linkedin, quality, reports, settings
+from crosschannel.plans import (
+    ad_history, combined, facebook, google, linkedin, monitoring, quality, reports, settings, statement,
+)
+from crosschannel.streaming import alerts
 from tests.support import assert_matches_sql
 
 CASES = [
@@ -53,6 +56,13 @@ CASES = [
     (quality.run_source_freshness, quality.SOURCE_FRESHNESS_SQL),
     (quality.run_raw_repeat_profile, quality.RAW_REPEAT_PROFILE_SQL),
     (quality.run_client_table_names, quality.CLIENT_TABLE_NAMES_SQL),
+    (monitoring.run_sync_gaps, monitoring.SYNC_GAPS_SQL),
+    (monitoring.run_spend_anomalies, monitoring.SPEND_ANOMALIES_SQL),
+    (monitoring.run_spend_restatements, monitoring.SPEND_RESTATEMENTS_SQL),
+    (ad_history.run_facebook_insights_as_of_day, ad_history.FACEBOOK_INSIGHTS_AS_OF_DAY_SQL),
+    (statement.run_spend_statement, statement.SPEND_STATEMENT_SQL),
+    (facebook.run_facebook_conversions_by_action, facebook.FACEBOOK_CONVERSIONS_BY_ACTION_SQL),
+    (alerts.run_landing_alerts_stream, alerts.LANDING_ALERTS_SQL),
     (settings.run_normalize_client_sources, settings.NORMALIZE_CLIENT_SOURCES_SQL),
     (settings.run_upsert_client_sources, settings.UPSERT_CLIENT_SOURCES_SQL),
 ]
