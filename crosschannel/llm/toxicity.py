@@ -22,8 +22,8 @@ from crosschannel.llm.language import LETTER
 
 #: Examples of a block, and neighbours that vote (and all that are as near as the last of them).
 BLOCK, NEIGHBOURS = 64, 32
-#: Bytes of a word's beginning that form a term of their own, which covers a word's other endings.
-STEM = 4
+#: Bytes of a word's beginning that form terms of their own, which cover a word's other endings.
+STEMS = (4, 5, 6, 7)
 #: A vote for the overall rate that weighs as much as so many identical examples.
 PRIOR_VOTES = 1.0
 #: Chi-squared statistic from which a word counts as telling (chance alone: one word in a million).
@@ -40,13 +40,13 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for i, label in enumerate(rows.column("label").to_pylist()):
             own = {raw[a:b] for a, b in zip(starts[firsts[i]:firsts[i + 1]].tolist(),
                                             ends[firsts[i]:firsts[i + 1]].tolist(), strict=True)}
-            own |= {word[:STEM] for word in own}
+            own |= {word[:stem] for word in own for stem in STEMS}
             words.extend(own)
             labels.extend([label] * len(own))
-            least = min(own, key=zlib.crc32, default=b"")[:STEM]
-            first = min((zlib.crc32(w) for w in own if w[:STEM] == least), default=0)
-            other = min((zlib.crc32(w) for w in own if w[:STEM] != least), default=0)
-            kinds.extend(other if word[:STEM] == least else first for word in own)
+            least = min(own, key=zlib.crc32, default=b"")[:STEMS[0]]
+            first = min((zlib.crc32(w) for w in own if w[:STEMS[0]] == least), default=0)
+            other = min((zlib.crc32(w) for w in own if w[:STEMS[0]] != least), default=0)
+            kinds.extend(other if word[:STEMS[0]] == least else first for word in own)
         yield pa.RecordBatch.from_arrays(
             [pa.array(words, pa.binary()), pa.array(labels, pa.int32()),
              pa.array(kinds, pa.int64())], ["word", "label", "kind"])
@@ -83,10 +83,10 @@ def term_counts(docs: DataFrame, words: list[bytes], keep: list[str]) -> DataFra
         for rows, data, offsets in text_slices(batches, "text"):
             low = LOWER[data]
             starts, ends, firsts = word_spans(low, offsets, LETTER)
-            longer = np.flatnonzero(ends - starts > STEM)
-            hasher, word = SpanHasher(low), np.concatenate([np.arange(len(starts)), longer])
-            seen = np.concatenate([hasher.spans(starts, ends),
-                                   hasher.spans(starts[longer], starts[longer] + STEM)])
+            longer = [np.flatnonzero(ends - starts > stem) for stem in STEMS]
+            hasher, word = SpanHasher(low), np.concatenate([np.arange(len(starts)), *longer])
+            seen = np.concatenate([hasher.spans(starts, ends), *(
+                hasher.spans(starts[own], starts[own] + stem) for own, stem in zip(longer, STEMS, strict=True))])
             at = np.minimum(np.searchsorted(hashes, seen), len(hashes) - 1)
             hit = np.flatnonzero(hashes[at] == seen) if len(hashes) else np.zeros(0, int)
             owner = np.searchsorted(firsts, word[hit], side="right") - 1
