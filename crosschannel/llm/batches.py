@@ -38,12 +38,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str,
 
 def durable(df: DataFrame) -> DataFrame:
     """The rows, written to the shared folder of `spark.checkpoint.dir`, so that a lost executor
-    costs no recomputation of what came before. Sessions without that setting get a folder.
+    costs no recomputation of what came before. Local sessions without that setting get a folder.
 
     The shuffle files behind the rows go as soon as the rows are written, as nothing needs them then.
     """
     context, conf = df.sparkSession.sparkContext, df.sparkSession.conf
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     before = conf.get(_CLEANUP, None)
     conf.set(_CLEANUP, "true")

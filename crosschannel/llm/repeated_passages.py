@@ -141,7 +141,11 @@ def _rows(levels: SortedLevels, key: np.ndarray, check: np.ndarray, ids: np.ndar
 
 def _compared(rows: DataFrame) -> DataFrame:
     """The rows that are repeated (an equal key and check lie earlier) or partial (the key and the
-    context on one side are the same as another's)."""
+    context on one side are the same as another's).
+
+    A task sends a string once however often it has it, so that even a passage found in most
+    documents makes no more rows of one key than there are tasks.
+    """
     rows = rows.repartition("key").select(
         "key", "id", F.expr("shiftright(detail, 32)").alias("check"),
         F.expr("detail & 4294967295").alias("start"), F.expr("(tail >>> 1) & 2047").alias("n"),
@@ -168,10 +172,13 @@ def without_repeats(docs: DataFrame, *, length: int = 100, id_column: str = "doc
 
     Removed is every byte within a string of `length` bytes that also starts earlier: in a document
     with a smaller id, or further ahead in the same one. Texts are UTF-8, and NULL is empty; what is
-    kept may start or end within a character. `length` is 2000 at most. Ids are whole numbers and name one text: rows that
-    repeat an id and its text get the same result. Other columns are ignored; an empty table gives
-    an empty result.
+    kept may start or end within a character. `length` is from 48 to 1000. Ids are whole numbers and
+    name one text: rows that repeat an id and its text get the same result, and rows with one id and
+    different texts each lose the places where any of them repeats. Other columns are ignored; an
+    empty table gives an empty result.
     """
+    if not 48 <= length <= 1000:
+        raise ValueError(f"length must be from 48 to 1000, not {length}")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -296,22 +296,25 @@ def test_nearest_examples_equal_brute_force():
         assert (near >= least - 1e-5).all() and len(near) >= min(32, np.count_nonzero(every > 1e-5))
 
 
-def test_repeated_passages_equal_a_window_scan(docs, rows, empty):
+@pytest.mark.parametrize("length", [48, 100, 1000])
+def test_repeated_passages_equal_a_window_scan(docs, rows, empty, length):
     seen, want = set(), {}
     for i, t, *_ in rows:
         raw = (t or "").encode()
         gone = np.zeros(len(raw), bool)
-        for k in range(len(raw) - 99):
-            window = raw[k:k + 100]
-            gone[k:k + 100] |= window in seen
+        for k in range(len(raw) - length + 1):
+            window = raw[k:k + length]
+            gone[k:k + length] |= window in seen
             seen.add(window)
         kept = bytes(b for b, g in zip(raw, gone, strict=True) if not g)
         spans = int(np.count_nonzero(np.diff(np.append(False, gone).astype(int)) == 1))
         want[i] = (len(raw), int(gone.sum()), spans, kept, hashlib.sha256(kept).hexdigest())
-    got = repeated_passages.without_repeats(docs)
+    got = repeated_passages.without_repeats(docs, length=length)
     assert by_id(got, "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256") == want
     assert sum(x[1] for x in want.values()) > 1000
     assert repeated_passages.without_repeats(empty).count() == 0
+    with pytest.raises(ValueError):
+        repeated_passages.without_repeats(docs, length=1100)
 
 
 def test_detections_inside_a_stronger_one_go():
