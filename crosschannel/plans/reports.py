@@ -124,7 +124,7 @@ def channel_reports_from(raw) -> dict[str, DataFrame]:
             "linkedin_ads": linkedin.linkedin_ads_from(raw)}
 
 
-def _ratio(num, den, scale: float = 1.0):
+def ratio(num, den, scale: float = 1.0):
     """``num / den * scale``; NULL when either is NULL or the denominator is not positive."""
     return F.when(F.col(den) > 0, F.col(num) / F.col(den) * F.lit(scale))
 
@@ -140,10 +140,10 @@ def campaign_efficiency(all_channels: DataFrame) -> DataFrame:
              .agg(*_metric_sums()))
     return daily.select("client_id", "date", "campaign_id", "campaign_name", "spend",
                         "impressions", "clicks", "conversions",
-                        _ratio("clicks", "impressions").alias("ctr"),
-                        _ratio("spend", "clicks").alias("cpc"),
-                        _ratio("spend", "impressions", 1000.0).alias("cpm"),
-                        _ratio("spend", "conversions").alias("cost_per_conversion"))
+                        ratio("clicks", "impressions").alias("ctr"),
+                        ratio("spend", "clicks").alias("cpc"),
+                        ratio("spend", "impressions", 1000.0).alias("cpm"),
+                        ratio("spend", "conversions").alias("cost_per_conversion"))
 
 
 def channel_weekly_trend(daily: DataFrame) -> DataFrame:
@@ -166,11 +166,10 @@ def channel_weekly_trend(daily: DataFrame) -> DataFrame:
                          F.when(adjacent, F.col("spend") - prev_spend).alias("spend_change"))
 
 
-def spend_reconciliation(raw) -> DataFrame:
-    """Raw spend against reported spend per client and channel, with the rows behind each sum.
+def raw_spend_rows(raw) -> list[tuple[str, DataFrame]]:
+    """Raw fact rows whose ``spend`` a channel's report is made of, with their channel.
 
-    The difference is what joins that repeat rows, activity filters and de-duplication changed.
-    Google's raw rows are the ad rows and the campaign rows of campaigns that have none.
+    Google's are the ad rows and the campaign rows of campaigns that have none.
     """
     ads, campaigns = raw("gads_ad_group_ad_legacy"), raw("gads_campaign")
     fallback = google.campaigns_without_ads(ads, campaigns).select(
@@ -179,16 +178,23 @@ def spend_reconciliation(raw) -> DataFrame:
     # NULL-safe: a client without ad rows keeps its campaign rows without an id.
     alone = campaigns.join(fallback, (F.col("client_id") == F.col("__client"))
                            & F.col("campaign_id").eqNullSafe(F.col("__campaign")), "left_semi")
+    cost = micros_to_units("metrics_cost_micros").alias("spend")
+    return [("facebook", raw("fb_ads_insights").select("client_id", "spend")),
+            ("google", ads.select("client_id", cost)), ("google", alone.select("client_id", cost)),
+            ("linkedin", raw("li_ad_creative_analytics").select("client_id", F.col("costinusd").alias("spend")))]
+
+
+def spend_reconciliation(raw) -> DataFrame:
+    """Raw spend against reported spend per client and channel, with the rows behind each sum.
 
-    def sums(rows: DataFrame, channel: str, side: str, spend) -> DataFrame:
-        return rows.groupBy("client_id").agg(F.sum(spend).alias("spend"), F.count("*").alias("rows")
+    The difference is what joins that repeat rows, activity filters and de-duplication changed.
+    """
+    def sums(rows: DataFrame, channel: str, side: str) -> DataFrame:
+        return rows.groupBy("client_id").agg(F.sum("spend").alias("spend"), F.count("*").alias("rows")
                                              ).withColumns({"channel": F.lit(channel), "side": F.lit(side)})
 
-    cost = micros_to_units("metrics_cost_micros")
-    sides = [sums(raw("fb_ads_insights"), "facebook", "raw", "spend"),
-             sums(ads, "google", "raw", cost), sums(alone, "google", "raw", cost),
-             sums(raw("li_ad_creative_analytics"), "linkedin", "raw", "costinusd")]
-    sides += [sums(report, CHANNEL_LABELS[name], "report", "spend")
+    sides = [sums(rows, channel, "raw") for channel, rows in raw_spend_rows(raw)]
+    sides += [sums(report, CHANNEL_LABELS[name], "report")
               for name, report in channel_reports_from(raw).items()]
 
     def total(column: str, side: str):
@@ -342,18 +348,18 @@ SELECT client_id, channel, week, spend, clicks, rows,
        CASE WHEN week - prev_week = 7 THEN spend - prev_spend END AS spend_change
 FROM l"""
 
+RAW_SPEND_ROWS_SQL = f"""
+SELECT client_id, 'facebook' AS channel, true AS is_raw, spend FROM fb_ads_insights
+UNION ALL SELECT client_id, 'google', true, CAST(metrics_cost_micros AS DOUBLE) / 1000000
+    FROM gads_ad_group_ad_legacy
+UNION ALL SELECT c.client_id, 'google', true, CAST(c.metrics_cost_micros AS DOUBLE) / 1000000
+    FROM gads_campaign c
+    WHERE EXISTS (SELECT 1 FROM ({google.GOOGLE_CAMPAIGNS_WITHOUT_ADS_SQL}) f WHERE f.client_id = c.client_id
+                  AND CAST(f.campaign_id AS BIGINT) IS NOT DISTINCT FROM c.campaign_id)
+UNION ALL SELECT client_id, 'linkedin', true, costinusd FROM li_ad_creative_analytics"""
+
 SPEND_RECONCILIATION_SQL = f"""
-WITH fallback AS (SELECT DISTINCT client_id, CAST(campaign_id AS BIGINT) AS campaign_id
-                  FROM ({google.GOOGLE_CAMPAIGNS_WITHOUT_ADS_SQL}) w),
-sides AS (
-    SELECT client_id, 'facebook' AS channel, true AS is_raw, spend FROM fb_ads_insights
-    UNION ALL SELECT client_id, 'google', true, CAST(metrics_cost_micros AS DOUBLE) / 1000000
-        FROM gads_ad_group_ad_legacy
-    UNION ALL SELECT c.client_id, 'google', true, CAST(c.metrics_cost_micros AS DOUBLE) / 1000000
-        FROM gads_campaign c
-        WHERE EXISTS (SELECT 1 FROM fallback f WHERE f.client_id = c.client_id
-                      AND f.campaign_id IS NOT DISTINCT FROM c.campaign_id)
-    UNION ALL SELECT client_id, 'linkedin', true, costinusd FROM li_ad_creative_analytics
+WITH sides AS ({RAW_SPEND_ROWS_SQL}
     UNION ALL SELECT client_id, 'facebook', false, spend FROM ({facebook.FACEBOOK_ADS_SQL}) f
     UNION ALL SELECT client_id, 'google', false, spend FROM ({google.GOOGLE_ADS_SQL}) g
     UNION ALL SELECT client_id, 'linkedin', false, spend FROM ({linkedin.LINKEDIN_ADS_SQL}) l

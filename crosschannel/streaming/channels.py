@@ -9,7 +9,8 @@
   Each micro-batch is summed per report group and kept in a landed-sums table, written per batch
   id so a retried batch replaces its own output; then the report of every client the batch touched
   is recomputed from those sums (far fewer rows than landed) and written over that client's
-  partition of the sink.
+  partition of the sink. Every MERGE_EVERY batches the sums so far are merged into one table, so a
+  batch never reads more than that one and the few batches since.
 * The cross-channel table is a view conforming and stacking the three sinks, so it is current
   whenever they are.
 
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosschannel.plans import combined, facebook, google, linkedin
 from crosschannel.session import checkpoint_root
-from crosschannel.sources.paths import check_restart, landing
+from crosschannel.sources.paths import check_restart, has_entries, landing
 from crosschannel.sources.raw import RawTables, conform
 from crosschannel.sources.schemas import (
     CHANNEL_SCHEMAS, LANDED, REPORT_COLUMNS, without_client,
@@ -81,6 +82,8 @@ def linkedin_ads_stream(raw: RawTables, landed_dir: str, sink: str, checkpoint:
 
 
 _GOOGLE_FACTS = ("gads_ad_group_ad_legacy", "gads_campaign")
+#: Micro-batches of the Google stream after which their sums are merged.
+MERGE_EVERY = 32
 
 
 def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, checkpoint: str,
@@ -90,7 +93,8 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
     """Keep a client-partitioned Google report at ``sink`` current from two landing streams.
 
     ``landed_dirs`` names the landing folder of ``gads_ad_group_ad_legacy`` and of
-    ``gads_campaign``; ``landed_rows`` is the folder keeping every landed row, by batch.
+    ``gads_campaign``; ``landed_rows`` is the folder keeping the sums of all landed rows, by batch.
+    Batches that are merged are not read again, and an operator may delete them.
     """
     spark = raw.spark
     check_restart(spark, checkpoint, sink, landed_rows)
@@ -107,11 +111,10 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
                 (partial_sums(batch.where(F.col("__table") == t), t)
                  .write.mode("overwrite").parquet(f"{landed_rows}/{t}/batch_id={batch_id}"))
             touched = batch.select("client_id").distinct()
-            kept = {t: spark.read.schema(_with_batch(t)).parquet(f"{landed_rows}/{t}")
-                    .select(*REPORT_COLUMNS[t]).join(touched, "client_id", "left_semi")
-                    for t in _GOOGLE_FACTS}
-            report = google.google_ads(kept["gads_ad_group_ad_legacy"], kept["gads_campaign"],
-                                       ad_groups.join(touched, "client_id", "left_semi"))
+            kept = {t: landed_sums(spark, landed_rows, t, batch_id) for t in _GOOGLE_FACTS}
+            own = {t: sums.join(touched, "client_id", "left_semi") for t, sums in kept.items()}
+            report = google.google_ads(own["gads_ad_group_ad_legacy"], own["gads_campaign"],
+                                       ad_groups.join(touched, "client_id", "left_semi")).persist()
             (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("client_id").parquet(sink))
             # A touched client whose report is now empty gets an empty partition, so none of its
@@ -121,6 +124,10 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
             for row in emptied.collect():
                 (spark.createDataFrame([], columns).write.mode("overwrite")
                  .parquet(f"{sink}/client_id={int(row.client_id)}"))
+            report.unpersist()
+            if (batch_id + 1) % MERGE_EVERY == 0:
+                for t in _GOOGLE_FACTS:
+                    partial_sums(kept[t], t).write.mode("overwrite").parquet(_merged(landed_rows, t, batch_id))
         finally:
             batch.unpersist()
 
@@ -149,6 +156,22 @@ def partial_sums(rows: DataFrame, table: str) -> DataFrame:
             .select(*REPORT_COLUMNS[table]))
 
 
+def _merged(landed_rows: str, table: str, batch_id: int) -> str:
+    return f"{landed_rows}/merged/{table}/upto={batch_id}"
+
+
+def landed_sums(spark: SparkSession, landed_rows: str, table: str, batch_id: int) -> DataFrame:
+    """The sums of all rows landed up to a batch: the last merged ones and those of the batches since."""
+    last = batch_id // MERGE_EVERY * MERGE_EVERY - 1
+    merged = _merged(landed_rows, table, last)
+    batches = spark.read.schema(_with_batch(table)).parquet(f"{landed_rows}/{table}")
+    if last < 0 or not has_entries(spark, merged):
+        return batches.select(*REPORT_COLUMNS[table])
+    columns = T.StructType([LANDED[table][c] for c in REPORT_COLUMNS[table]])
+    return batches.where(F.col("batch_id") > last).select(*REPORT_COLUMNS[table]).union(
+        spark.read.schema(columns).parquet(merged))
+
+
 def _with_batch(table: str) -> T.StructType:
     fields = [LANDED[table][c] for c in REPORT_COLUMNS[table]]
     return T.StructType(fields + [T.StructField("batch_id", T.LongType())])

@@ -190,7 +190,9 @@ def test_facebook_stream_restart_no_row_lost_or_twice(spark, raw, sf0001):
     assert_same_bag(spark_rows(got), spark_rows(facebook.facebook_ads_from(raw)), "stream")
 
 
-def test_google_stream_withdraws_fallback_rows(spark, raw, sf0001):
+@pytest.mark.parametrize("merge_every", [32, 1])
+def test_google_stream_withdraws_fallback_rows(spark, raw, sf0001, monkeypatch, merge_every):
+    monkeypatch.setattr(streams, "MERGE_EVERY", merge_every)
     base = scratch()
     landing = {t: scratch() for t in ("gads_ad_group_ad_legacy", "gads_campaign")}
     for t, folder in landing.items():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crosschannel.plans import (
-    ad_history, combined, facebook, google, linkedin, monitoring, quality, reports, settings, statement,
+    ad_history, campaigns, combined, coverage, facebook, google, linkedin, monitoring, quality, reports, settings, statement,
 )
 from crosschannel.streaming import alerts
 from tests.support import assert_matches_sql
@@ -60,6 +60,8 @@ CASES = [
     (monitoring.run_spend_anomalies, monitoring.SPEND_ANOMALIES_SQL),
     (monitoring.run_spend_restatements, monitoring.SPEND_RESTATEMENTS_SQL),
     (ad_history.run_facebook_insights_as_of_day, ad_history.FACEBOOK_INSIGHTS_AS_OF_DAY_SQL),
+    (coverage.run_connection_coverage, coverage.CONNECTION_COVERAGE_SQL),
+    (campaigns.run_facebook_ad_fatigue, campaigns.FACEBOOK_AD_FATIGUE_SQL),
     (statement.run_spend_statement, statement.SPEND_STATEMENT_SQL),
     (facebook.run_facebook_conversions_by_action, facebook.FACEBOOK_CONVERSIONS_BY_ACTION_SQL),
     (alerts.run_landing_alerts_stream, alerts.LANDING_ALERTS_SQL),
