@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from crosschannel.plans import google, linkedin, quality, reports
+from crosschannel.plans import facebook, google, linkedin, quality, reports
 from tests.support import assert_same_bag, spark_rows
 
 JAN, FEB = date(2026, 1, 31), date(2026, 2, 1)
@@ -92,3 +93,62 @@ def test_linkedin_groups_and_google_fallback(spark):
         (1, JAN, google.NO_AD_GROUP, "p", 3.0), (1, JAN, google.NO_AD_GROUP, "p", 1.0), (1, JAN, "77", "q", 9.0),
         (2, FEB, "5", "r", None)], "client_id long, date date, ad_group_id string, campaign_id string, spend double")
     assert_same_bag(spark_rows(google.fallback_share(ads)), [(1, JAN, 9.0, 4.0, 1), (2, FEB, 0.0, 0.0, 0)])
+
+
+class MadeUpTables:
+    """Raw tables given as frames; tables and columns that a case leaves out are empty."""
+
+    def __init__(self, spark, **tables):
+        self.spark, self.tables = spark, tables
+
+    def stored(self, table):
+        from crosschannel.sources.schemas import LANDED
+        known = self.tables.get(table, self.spark.createDataFrame([], LANDED[table]))
+        return known.select(*(F.col(f.name).cast(f.dataType) if f.name in known.columns
+                              else F.lit(None).cast(f.dataType).alias(f.name) for f in LANDED[table].fields))
+
+    def __call__(self, table, columns=None):
+        rows = self.stored(table)
+        return rows.select(*columns) if columns else rows
+
+
+@pytest.fixture(scope="module")
+def landed(spark):
+    """One client: an ad row delivered three times, once as it was; a Google campaign with and one without ads."""
+    at = [datetime(2026, 2, n, 5) for n in range(1, 6)]
+    return MadeUpTables(
+        spark,
+        fb_ads_insights=spark.createDataFrame(
+            [(1, JAN, "a", 2.0, at[0]), (1, JAN, "a", 2.0, at[0]), (1, JAN, "a", 5.0, at[3]), (1, FEB, "a", 0.0, at[1])],
+            "client_id long, date_start date, ad_id string, spend double, _extracted_at timestamp"),
+        gads_ad_group_ad_legacy=spark.createDataFrame(
+            [(1, JAN, 7, 70, 3_000_000, at[0])], "client_id long, segments_date date, campaign_id long, ad_group_id long, "
+            "metrics_cost_micros long, _extracted_at timestamp"),
+        gads_campaign=spark.createDataFrame(
+            [(1, JAN, 7, 3_000_000, at[0]), (1, JAN, 8, 1_500_000, at[4])],
+            "client_id long, segments_date date, campaign_id long, metrics_cost_micros long, _extracted_at timestamp"))
+
+
+def test_raw_and_reported_spend(landed):
+    rows = {r.channel: r for r in reports.spend_reconciliation(landed).collect()}
+    assert tuple(rows["facebook"])[2:] == (9.0, 9.0, 0.0, 4, 3)  # the row without activity isn't reported
+    assert tuple(rows["google"])[2:] == (4.5, 4.5, 0.0, 2, 2)  # the campaign that has ads counts once
+
+
+def test_repeats_and_lateness(landed):
+    repeats = {r.table_name: tuple(r)[2:] for r in quality.raw_repeat_profile(landed).collect()}
+    assert repeats["fb_ads_insights"] == (4, 3, 2)
+    fresh = {r.channel: tuple(r)[2:] for r in quality.source_freshness(landed).collect()}
+    assert fresh["facebook"] == (FEB, datetime(2026, 2, 4, 5), 4, 1)
+    assert fresh["google"] == (JAN, datetime(2026, 2, 5, 5), 3, 1)
+
+
+def test_creative_results_are_summed_per_creative(spark):
+    report = spark.createDataFrame([
+        (1, "c", "N", "T", "u", "x", JAN, 1.0, 10, 1, 2), (1, "c", "N", "T", "u", "y", FEB, 2.0, None, 1, 0),
+        (1, None, None, None, None, "z", JAN, 4.0, 1, 0, 0)],
+        "client_id long, creative_id string, creative_name string, title string, thumbnail_url string, ad_id string, "
+        "date_start date, spend double, impressions long, clicks long, conversions long")
+    rows = {r.creative_id: r for r in facebook.creative_performance(report).collect()}
+    assert (rows["c"].spend, rows["c"].impressions, rows["c"].clicks, rows["c"].conversions) == (3.0, 10, 2, 2)
+    assert rows[None].spend == 4.0 and len(rows) == 2
