@@ -40,8 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     A stream that is to be restarted needs a lasting path of its own instead: Spark's own
     checkpoint folder is a new one for every application.
 
-    It is the cluster's ``spark.checkpoint.dir`` when set, else a folder under the session's
-    warehouse, which is shared storage on a cluster as well.
+    It is the cluster's ``spark.checkpoint.dir``; only a local session may do without that setting and
+    gets a folder under its warehouse.
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if conf:
@@ -49,5 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     d = spark.sparkContext.getCheckpointDir()
     if d:
         return d.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
     wh = spark.conf.get("spark.sql.warehouse.dir")
     return wh.rstrip("/") + "/_checkpoints"
