@@ -26,8 +26,9 @@ BLOCK, NEIGHBOURS = 64, 32
 STEMS = (4, 5, 6, 7)
 #: A vote for the overall rate that weighs as much as so many identical examples.
 PRIOR_VOTES = 1.0
-#: Chi-squared statistic from which a word counts as telling (chance alone: one word in a million).
-TELLING = 25.0
+#: Chi-squared statistic from which a word counts as telling (chance alone: one word in a million),
+#: and by how much it must change the odds of the label, less two standard errors.
+TELLING, ODDS = 25.0, 3.0
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +54,8 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def vocabulary(examples: DataFrame) -> list[bytes]:
-    """All words and stems whose presence goes with the label: their chi-squared statistic reaches
-    TELLING. Near copies count once."""
+    """All words and stems whose presence goes with the label, beyond chance (TELLING) and by enough to
+    matter (ODDS), however rare they are. Near copies count once."""
     known = examples.groupBy("label").count().collect()
     of = {r.label: r["count"] for r in known}
     ones, zeros = of.get(1, 0), of.get(0, 0)
@@ -66,7 +67,10 @@ def vocabulary(examples: DataFrame) -> list[bytes]:
     rate = F.col("n") / (ones + zeros)
     apart = F.col("a") / ones - (F.col("n") - F.col("a")) / zeros
     statistic = apart * apart * ones * zeros / (ones + zeros) / (rate * (1 - rate) + 1e-9)
-    return sorted(bytes(r.word) for r in seen.where(statistic >= TELLING).select("word").collect())
+    with_one, with_zero = F.col("a") + 0.5, F.col("n") - F.col("a") + 0.5
+    odds = F.log(with_one / (ones - F.col("a") + 0.5)) - F.log(with_zero / (zeros - F.col("n") + F.col("a") + 0.5))
+    matters = F.abs(odds) - 2 * F.sqrt(1 / with_one + 1 / with_zero) >= float(np.log(ODDS))
+    return sorted(bytes(r.word) for r in seen.where((statistic >= TELLING) & matters).select("word").collect())
 
 
 def term_counts(docs: DataFrame, words: list[bytes], keep: list[str]) -> DataFrame:
