@@ -24,6 +24,9 @@ from crosschannel.llm.language import LETTER
 BLOCK, NEIGHBOURS = 64, 32
 #: Bytes of a word's beginning that form terms of their own, which cover a word's other endings.
 STEMS = (4, 5, 6, 7)
+#: Weight of a text's length among its terms, in place of a word's rarity. It keeps one telling word in a
+#: long text from looking like a text full of them.
+LENGTH = 1.5
 #: A vote for the overall rate that weighs as much as so many identical examples.
 PRIOR_VOTES = 1.0
 #: Chi-squared statistic from which a word counts as telling (chance alone: one word in a million),
@@ -75,13 +78,13 @@ def vocabulary(examples: DataFrame) -> list[bytes]:
 
 def term_counts(docs: DataFrame, words: list[bytes], keep: list[str]) -> DataFrame:
     """Columns `keep` of each row, and the numbers and counts of the vocabulary's words in its
-    whole `text` (terms, counts)."""
+    whole `text` (terms, counts), and at last its number of words if it has any of them."""
     joined = np.frombuffer(b"".join(words), np.uint8)
     ends = np.cumsum([len(w) for w in words], dtype=np.int64)
     begins = ends - [len(w) for w in words] if words else ends
     hashes = SpanHasher(joined).spans(begins, ends)
     order = np.argsort(hashes)
-    hashes = hashes[order]
+    hashes, size = hashes[order], len(order) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text"):
@@ -94,12 +97,17 @@ def term_counts(docs: DataFrame, words: list[bytes], keep: list[str]) -> DataFra
             at = np.minimum(np.searchsorted(hashes, seen), len(hashes) - 1)
             hit = np.flatnonzero(hashes[at] == seen) if len(hashes) else np.zeros(0, int)
             owner = np.searchsorted(firsts, word[hit], side="right") - 1
-            pairs, counts = np.unique(owner * len(order) + order[at[hit]], return_counts=True)
-            cuts = pa.array(np.searchsorted(pairs, np.arange(rows.num_rows + 1) * len(order)),
-                            pa.int32())
+            pairs, counts = np.unique(owner * size + order[at[hit]], return_counts=True)
+            # Texts with a telling word have their length as well.
+            named = np.unique(pairs // size)
+            pairs = np.concatenate([pairs, named * size + size - 1])
+            counts = np.concatenate([counts, np.diff(firsts)[named]])
+            by_text = np.argsort(pairs, kind="stable")
+            pairs, counts = pairs[by_text], counts[by_text]
+            cuts = pa.array(np.searchsorted(pairs, np.arange(rows.num_rows + 1) * size), pa.int32())
             yield pa.RecordBatch.from_arrays([
                 *(rows.column(c) for c in keep),
-                pa.ListArray.from_arrays(cuts, pa.array(pairs % max(1, len(order)), pa.int32())),
+                pa.ListArray.from_arrays(cuts, pa.array(pairs % size, pa.int32())),
                 pa.ListArray.from_arrays(cuts, pa.array(counts, pa.int32()))],
                 [*keep, "terms", "counts"])
 
@@ -220,7 +228,7 @@ def scored(docs: DataFrame, labels: DataFrame, learn_from: Column, *, label_colu
     total = vectors.count()
     seen = {r.term: r.n for r in vectors.select(F.explode("terms").alias("term")).groupBy(
         "term").agg(F.count("*").alias("n")).collect()}
-    idf = np.array([np.log((1 + total) / (1 + seen.get(t, 0))) + 1e-3 for t in range(len(telling))])
+    idf = np.array([*(np.log((1 + total) / (1 + seen.get(t, 0))) + 1e-3 for t in range(len(telling))), LENGTH])
     index = ExampleIndex(idf, sorted((r.id, r.label, r.terms, r.counts) for r in rows))
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -17,12 +17,13 @@ LETTERS = re.compile(rb"[A-Za-z\x80-\xff]+")
 
 
 def terms_of(text, vocabulary):
-    """How often each term occurs: words, and the beginnings of longer words."""
+    """How often each term occurs: words, the beginnings of longer words, and any word as a length."""
     counts: Counter = Counter()
-    for word in LETTERS.findall((text or "").encode()):
+    words = LETTERS.findall((text or "").encode())
+    for word in words:
         word = word.lower()
         counts.update({word, *(word[:n] for n in toxicity.STEMS if len(word) > n)} & vocabulary)
-    return counts
+    return counts | Counter({"length": len(words)} if counts else {})
 
 
 def test_scores_equal_votes_of_all_examples(spark):
@@ -50,7 +51,8 @@ def test_scores_equal_votes_of_all_examples(spark):
     df = Counter(t for c in counts.values() for t in c)
     weights = {}
     for i, own in counts.items():
-        weigh = {t: (1 + math.log(n)) * (math.log((1 + len(rows)) / (1 + df[t])) + 1e-3) for t, n in own.items()}
+        weigh = {t: (1 + math.log(n)) * (toxicity.LENGTH if t == "length" else math.log((1 + len(rows)) / (1 + df[t])) + 1e-3)
+                 for t, n in own.items()}
         norm = math.sqrt(sum(w * w for w in weigh.values()))
         weights[i] = {t: w / norm for t, w in weigh.items()}
     rate = np.mean([y for *_, y in known])
