@@ -192,6 +192,18 @@ def test_alerts_survive_a_restart_and_come_once(spark, tmp_path):
 
 # --- text families -----------------------------------------------------------------------------
 
+def test_unrelated_texts_are_ruled_out_before_their_words_are_compared(spark):
+    """Made-up texts of few different words, so that unrelated ones share keys too."""
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(120)]
+    texts = [sorted(rng.sample(vocabulary, 60)) for _ in range(400)]
+    texts += [t[1:] for t in texts[:100]]
+    sets = spark.createDataFrame([(1, f"{i:03}", t) for i, t in enumerate(texts)],
+                                 "client_id long, node string, words array<string>")
+    found = {(r.a, r.b) for r in creative_families.candidate_pairs(sets).collect()}
+    assert found >= {(f"{i:03}", f"{400 + i}") for i in range(100)} and len(found) < 150
+
+
 def test_families_equal_chains_of_near_equal_texts(spark):
     rng = random.Random(2)
     vocabulary = [f"w{i}é" for i in range(200)]
