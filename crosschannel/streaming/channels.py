@@ -19,6 +19,7 @@ Lateness plays no part: a late row is reported when it lands, so no watermark dr
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,31 +106,31 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
     ad_groups = raw("gads_ad_groups")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for t in _GOOGLE_FACTS:
-                (partial_sums(batch.where(F.col("__table") == t), t)
-                 .write.mode("overwrite").parquet(f"{landed_rows}/{t}/batch_id={batch_id}"))
-            touched = batch.select("client_id").distinct()
-            kept = {t: landed_sums(spark, landed_rows, t, batch_id) for t in _GOOGLE_FACTS}
-            own = {t: sums.join(touched, "client_id", "left_semi") for t, sums in kept.items()}
-            report = google.google_ads(own["gads_ad_group_ad_legacy"], own["gads_campaign"],
-                                       ad_groups.join(touched, "client_id", "left_semi")).persist()
-            (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("client_id").parquet(sink))
-            # A touched client whose report is now empty gets an empty partition, so none of its
-            # withdrawn rows stay behind; these are the few clients of one batch.
-            emptied = touched.join(report.select("client_id").distinct(), "client_id", "left_anti")
+        for t in _GOOGLE_FACTS:
+            (partial_sums(batch.where(F.col("__table") == t), t)
+             .write.mode("overwrite").parquet(f"{landed_rows}/{t}/batch_id={batch_id}"))
+        # Broadcast, as rows dealt by client alone would leave a large client to one task.
+        touched = F.broadcast(_batch_clients(spark, landed_rows, batch_id))
+        kept = {t: landed_sums(spark, landed_rows, t, batch_id) for t in _GOOGLE_FACTS}
+        own = {t: sums.join(touched, "client_id", "left_semi") for t, sums in kept.items()}
+        report = google.google_ads(own["gads_ad_group_ad_legacy"], own["gads_campaign"],
+                                   ad_groups.join(touched, "client_id", "left_semi"))
+        before = _files_by_client(spark, sink)
+        # Rebalanced by client, so that a client has a few files and not one of every task.
+        (report.hint("rebalance", "client_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("client_id").parquet(sink))
+        # A touched client whose report is now empty keeps its old files; it gets an empty partition,
+        # so none of its withdrawn rows stay behind. These are few clients of one batch.
+        old = before and {(int(c),) for f, c in _files_by_client(spark, sink).items() if f in before}
+        if old:
+            emptied = spark.createDataFrame([*old], "client_id long").join(touched, "client_id", "left_semi")
             columns = without_client(CHANNEL_SCHEMAS["google_ads"])
             for row in emptied.collect():
                 (spark.createDataFrame([], columns).write.mode("overwrite")
                  .parquet(f"{sink}/client_id={int(row.client_id)}"))
-            report.unpersist()
-            if (batch_id + 1) % MERGE_EVERY == 0:
-                for t in _GOOGLE_FACTS:
-                    partial_sums(kept[t], t).write.mode("overwrite").parquet(_merged(landed_rows, t, batch_id))
-        finally:
-            batch.unpersist()
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            for t in _GOOGLE_FACTS:
+                partial_sums(kept[t], t).write.mode("overwrite").parquet(_merged(landed_rows, t, batch_id))
 
     writer = merged.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -137,6 +138,21 @@ def google_ads_stream(raw: RawTables, landed_dirs: dict[str, str], sink: str, ch
     return writer.start()
 
 
+def _batch_clients(spark: SparkSession, landed_rows: str, batch_id: int) -> DataFrame:
+    """The clients that landed rows in a batch, from its sums."""
+    ads, campaigns = (spark.read.schema("client_id long").parquet(f"{landed_rows}/{t}/batch_id={batch_id}")
+                      for t in _GOOGLE_FACTS)
+    return ads.union(campaigns).distinct()
+
+
+def _files_by_client(spark: SparkSession, sink: str) -> dict[str, str]:
+    """The client of each file of a client-partitioned sink."""
+    if not has_entries(spark, sink):
+        return {}
+    files = read_sink(spark, sink, "google_ads").inputFiles()
+    return {f: found[1] for f in files if (found := re.search(r"/client_id=(-?\d+)/[^/]*$", f))}
+
+
 # What the Google report groups each fact table by before summing; landed rows are kept as sums
 # per batch and group, which the report sums again (integer micros stay exact, NULL sums stay NULL).
 _GOOGLE_GROUPS = {

@@ -205,6 +205,12 @@ def test_google_stream_withdraws_fallback_rows(spark, raw, sf0001, monkeypatch,
     assert_same_bag(spark_rows(got), spark_rows(google.google_ads_from(raw)), "google stream")
 
 
+def test_google_stream_writes_few_files_per_client(spark, sf0001):
+    sink = streams.run_google_ads_stream(spark, sf0001)
+    clients = sink.select("client_id").distinct().count()
+    assert clients > 1 and len(sink.inputFiles()) <= 2 * clients
+
+
 def test_ingest_quarantines_bad_files(spark, sf0001):
     landing, base = scratch(), scratch()
     good = spark.read.parquet(f"{sf0001}/li_ad_creative_analytics.parquet")
