@@ -212,47 +212,60 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{name}/{uuid.uuid4().hex[:12]}"
 
 
-def _facebook(spark: SparkSession, raw_dir: str) -> str:
+def _facebook(spark: SparkSession, raw_dir: str) -> tuple[StreamingQuery, str]:
     base = _run_folder(spark, "facebook_ads")
     raw = RawTables(spark, raw_dir)
     folder, pattern = landing(spark, raw_dir, "fb_ads_insights")
-    facebook_ads_stream(raw, folder, f"{base}/sink", f"{base}/checkpoint",
-                        file_glob=pattern).awaitTermination()
-    return f"{base}/sink"
+    return facebook_ads_stream(raw, folder, f"{base}/sink", f"{base}/checkpoint",
+                               file_glob=pattern), f"{base}/sink"
 
 
-def _linkedin(spark: SparkSession, raw_dir: str) -> str:
+def _linkedin(spark: SparkSession, raw_dir: str) -> tuple[StreamingQuery, str]:
     base = _run_folder(spark, "linkedin_ads")
     raw = RawTables(spark, raw_dir)
     folder, pattern = landing(spark, raw_dir, "li_ad_creative_analytics")
-    linkedin_ads_stream(raw, folder, f"{base}/sink", f"{base}/checkpoint",
-                        file_glob=pattern).awaitTermination()
-    return f"{base}/sink"
+    return linkedin_ads_stream(raw, folder, f"{base}/sink", f"{base}/checkpoint",
+                               file_glob=pattern), f"{base}/sink"
 
 
-def _google(spark: SparkSession, raw_dir: str) -> str:
+def _google(spark: SparkSession, raw_dir: str) -> tuple[StreamingQuery, str]:
     base = _run_folder(spark, "google_ads")
     raw = RawTables(spark, raw_dir)
     places = {t: landing(spark, raw_dir, t) for t in _GOOGLE_FACTS}
-    google_ads_stream(raw, {t: folder for t, (folder, _) in places.items()}, f"{base}/sink",
-                      f"{base}/checkpoint", f"{base}/landed",
-                      file_globs={t: name for t, (_, name) in places.items()}).awaitTermination()
-    return f"{base}/sink"
+    return google_ads_stream(raw, {t: folder for t, (folder, _) in places.items()}, f"{base}/sink",
+                             f"{base}/checkpoint", f"{base}/landed",
+                             file_globs={t: name for t, (_, name) in places.items()}), f"{base}/sink"
+
+
+_STREAMS = {"facebook_ads": _facebook, "google_ads": _google, "linkedin_ads": _linkedin}
+
+
+def _sinks(spark: SparkSession, raw_dir: str, *channels: str) -> dict[str, str]:
+    """The sinks of the channels' streams once all has landed. The streams run side by side, so one
+    that waits for a few last tasks or for files to be listed leaves no machine idle."""
+    started: dict[str, tuple[StreamingQuery, str]] = {}
+    try:
+        for channel in channels:
+            started[channel] = _STREAMS[channel](spark, raw_dir)
+        for query, _ in started.values():
+            query.awaitTermination()
+    finally:
+        for query, _ in started.values():
+            query.stop()
+    return {channel: sink for channel, (_, sink) in started.items()}
 
 
 def run_facebook_ads_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return read_sink(spark, _facebook(spark, raw_dir), "facebook_ads")
+    return read_sink(spark, _sinks(spark, raw_dir, "facebook_ads")["facebook_ads"], "facebook_ads")
 
 
 def run_linkedin_ads_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return read_sink(spark, _linkedin(spark, raw_dir), "linkedin_ads")
+    return read_sink(spark, _sinks(spark, raw_dir, "linkedin_ads")["linkedin_ads"], "linkedin_ads")
 
 
 def run_google_ads_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return read_sink(spark, _google(spark, raw_dir), "google_ads")
+    return read_sink(spark, _sinks(spark, raw_dir, "google_ads")["google_ads"], "google_ads")
 
 
 def run_all_channels_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return all_channels_view(spark, {"facebook_ads": _facebook(spark, raw_dir),
-                                     "google_ads": _google(spark, raw_dir),
-                                     "linkedin_ads": _linkedin(spark, raw_dir)})
+    return all_channels_view(spark, _sinks(spark, raw_dir, *_STREAMS))

@@ -211,6 +211,26 @@ def test_google_stream_writes_few_files_per_client(spark, sf0001):
     assert clients > 1 and len(sink.inputFiles()) <= 2 * clients
 
 
+def test_channel_streams_run_side_by_side(spark, monkeypatch):
+    """Stand-ins for the streams note when they start, are waited for and are stopped."""
+    seen = []
+
+    class Query:
+        def __init__(self, channel):
+            seen.append(("start", channel))
+
+        def awaitTermination(self):
+            seen.append(("wait",))
+
+        def stop(self):
+            seen.append(("stop",))
+
+    monkeypatch.setattr(streams, "_STREAMS", {c: lambda s, d, c=c: (Query(c), f"sink of {c}") for c in "abc"})
+    monkeypatch.setattr(streams, "all_channels_view", lambda s, sinks: sinks)
+    assert streams.run_all_channels_stream(spark, "raw") == {c: f"sink of {c}" for c in "abc"}
+    assert seen == [("start", c) for c in "abc"] + [("wait",)] * 3 + [("stop",)] * 3
+
+
 def test_ingest_quarantines_bad_files(spark, sf0001):
     landing, base = scratch(), scratch()
     good = spark.read.parquet(f"{sf0001}/li_ad_creative_analytics.parquet")
